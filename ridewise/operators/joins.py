@@ -33,8 +33,10 @@ def join_trips_fares(trips: DataFrame, fares: DataFrame, on: list[str] | None =
 
 
 def trips_without_fare(trips: DataFrame, fares: DataFrame, on: list[str] | None = None) -> DataFrame:
-    return trips.join(fares.select(*(on or RIDE_KEY)), on or RIDE_KEY, "left_anti")
+    keys = on or RIDE_KEY
+    return trips.join(fares.select(*keys), keys, "left_anti").select(*trips.columns)
 
 
 def fares_without_trip(fares: DataFrame, trips: DataFrame, on: list[str] | None = None) -> DataFrame:
-    return fares.join(trips.select(*(on or RIDE_KEY)), on or RIDE_KEY, "left_anti")
+    keys = on or RIDE_KEY
+    return fares.join(trips.select(*keys), keys, "left_anti").select(*fares.columns)

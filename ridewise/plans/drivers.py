@@ -17,6 +17,7 @@ from ridewise.functions.columns import cell, day_of, month_of, point_counts
 from ridewise.operators.analytics import money_sum, top_with_ties
 from ridewise.operators.joins import join_trips_fares
 from ridewise.operators.sequence import with_previous, with_running_max
+from ridewise.plans.cleaning import with_clean_tables
 from ridewise.sources.tables import clean_fare_table, clean_trip_table
 
 SHIFT_BREAK_SECONDS = 4 * 3600
@@ -202,3 +203,127 @@ def pickup_grid_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_od_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_od_flows(clean_trip_table(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect over tables registered under their names).
+
+_MATCHED = """
+matched AS (
+  SELECT t.*, f.payment_type, f.fare_amount, f.surcharge, f.mta_tax, f.tip_amount,
+         f.tolls_amount, f.total_amount
+  FROM clean_trips t JOIN clean_fares f
+    ON t.medallion = f.medallion AND t.hack_license = f.hack_license
+   AND t.pickup_datetime = f.pickup_datetime)
+"""
+
+_CELL = "CAST(floor(CAST({c} AS DOUBLE) * 100) AS INTEGER)"
+_POINT_COUNTS = ("{lon} IS NOT NULL AND {lat} IS NOT NULL AND NOT isnan({lon}) AND NOT isnan({lat})"
+                 " AND {lon} <> 0 AND {lat} <> 0 AND {lon} BETWEEN -180 AND 180"
+                 " AND {lat} BETWEEN -90 AND 90")
+
+DRIVER_EARNINGS_SQL = with_clean_tables(f"""
+, {_MATCHED}
+SELECT hack_license, count(*) AS rides, sum(CAST(fare_amount AS DOUBLE)) AS fare_sum,
+       sum(CAST(tip_amount AS DOUBLE)) AS tip_sum, sum(CAST(total_amount AS DOUBLE)) AS total_sum,
+       CAST(sum(trip_time_in_secs) AS BIGINT) AS driven_secs,
+       sum(CAST(trip_distance AS DOUBLE)) AS distance_sum,
+       min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup
+FROM matched GROUP BY hack_license
+""")
+
+TOP_DRIVERS_PER_MONTH_SQL = with_clean_tables(f"""
+, {_MATCHED}
+SELECT * FROM (
+  SELECT month, hack_license, rides, total_sum,
+         CAST(rank() OVER (PARTITION BY month ORDER BY total_sum DESC) AS INTEGER) AS rank
+  FROM (SELECT CAST(month(pickup_datetime) AS INTEGER) AS month, hack_license,
+               count(*) AS rides, sum(CAST(total_amount AS DOUBLE)) AS total_sum
+        FROM matched GROUP BY 1, 2) g) r
+WHERE rank <= 10
+""")
+
+MEDALLION_DAILY_ACTIVITY_SQL = with_clean_tables("""
+SELECT medallion, CAST(pickup_datetime AS DATE) AS day, count(*) AS trips,
+       min(pickup_datetime) AS first_pickup, max(dropoff_datetime) AS last_dropoff,
+       CAST(sum(trip_time_in_secs) AS BIGINT) AS occupied_secs,
+       count(DISTINCT hack_license) AS drivers
+FROM clean_trips GROUP BY 1, 2
+""")
+
+MEDALLION_DRIVER_PAIRS_SQL = with_clean_tables("""
+SELECT medallion, hack_license, count(*) AS trips, min(pickup_datetime) AS first_pickup,
+       max(pickup_datetime) AS last_pickup
+FROM clean_trips GROUP BY 1, 2
+""")
+
+DAILY_ACTIVE_CABS_SQL = with_clean_tables("""
+SELECT CAST(pickup_datetime AS DATE) AS day, count(*) AS trips,
+       count(DISTINCT medallion) AS cabs, count(DISTINCT hack_license) AS drivers
+FROM clean_trips GROUP BY 1
+""")
+
+FIRST_LAST_RIDE_PER_DRIVER_DAY_SQL = with_clean_tables("""
+, d AS (SELECT hack_license, CAST(pickup_datetime AS DATE) AS day, pickup_datetime,
+               dropoff_datetime, medallion FROM clean_trips),
+firsts AS (SELECT hack_license, day, pickup_datetime AS first_pickup, medallion AS first_medallion
+           FROM (SELECT *, row_number() OVER (PARTITION BY hack_license, day
+                                              ORDER BY pickup_datetime, medallion) AS rn FROM d) x
+           WHERE rn = 1)
+SELECT g.hack_license, g.day, g.trips, f.first_pickup, f.first_medallion, g.last_dropoff
+FROM (SELECT hack_license, day, count(*) AS trips, max(dropoff_datetime) AS last_dropoff
+      FROM d GROUP BY 1, 2) g
+JOIN firsts f ON f.hack_license = g.hack_license AND f.day = g.day
+""")
+
+DRIVER_MONTHLY_RANK_SQL = with_clean_tables("""
+SELECT month, hack_license, trips,
+       CAST(dense_rank() OVER (PARTITION BY month ORDER BY trips DESC) AS INTEGER) AS dense_rank
+FROM (SELECT CAST(month(pickup_datetime) AS INTEGER) AS month, hack_license, count(*) AS trips
+      FROM clean_trips GROUP BY 1, 2) g
+""")
+
+DRIVER_IDLE_GAPS_SQL = with_clean_tables("""
+SELECT hack_license, medallion, pickup_datetime, dropoff_datetime,
+       CAST((epoch_us(pickup_datetime) - epoch_us(lag(dropoff_datetime) OVER w)) // 1000000
+            AS BIGINT) AS idle_secs
+FROM (SELECT DISTINCT * FROM clean_trips) d
+WINDOW w AS (PARTITION BY hack_license ORDER BY pickup_datetime, dropoff_datetime, medallion)
+""")
+
+DRIVER_SHIFTS_SQL = with_clean_tables("""
+, d AS (SELECT DISTINCT * FROM clean_trips),
+s AS (SELECT *, lag(dropoff_datetime) OVER (PARTITION BY hack_license
+                                            ORDER BY pickup_datetime, dropoff_datetime) AS prev
+      FROM d),
+f AS (SELECT *, CASE WHEN prev IS NULL OR pickup_datetime > prev + INTERVAL 4 HOUR
+                     THEN 1 ELSE 0 END AS new_shift FROM s),
+g AS (SELECT *, sum(new_shift) OVER (PARTITION BY hack_license
+                                     ORDER BY pickup_datetime, dropoff_datetime
+                                     ROWS UNBOUNDED PRECEDING) AS shift_no FROM f)
+SELECT hack_license, min(pickup_datetime) AS shift_start, max(dropoff_datetime) AS shift_end,
+       count(*) AS trips, count(DISTINCT medallion) AS medallions
+FROM g GROUP BY hack_license, shift_no
+""")
+
+PICKUP_GRID_COUNTS_SQL = with_clean_tables(f"""
+SELECT {_CELL.format(c="pickup_longitude")} AS cell_lon,
+       {_CELL.format(c="pickup_latitude")} AS cell_lat,
+       count(*) AS pickups, avg(CAST(trip_distance AS DOUBLE)) AS avg_distance
+FROM clean_trips
+WHERE {_POINT_COUNTS.format(lon="pickup_longitude", lat="pickup_latitude")}
+GROUP BY 1, 2
+""")
+
+TOP_OD_FLOWS_SQL = with_clean_tables(f"""
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (ORDER BY trips DESC) AS INTEGER) AS rank
+  FROM (SELECT {_CELL.format(c="pickup_longitude")} AS o_cell_lon,
+               {_CELL.format(c="pickup_latitude")} AS o_cell_lat,
+               {_CELL.format(c="dropoff_longitude")} AS d_cell_lon,
+               {_CELL.format(c="dropoff_latitude")} AS d_cell_lat, count(*) AS trips
+        FROM clean_trips
+        WHERE {_POINT_COUNTS.format(lon="pickup_longitude", lat="pickup_latitude")}
+          AND {_POINT_COUNTS.format(lon="dropoff_longitude", lat="dropoff_latitude")}
+        GROUP BY 1, 2, 3, 4) g) r
+WHERE rank <= 20
+""")

@@ -18,6 +18,7 @@ from ridewise.functions.rules import fare_clauses, trip_clauses
 from ridewise.operators.analytics import window_stats
 from ridewise.operators.encoding import attach_lookup, encode_payment_types, fit_payment_codes
 from ridewise.operators.joins import fares_without_trip, trips_without_fare
+from ridewise.plans.cleaning import with_clean_tables
 from ridewise.schemas import CLEAN_FARE_COLUMNS, CLEAN_TRIP_COLUMNS, FARE, RIDE_KEY, TRIP
 from ridewise.sources.files import read_table
 from ridewise.sources.tables import clean_fare_table, clean_trip_table, table
@@ -266,3 +267,205 @@ def label_payment_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "payment_type", "payment_code", "description")
     return attach_lookup(clean_fare_table(spark, tables_dir), lookup, "payment_type",
                          lookup.count())
+
+
+# Reference SQL (DuckDB dialect over tables registered under their names).
+
+_TRIP_CLAUSES_SQL = {
+    "distance": "trip_distance > 0 AND trip_distance < 22",
+    "duration": "trip_time_in_secs > 0 AND trip_time_in_secs < 5400",
+    "rate_code": "rate_code <= 6",
+    "passengers": "passenger_count <= 6",
+    "vendor": "vendor_id = 'CMT'",
+    "complete": " AND ".join(
+        [f"{c} IS NOT NULL" for c in TRIP.fieldNames()]
+        + [f"NOT isnan({f.name})" for f in TRIP.fields if isinstance(f.dataType, T.FloatType)]),
+}
+
+_FARE_CLAUSES_SQL = {
+    "fare": "fare_amount > 0 AND fare_amount < 80",
+    "surcharge": "surcharge >= 0",
+    "mta_tax": "mta_tax >= 0",
+    "tip": "tip_amount >= 0",
+    "tolls": "tolls_amount >= 0",
+    "total": "total_amount > 0 AND total_amount < 90",
+    "vendor": "vendor_id = 'CMT'",
+    "complete": " AND ".join(
+        [f"{c} IS NOT NULL" for c in FARE.fieldNames()]
+        + [f"NOT isnan({f.name})" for f in FARE.fields if isinstance(f.dataType, T.FloatType)]),
+}
+
+
+def _rejection_sql(source: str, clauses: dict[str, str]) -> str:
+    flags = ", ".join(f"CAST(NOT coalesce(({sql}), false) AS INTEGER) AS {n}"
+                      for n, sql in clauses.items())
+    total = " + ".join(clauses)
+    parts = [f"SELECT '{n}' AS clause, CAST(sum({n}) AS BIGINT) AS failed_rows, "
+             f"CAST(count(*) FILTER (WHERE {n} = 1 AND failures = 1) AS BIGINT) AS sole_rows FROM f"
+             for n in clauses]
+    return (f"WITH f AS (SELECT *, {total} AS failures FROM (SELECT {flags} FROM {source}) x)\n"
+            + "\nUNION ALL\n".join(parts))
+
+
+def _null_profile_sql(source: str, schema: T.StructType) -> str:
+    parts = []
+    for f in schema.fields:
+        nan = (f"count(*) FILTER (WHERE isnan({f.name}))"
+               if isinstance(f.dataType, T.FloatType) else "0")
+        blank = (f"count(*) FILTER (WHERE regexp_full_match({f.name}, "
+                 r"'[\t\n\x0B\f\r\x{85}\pZ]*'))"
+                 if isinstance(f.dataType, T.StringType) else "0")
+        parts.append(f"SELECT '{f.name}' AS column_name, count(*) AS rows, "
+                     f"count(*) - count({f.name}) AS null_rows, CAST({nan} AS BIGINT) AS nan_rows, "
+                     f"CAST({blank} AS BIGINT) AS blank_rows FROM {source}")
+    return "\nUNION ALL\n".join(parts)
+
+
+TRIP_REJECTION_REASONS_SQL = _rejection_sql("trips", _TRIP_CLAUSES_SQL)
+FARE_REJECTION_REASONS_SQL = _rejection_sql("fares", _FARE_CLAUSES_SQL)
+TRIP_NULL_PROFILE_SQL = _null_profile_sql("trips", TRIP)
+FARE_NULL_PROFILE_SQL = _null_profile_sql("fares", FARE)
+
+IMPLAUSIBLE_TRIPS_SQL = with_clean_tables("""
+SELECT * FROM (
+  SELECT *, list_filter([
+      CASE WHEN passenger_count <= 0 THEN 'no_passengers' END,
+      CASE WHEN rate_code < 1 THEN 'rate_code' END,
+      CASE WHEN dropoff_datetime <= pickup_datetime THEN 'time_order' END,
+      CASE WHEN pickup_longitude = 0 OR dropoff_longitude = 0 OR pickup_latitude = 0
+                OR dropoff_latitude = 0 THEN 'zero_coordinate' END,
+      CASE WHEN pickup_longitude NOT BETWEEN -180 AND 180
+                OR dropoff_longitude NOT BETWEEN -180 AND 180
+                OR pickup_latitude NOT BETWEEN -90 AND 90
+                OR dropoff_latitude NOT BETWEEN -90 AND 90 THEN 'off_earth' END,
+      CASE WHEN abs(trip_time_in_secs
+                    - (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) // 1000000) > 60
+           THEN 'duration_mismatch' END], lambda x: x IS NOT NULL) AS reasons
+  FROM clean_trips) t
+WHERE len(reasons) > 0
+""")
+
+_USABLE_POINT = ("NOT isnan({lon}) AND NOT isnan({lat}) AND {lon} <> 0 AND {lat} <> 0"
+                 " AND {lon} BETWEEN -180 AND 180 AND {lat} BETWEEN -90 AND 90")
+
+DISTANCE_PLAUSIBILITY_SQL = with_clean_tables(f"""
+, p AS (
+  SELECT medallion, hack_license, pickup_datetime, trip_distance,
+         radians(CAST(pickup_latitude AS DOUBLE)) AS p1, radians(CAST(dropoff_latitude AS DOUBLE)) AS p2,
+         radians(CAST(pickup_longitude AS DOUBLE)) AS l1,
+         radians(CAST(dropoff_longitude AS DOUBLE)) AS l2
+  FROM clean_trips
+  WHERE {_USABLE_POINT.format(lon="pickup_longitude", lat="pickup_latitude")}
+    AND {_USABLE_POINT.format(lon="dropoff_longitude", lat="dropoff_latitude")}
+    AND NOT (pickup_longitude = dropoff_longitude AND pickup_latitude = dropoff_latitude)),
+d AS (
+  SELECT *, 2 * 3958.8 * asin(least(1.0, sqrt(pow(sin((p2 - p1) / 2), 2)
+                             + cos(p1) * cos(p2) * pow(sin((l2 - l1) / 2), 2)))) AS straight_miles
+  FROM p)
+SELECT medallion, hack_license, pickup_datetime, trip_distance, straight_miles,
+       CAST(trip_distance AS DOUBLE) / straight_miles AS ratio
+FROM d
+""")
+
+FARE_RECONCILIATION_SQL = with_clean_tables("""
+, c AS (
+  SELECT medallion, hack_license, pickup_datetime, payment_type, total_amount,
+         CAST(fare_amount AS DOUBLE) + surcharge + mta_tax + tip_amount + tolls_amount
+           AS computed_total,
+         isinf(fare_amount) OR isinf(surcharge) OR isinf(mta_tax) OR isinf(tip_amount)
+           OR isinf(tolls_amount) OR isinf(total_amount) AS infinite
+  FROM clean_fares)
+SELECT medallion, hack_license, pickup_datetime, payment_type, total_amount, computed_total,
+       CASE WHEN infinite THEN NULL ELSE CAST(total_amount AS DOUBLE) - computed_total END
+         AS difference
+FROM c
+WHERE infinite OR abs(CAST(total_amount AS DOUBLE) - computed_total) > 0.01
+""")
+
+DUPLICATE_TRIP_ROWS_SQL = f"""
+SELECT {", ".join(TRIP.fieldNames())}, count(*) AS copies
+FROM trips GROUP BY ALL HAVING count(*) > 1
+"""
+
+DEDUPED_TRIPS_SQL = "SELECT DISTINCT * FROM trips"
+
+DUPLICATE_FARE_KEYS_SQL = with_clean_tables("""
+SELECT medallion, hack_license, pickup_datetime, count(*) AS fare_rows,
+       count(DISTINCT (payment_type, fare_amount, surcharge, mta_tax, tip_amount, tolls_amount,
+                       total_amount)) AS versions,
+       min(total_amount) AS min_total, max(total_amount) AS max_total
+FROM clean_fares GROUP BY 1, 2, 3 HAVING count(*) > 1
+""")
+
+_SAME_RIDE = ("{a}.medallion = {b}.medallion AND {a}.hack_license = {b}.hack_license"
+              " AND {a}.pickup_datetime = {b}.pickup_datetime")
+
+UNMATCHED_TRIPS_SQL = with_clean_tables(f"""
+SELECT * FROM clean_trips t
+WHERE NOT EXISTS (SELECT 1 FROM clean_fares f WHERE {_SAME_RIDE.format(a="t", b="f")})
+""")
+
+UNMATCHED_FARES_SQL = with_clean_tables(f"""
+SELECT * FROM clean_fares f
+WHERE NOT EXISTS (SELECT 1 FROM clean_trips t WHERE {_SAME_RIDE.format(a="t", b="f")})
+""")
+
+MATCH_RATE_BY_MONTH_SQL = with_clean_tables(f"""
+, tk AS (SELECT medallion, hack_license, pickup_datetime, count(*) AS tc FROM clean_trips
+         GROUP BY 1, 2, 3),
+fk AS (SELECT medallion, hack_license, pickup_datetime, count(*) AS fc FROM clean_fares
+       GROUP BY 1, 2, 3),
+k AS (SELECT coalesce(tk.pickup_datetime, fk.pickup_datetime) AS pickup_datetime,
+             coalesce(tc, 0) AS tc, coalesce(fc, 0) AS fc
+      FROM tk FULL OUTER JOIN fk ON {_SAME_RIDE.format(a="tk", b="fk")})
+SELECT CAST(month(pickup_datetime) AS INTEGER) AS month, CAST(sum(tc) AS BIGINT) AS clean_trips,
+       CAST(sum(CASE WHEN fc > 0 THEN tc ELSE 0 END) AS BIGINT) AS matched_trips,
+       CAST(sum(fc) AS BIGINT) AS clean_fares,
+       CAST(sum(CASE WHEN tc > 0 THEN fc ELSE 0 END) AS BIGINT) AS matched_fares,
+       CAST(sum(tc * fc) AS BIGINT) AS ride_rows
+FROM k GROUP BY 1
+""")
+
+NEAR_MATCH_FARES_SQL = with_clean_tables(f"""
+, lonely AS (
+  SELECT row_number() OVER () AS rid, * FROM clean_fares f
+  WHERE NOT EXISTS (SELECT 1 FROM clean_trips t WHERE {_SAME_RIDE.format(a="t", b="f")})),
+c AS (
+  SELECT l.rid, l.medallion, l.hack_license, l.pickup_datetime AS fare_pickup, l.payment_type,
+         l.total_amount, t.pickup_datetime AS trip_pickup,
+         CAST((epoch_us(t.pickup_datetime) - epoch_us(l.pickup_datetime)) // 1000000 AS INTEGER)
+           AS offset_secs
+  FROM lonely l JOIN clean_trips t
+    ON t.medallion = l.medallion AND t.hack_license = l.hack_license
+   AND abs(epoch_us(t.pickup_datetime) - epoch_us(l.pickup_datetime)) <= 5000000)
+SELECT medallion, hack_license, fare_pickup, payment_type, total_amount, trip_pickup, offset_secs
+FROM (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY abs(offset_secs), trip_pickup) AS rn
+      FROM c) x
+WHERE rn = 1
+""")
+
+FARE_VS_DRIVER_AVERAGE_SQL = with_clean_tables("""
+SELECT *, count(*) OVER (PARTITION BY hack_license) AS driver_fares,
+       avg(CAST(fare_amount AS DOUBLE)) OVER (PARTITION BY hack_license) AS driver_avg_fare
+FROM clean_fares
+""")
+
+PAYMENT_TYPE_INDEX_SQL = with_clean_tables("""
+SELECT payment_type, count(*) AS fare_rows,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, payment_type) - 1 AS INTEGER) AS code
+FROM clean_fares GROUP BY payment_type
+""")
+
+ENCODED_PAYMENT_TYPES_SQL = with_clean_tables("""
+, codes AS (SELECT payment_type,
+                   CAST(row_number() OVER (ORDER BY count(*) DESC, payment_type) - 1 AS INTEGER)
+                     AS code
+            FROM clean_fares GROUP BY payment_type)
+SELECT f.*, c.code AS payment_type_encoded
+FROM clean_fares f JOIN codes c ON c.payment_type = f.payment_type
+""")
+
+LABELED_PAYMENT_TYPES_SQL = with_clean_tables("""
+SELECT f.*, p.payment_code, p.description
+FROM clean_fares f LEFT JOIN payment_codes p ON p.payment_type = f.payment_type
+""")

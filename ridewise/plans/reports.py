@@ -245,3 +245,152 @@ def approx_fare_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stratified_ride_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stratified_ride_sample(_rides(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect over tables registered under their names).
+
+_MONTH = "CAST(month(pickup_datetime) AS INTEGER)"
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT {_MONTH} AS month, count(*) AS rides,
+       sum(CAST(fare_amount AS DOUBLE)) AS fare_sum, sum(CAST(surcharge AS DOUBLE)) AS surcharge_sum,
+       sum(CAST(mta_tax AS DOUBLE)) AS tax_sum, sum(CAST(tip_amount AS DOUBLE)) AS tip_sum,
+       sum(CAST(tolls_amount AS DOUBLE)) AS tolls_sum, sum(CAST(total_amount AS DOUBLE)) AS total_sum
+FROM rides
+WHERE pickup_datetime IS NOT NULL AND fare_amount IS NOT NULL AND surcharge IS NOT NULL
+  AND mta_tax IS NOT NULL AND tip_amount IS NOT NULL AND tolls_amount IS NOT NULL
+  AND total_amount IS NOT NULL
+GROUP BY 1
+"""
+
+HOURLY_DEMAND_SQL = """
+SELECT CAST(isodow(pickup_datetime) AS INTEGER) AS day_of_week,
+       CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS rides,
+       avg(CAST(trip_time_in_secs AS DOUBLE)) AS avg_trip_secs,
+       avg(CAST(trip_distance AS DOUBLE)) AS avg_distance
+FROM rides
+WHERE pickup_datetime IS NOT NULL AND trip_time_in_secs IS NOT NULL AND trip_distance IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TIP_RATE_BY_PAYMENT_SQL = """
+SELECT payment_type_encoded, count(*) AS rides,
+       count(*) FILTER (WHERE tip_amount > 0) AS tipped_rides,
+       avg(CASE WHEN fare_amount > 0 THEN CAST(tip_amount AS DOUBLE) / fare_amount END)
+         AS avg_tip_rate,
+       CASE WHEN sum(CAST(fare_amount AS DOUBLE)) = 0 THEN NULL
+            ELSE sum(CAST(tip_amount AS DOUBLE)) / sum(CAST(fare_amount AS DOUBLE)) END AS tip_share
+FROM rides
+WHERE payment_type_encoded IS NOT NULL AND tip_amount IS NOT NULL AND fare_amount IS NOT NULL
+GROUP BY 1
+"""
+
+SPEED_BY_HOUR_SQL = """
+SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS rides,
+       avg(CAST(trip_distance AS DOUBLE) * 3600 / trip_time_in_secs) AS avg_mph,
+       sum(CAST(trip_distance AS DOUBLE) * 3600) / sum(CAST(trip_time_in_secs AS DOUBLE))
+         AS overall_mph
+FROM rides
+WHERE pickup_datetime IS NOT NULL AND trip_time_in_secs > 0 AND trip_distance > 0
+GROUP BY 1
+"""
+
+FARE_PER_MILE_BY_RATE_CODE_SQL = """
+SELECT rate_code, count(*) AS rides, avg(CAST(fare_amount AS DOUBLE)) AS avg_fare,
+       avg(CAST(fare_amount AS DOUBLE) / trip_distance) AS avg_fare_per_mile,
+       sum(CAST(fare_amount AS DOUBLE)) / sum(CAST(trip_distance AS DOUBLE)) AS pooled_fare_per_mile
+FROM rides
+WHERE rate_code IS NOT NULL AND fare_amount IS NOT NULL AND trip_distance > 0
+GROUP BY 1
+"""
+
+PASSENGER_COUNT_MIX_SQL = f"""
+SELECT month, passenger_count, rides,
+       CAST(rides AS DOUBLE) / sum(rides) OVER (PARTITION BY month) AS share
+FROM (SELECT {_MONTH} AS month, passenger_count, count(*) AS rides FROM rides
+      WHERE pickup_datetime IS NOT NULL AND passenger_count IS NOT NULL GROUP BY 1, 2) m
+"""
+
+STORE_FORWARD_SHARE_SQL = f"""
+SELECT {_MONTH} AS month, count(*) AS rides,
+       count(*) FILTER (WHERE store_and_fwd_flag_binary = 1) AS stored_rides,
+       CAST(count(*) FILTER (WHERE store_and_fwd_flag_binary = 1) AS DOUBLE) / count(*) AS share
+FROM rides
+WHERE pickup_datetime IS NOT NULL AND store_and_fwd_flag_binary IS NOT NULL
+GROUP BY 1
+"""
+
+DISTANCE_HISTOGRAM_SQL = """
+SELECT CAST(floor(CAST(trip_distance AS DOUBLE)) AS INTEGER) AS band, count(*) AS rides,
+       avg(CAST(fare_amount AS DOUBLE)) AS avg_fare, avg(CAST(total_amount AS DOUBLE)) AS avg_total
+FROM rides
+WHERE trip_distance IS NOT NULL AND fare_amount IS NOT NULL AND total_amount IS NOT NULL
+GROUP BY 1
+"""
+
+REVENUE_ROLLUP_SQL = f"""
+SELECT CAST(CASE GROUPING(month, payment_type_encoded, rate_code)
+            WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS level,
+       month, payment_type_encoded, rate_code, count(*) AS rides,
+       sum(CAST(total_amount AS DOUBLE)) AS total_sum
+FROM (SELECT {_MONTH} AS month, payment_type_encoded, rate_code, total_amount FROM rides
+      WHERE pickup_datetime IS NOT NULL AND payment_type_encoded IS NOT NULL
+        AND rate_code IS NOT NULL AND total_amount IS NOT NULL) r
+GROUP BY ROLLUP (month, payment_type_encoded, rate_code)
+"""
+
+PAYMENT_MIX_PIVOT_SQL = f"""
+SELECT {_MONTH} AS month, count(*) AS rides,
+       count(*) FILTER (WHERE payment_type_encoded = 0) AS code0_rides,
+       count(*) FILTER (WHERE payment_type_encoded = 1) AS code1_rides,
+       count(*) FILTER (WHERE payment_type_encoded = 2) AS code2_rides,
+       count(*) FILTER (WHERE payment_type_encoded = 3) AS code3_rides,
+       count(*) FILTER (WHERE payment_type_encoded = 4) AS code4_rides,
+       count(*) FILTER (WHERE payment_type_encoded NOT BETWEEN 0 AND 4) AS other_rides
+FROM rides
+WHERE pickup_datetime IS NOT NULL AND payment_type_encoded IS NOT NULL
+GROUP BY 1
+"""
+
+FARE_PERCENTILES_BY_MONTH_SQL = f"""
+WITH r AS (SELECT {_MONTH} AS month, total_amount FROM rides
+           WHERE pickup_datetime IS NOT NULL AND total_amount IS NOT NULL),
+o AS (SELECT month, total_amount,
+             row_number() OVER (PARTITION BY month ORDER BY total_amount) AS k,
+             count(*) OVER (PARTITION BY month) AS n FROM r)
+SELECT month, max(n) AS rides,
+       max(CASE WHEN k = ceil(n * 0.5) THEN total_amount END) AS median_total,
+       max(CASE WHEN k = ceil(n * 0.9) THEN total_amount END) AS p90_total
+FROM o GROUP BY month
+"""
+
+ROLLING_7D_REVENUE_SQL = """
+SELECT day, rides, total_sum,
+       sum(total_sum) OVER (ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+         AS total_7d
+FROM (SELECT CAST(pickup_datetime AS DATE) AS day, count(*) AS rides,
+             sum(CAST(total_amount AS DOUBLE)) AS total_sum
+      FROM rides WHERE pickup_datetime IS NOT NULL AND total_amount IS NOT NULL GROUP BY 1) d
+"""
+
+GROUPED_FARE_STATS_SQL = """
+SELECT payment_type_encoded, count(*) AS rides,
+       avg(CAST(fare_amount AS DOUBLE)) AS fare_avg, min(fare_amount) AS fare_min,
+       max(fare_amount) AS fare_max, sum(CAST(fare_amount AS DOUBLE)) AS fare_sum,
+       avg(CAST(tip_amount AS DOUBLE)) AS tip_avg, min(tip_amount) AS tip_min,
+       max(tip_amount) AS tip_max, sum(CAST(tip_amount AS DOUBLE)) AS tip_sum,
+       avg(CAST(total_amount AS DOUBLE)) AS total_avg, min(total_amount) AS total_min,
+       max(total_amount) AS total_max, sum(CAST(total_amount AS DOUBLE)) AS total_sum
+FROM rides GROUP BY 1
+"""
+
+TOP_RIDES_BY_TIP_SQL = """
+SELECT * FROM (
+  SELECT payment_type_encoded, fare_amount, surcharge, mta_tax, tip_amount, tolls_amount,
+         total_amount, rate_code, store_and_fwd_flag_binary, pickup_datetime, dropoff_datetime,
+         passenger_count, trip_time_in_secs, trip_distance, pickup_longitude, pickup_latitude,
+         dropoff_longitude, dropoff_latitude,
+         CAST(rank() OVER (ORDER BY tip_amount DESC) AS INTEGER) AS tip_rank
+  FROM rides WHERE tip_amount IS NOT NULL) r
+WHERE tip_rank <= 100
+"""

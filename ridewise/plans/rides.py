@@ -15,8 +15,9 @@ from ridewise.functions.columns import month_of
 from ridewise.operators.cleaning import clean_fares, clean_trips
 from ridewise.operators.encoding import PaymentCodes, encode_payment_types, fit_payment_codes
 from ridewise.operators.joins import join_trips_fares
+from ridewise.plans.cleaning import with_clean_tables
 from ridewise.schemas import RIDE, RIDE_COLUMNS, conform
-from ridewise.sources.files import read_table, write_csv, write_parquet
+from ridewise.sources.files import read_csv, read_table, write_csv, write_parquet
 from ridewise.sources.tables import table
 from ridewise.sources.workspace import new_work_dir
 
@@ -92,8 +93,6 @@ def read_rides_conformed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_rides_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export `rides` as CSV part files with headers and read the export back."""
-    from ridewise.sources.files import read_csv
-
     path = new_work_dir(spark, "rides-csv")
     write_csv(table(spark, tables_dir, "rides"), path)
     return read_csv(spark, path, RIDE)
@@ -112,3 +111,46 @@ def rebuild_month_rides_job(spark: SparkSession, tables_dir: str, month: int = 1
     write_parquet(with_pickup_month(build_rides(trips, fares, codes)), path,
                   partition_by=["pickup_month"])
     return rebuild_month(trips, fares, month, path, codes)
+
+
+# Reference SQL (DuckDB dialect over tables registered under their names).
+
+PAYMENT_CODES_SQL = """
+SELECT payment_type, count(*) AS fare_rows,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, payment_type) - 1 AS INTEGER) AS code
+FROM clean_fares GROUP BY payment_type
+"""
+
+RIDE_ROWS_SQL = f"""
+SELECT * FROM (WITH codes AS ({PAYMENT_CODES_SQL})
+SELECT c.code AS payment_type_encoded, f.fare_amount, f.surcharge, f.mta_tax, f.tip_amount,
+       f.tolls_amount, f.total_amount, t.rate_code, t.store_and_fwd_flag_binary,
+       t.pickup_datetime, t.dropoff_datetime, t.passenger_count, t.trip_time_in_secs,
+       t.trip_distance, t.pickup_longitude, t.pickup_latitude, t.dropoff_longitude,
+       t.dropoff_latitude
+FROM clean_trips t
+JOIN clean_fares f ON t.medallion = f.medallion AND t.hack_license = f.hack_license
+                  AND t.pickup_datetime = f.pickup_datetime
+JOIN codes c ON c.payment_type = f.payment_type) rides
+"""
+
+RIDES_AS_STORED_SQL = """
+SELECT payment_type_encoded, fare_amount, surcharge, mta_tax, tip_amount, tolls_amount,
+       total_amount, rate_code, store_and_fwd_flag_binary, pickup_datetime, dropoff_datetime,
+       passenger_count, trip_time_in_secs, trip_distance, pickup_longitude, pickup_latitude,
+       dropoff_longitude, dropoff_latitude
+FROM rides
+"""
+
+RIDES_WITH_PICKUP_MONTH_SQL = """
+SELECT *, CAST(month(pickup_datetime) AS INTEGER) AS pickup_month FROM rides
+"""
+
+
+BUILT_RIDES_SQL = with_clean_tables(RIDE_ROWS_SQL)
+
+# The rides of pickup month 1 with their pickup_month, as the month rebuild returns them.
+REBUILT_MONTH_ONE_RIDES_SQL = f"""
+SELECT *, CAST(month(pickup_datetime) AS INTEGER) AS pickup_month
+FROM ({BUILT_RIDES_SQL}) r WHERE month(pickup_datetime) = 1
+"""
