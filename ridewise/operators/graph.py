@@ -50,65 +50,49 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-             max_rounds: int = 400, rounds_per_check: int = 10,
-             sink: int = -1) -> DataFrame:
+             max_rounds: int = 400, rounds_per_check: int = 10) -> DataFrame:
     """Weighted PageRank with uniform teleport; dangling nodes spread their rank uniformly.
 
     `edges` has long src, dst and a positive weight. Ranks sum to 1.
 
-    Dangling mass flows through a virtual node `sink`: every dangling node
-    links to it with share 1 and it links to every real node with share 1/N.
-    Each round then is a single join of links with ranks and one aggregation,
-    so several rounds form one linear plan between checkpoints. The sink
-    hands its mass on one round later, which changes the path to the fixed
-    point but not the fixed point itself. Iteration stops when the L1 change
-    over a batch of rounds is below `tol`.
+    With uniform teleport and uniform redistribution of dangling rank, the
+    ranks are the solution x of x = (1-d)/N + d P x, where P leaves dangling
+    mass out, scaled to sum 1. So each round is one join of links with the
+    current vector and one aggregation, with no global sum inside the loop;
+    several rounds form one linear plan between checkpoints, and the single
+    normalising sum runs at the end. Iteration stops when the L1 change over
+    a batch of rounds is below `tol`.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    nodes = (edges.select(F.col("src").alias("node"))
-             .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
     out_weight = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("w_out"))
-    nodes = (nodes.join(out_weight, "node", "left")
-             .select("node", F.col("w_out").isNull().alias("dangling"))).checkpoint()
-    n = nodes.count()
-    real_links = (edges.join(out_weight.withColumnRenamed("node", "src"), "src")
-                  .select("src", "dst", (F.col("weight") / F.col("w_out")).alias("share")))
-    to_sink = nodes.where("dangling").select(F.col("node").alias("src"),
-                                             F.lit(sink).cast("long").alias("dst"),
-                                             F.lit(1.0).alias("share"))
-    from_sink = nodes.select(F.lit(sink).cast("long").alias("src"), F.col("node").alias("dst"),
-                             F.lit(1.0 / n).alias("share"))
-    # The constant tables are checkpointed, then cached hash-partitioned on their join
-    # key, so a round shuffles only the aggregated flow. A lost cache block is
+    # Constant tables: checkpointed, then cached hash-partitioned on their join key
+    # so a round shuffles only the aggregated flow. A lost cache block is
     # recomputed from the checkpoint.
-    links = (real_links.unionByName(to_sink).unionByName(from_sink).checkpoint()
-             .repartition("src").persist())
-    targets = (nodes.select("node").unionByName(
-        spark.range(1).select(F.lit(sink).cast("long").alias("node")))
-        .repartition("node").persist())
+    targets = (edges.select(F.col("src").alias("node"))
+               .unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+               .checkpoint().repartition("node").persist())
+    n = targets.count()
+    links = (edges.join(out_weight.withColumnRenamed("node", "src"), "src")
+             .select("src", "dst", (F.col("weight") / F.col("w_out")).alias("share"))
+             .checkpoint().repartition("src").persist())
     base = (1.0 - damping) / n
-    is_sink = F.col("node") == F.lit(sink)
-    start_sink = nodes.where("dangling").count() / n
-    ranks = (nodes.select("node", F.lit(1.0 / n).alias("rank"))
-             .unionByName(spark.range(1).select(F.lit(sink).cast("long").alias("node"),
-                                                F.lit(start_sink).alias("rank"))))
-    ranks = ranks.checkpoint()
+    ranks = targets.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
     for _ in range(0, max_rounds, rounds_per_check):
         before = ranks
         for _ in range(rounds_per_check):
             flow = (links.join(ranks.withColumnRenamed("node", "src"), "src")
                     .groupBy(F.col("dst").alias("node"))
                     .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
-            ranks = (targets.join(flow, "node", "left")
-                     .select("node", F.when(is_sink, F.coalesce("inflow", F.lit(0.0)))
-                             .otherwise(F.lit(base) + F.lit(damping)
-                                        * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
+            ranks = targets.join(flow, "node", "left").select(
+                "node", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
+                .alias("rank"))
         ranks = ranks.checkpoint()
         change = (ranks.join(before.withColumnRenamed("rank", "prev"), "node")
                   .agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0])
         if change is not None and change < tol:
             break
+    total = ranks.agg(F.sum("rank")).first()[0]
     links.unpersist()
     targets.unpersist()
-    return ranks.where(~is_sink).select("node", "rank")
+    return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))

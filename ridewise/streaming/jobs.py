@@ -137,8 +137,8 @@ def count_pickups_15min(spark: SparkSession, landing: str, out: str, checkpoint:
                 F.sum(F.col("passenger_count").cast("long")).alias("passengers"))
            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                    "trips", "passengers")
-           .withColumn("window_day", day_of("window_start")))
-    _merge_running(agg, out, ["window_start"], "window_day", checkpoint)
+           .withColumn("window_month", F.date_format(day_of("window_start"), "yyyy-MM")))
+    _merge_running(agg, out, ["window_start"], "window_month", checkpoint)
 
 
 def sum_driver_earnings(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
