@@ -23,6 +23,18 @@ def with_time_bucket(df: DataFrame, ts: str, bucket_seconds: int = 3600) -> Data
     return df.withColumn(BUCKET, F.floor(F.unix_micros(F.col(ts)) / (bucket_seconds * 1_000_000)))
 
 
+def distinct_by_bucket(df: DataFrame, key: Sequence[str], ts: str,
+                       bucket_seconds: int = 3600) -> DataFrame:
+    """Distinct rows, hash-partitioned by (key, time bucket).
+
+    The one shuffle serves both the deduplication (a hash on a subset of the
+    grouping columns already clusters equal rows) and the bucketed windows
+    that follow, which need exactly this partitioning.
+    """
+    return (with_time_bucket(df, ts, bucket_seconds)
+            .repartition(*[F.col(k) for k in key], F.col(BUCKET)).distinct())
+
+
 def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
@@ -36,7 +48,8 @@ def with_previous(df: DataFrame, key: Sequence[str], order: Sequence[str],
     The key's first row gets NULLs.
     """
     key = list(key)
-    df = with_time_bucket(df, ts, bucket_seconds)
+    if BUCKET not in df.columns:
+        df = with_time_bucket(df, ts, bucket_seconds)
     w_in = Window.partitionBy(*key, BUCKET).orderBy(*order)
     inner = df.select("*", *[F.lag(c).over(w_in).alias(prefix + c) for c in carry],
                       (F.row_number().over(w_in) == 1).alias("__first"))

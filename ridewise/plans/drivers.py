@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ridewise.functions.columns import cell, day_of, month_of, point_counts
 from ridewise.operators.analytics import money_sum, top_with_ties
 from ridewise.operators.joins import join_trips_fares
-from ridewise.operators.sequence import with_previous, with_running_max
+from ridewise.operators.sequence import distinct_by_bucket, with_previous, with_running_max
 from ridewise.plans.cleaning import with_clean_tables
 from ridewise.sources.tables import clean_fare_table, clean_trip_table
 
@@ -103,7 +103,7 @@ def driver_monthly_rank(trips: DataFrame) -> DataFrame:
 
 def driver_idle_gaps(trips: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Seconds between a driver's previous dropoff and each pickup (distinct trips)."""
-    distinct = trips.distinct()
+    distinct = distinct_by_bucket(trips, ["hack_license"], "pickup_datetime", bucket_seconds)
     order = ["pickup_datetime", "dropoff_datetime", "medallion"]
     seq = with_previous(distinct, ["hack_license"], order, ["dropoff_datetime"],
                         "pickup_datetime", bucket_seconds)
@@ -115,7 +115,7 @@ def driver_idle_gaps(trips: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
 def driver_shifts(trips: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS,
                   bucket_seconds: int = 3600) -> DataFrame:
     """Split each driver's distinct trips into shifts at breaks longer than `break_seconds`."""
-    distinct = trips.distinct()
+    distinct = distinct_by_bucket(trips, ["hack_license"], "pickup_datetime", bucket_seconds)
     order = ["pickup_datetime", "dropoff_datetime"]
     seq = with_previous(distinct, ["hack_license"], order, ["dropoff_datetime"],
                         "pickup_datetime", bucket_seconds)
