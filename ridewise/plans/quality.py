@@ -156,28 +156,30 @@ def near_match_fares(trips: DataFrame, fares: DataFrame, max_offset_secs: int =
     A range join made an equi-join: times are cut into buckets at least as
     wide as the tolerance, each fare probes its own and both neighbouring
     buckets, and the bucket joins the ride key columns. The join key is then
-    nearly unique, so even a very busy cab spreads over many tasks.
+    nearly unique, so even a very busy cab spreads over many tasks. Equal fare
+    rows are matched once and expanded back to their number of copies, which
+    keeps the result deterministic under task retries.
     """
     width = max(1, max_offset_secs)
-    lonely = fares_without_trip(fares, trips)
+    fare_cols = ["medallion", "hack_license", "fare_pickup", "payment_type", "total_amount"]
+    lonely = (fares_without_trip(fares, trips)
+              .select("medallion", "hack_license", F.col("pickup_datetime").alias("fare_pickup"),
+                      "payment_type", "total_amount")
+              .groupBy(*fare_cols).agg(F.count(F.lit(1)).alias("__copies")))
     tb = trips.select("medallion", "hack_license",
                       F.col("pickup_datetime").alias("trip_pickup"),
                       F.floor(F.unix_seconds("pickup_datetime") / width).alias("__b")).distinct()
-    fb = lonely.select("medallion", "hack_license", F.col("pickup_datetime").alias("fare_pickup"),
-                       "payment_type", "total_amount",
-                       F.monotonically_increasing_id().alias("__fare_row"),
-                       F.explode(F.sequence(F.lit(-1), F.lit(1))).alias("__d"))
-    fb = fb.withColumn("__b", F.floor(F.unix_seconds("fare_pickup") / width) + F.col("__d"))
+    fb = lonely.withColumn("__b", F.explode(F.sequence(
+        F.floor(F.unix_seconds("fare_pickup") / width) - 1,
+        F.floor(F.unix_seconds("fare_pickup") / width) + 1)))
     offset = F.unix_seconds("trip_pickup") - F.unix_seconds("fare_pickup")
     pairs = (fb.join(tb, ["medallion", "hack_license", "__b"])
              .withColumn("offset_secs", offset.cast("int"))
              .where(F.abs("offset_secs") <= max_offset_secs))
     best = F.min(F.struct(F.abs("offset_secs").alias("d"), F.col("trip_pickup")))
-    return (pairs.groupBy("__fare_row", "medallion", "hack_license", "fare_pickup",
-                          "payment_type", "total_amount")
-            .agg(best.alias("__best"))
-            .select("medallion", "hack_license", "fare_pickup", "payment_type", "total_amount",
-                    F.col("__best.trip_pickup").alias("trip_pickup"),
+    return (pairs.groupBy(*fare_cols, "__copies").agg(best.alias("__best"))
+            .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int"))))
+            .select(*fare_cols, F.col("__best.trip_pickup").alias("trip_pickup"),
                     (F.unix_seconds(F.col("__best.trip_pickup"))
                      - F.unix_seconds("fare_pickup")).cast("int").alias("offset_secs")))
 
