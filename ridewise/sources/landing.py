@@ -1,8 +1,10 @@
 """Landed CSV files: writing a line table out as files, and reading them back.
 
 A landing folder holds one sub-folder per delivered file,
-`received_at=<arrival time>/file_name=<relative path>/`, so each file keeps
-its arrival time and name as partition values. Every written line is
+`received_us=<arrival time, microseconds since the epoch>/file_name=<relative path>/`,
+so each file keeps its arrival time and name as partition values; the
+arrival time is stored as a number so it reads back the same in any session
+time zone. Every written line is
 `<line_no>,<original line>`: the leading field carries the source line
 number through Spark's CSV reader, and the original fields follow it
 untouched, so they bind by position to the fixed schema exactly as in the
@@ -29,13 +31,13 @@ def land_lines(lines: DataFrame, folder: str) -> None:
     """Append a (file_name, received_at, line_no, line) table to a landing folder as CSV files."""
     (lines.where(~F.col("line").rlike(BLANK_LINE))
      .select(F.concat(F.col("line_no").cast("string"), F.lit(","), F.col("line")).alias("value"),
-             "received_at", "file_name")
-     .write.mode("append").partitionBy("received_at", "file_name").text(folder))
+             F.unix_micros("received_at").alias("received_us"), "file_name")
+     .write.mode("append").partitionBy("received_us", "file_name").text(folder))
 
 
 def landed_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(LINE_NO, T.IntegerType())] + schema.fields + [
-        T.StructField("received_at", T.TimestampType()),
+        T.StructField("received_us", T.LongType()),
         T.StructField("file_name", T.StringType())])
 
 
@@ -43,8 +45,13 @@ def _reader_options() -> dict[str, str]:
     return {**CSV_OPTIONS, "header": "false"}
 
 
-def data_rows(df: DataFrame, schema: T.StructType, extra: tuple[str, ...] = ()) -> DataFrame:
+def _received_at() -> Column:
+    return F.timestamp_micros(F.col("received_us")).alias("received_at")
+
+
+def data_rows(df: DataFrame, schema: T.StructType, with_received_at: bool) -> DataFrame:
     """Typed data rows (header dropped) as file_name, line_no, the schema's columns."""
+    extra = [_received_at()] if with_received_at else []
     return df.where(F.col(LINE_NO) > 1).select(*PROVENANCE, *schema.fieldNames(), *extra)
 
 
@@ -52,7 +59,7 @@ def read_landed(spark: SparkSession, folder: str, schema: T.StructType,
                 with_received_at: bool = False) -> DataFrame:
     """Read every landed file with the fixed schema bound by position."""
     df = spark.read.schema(landed_schema(schema)).options(**_reader_options()).csv(folder)
-    return data_rows(df, schema, ("received_at",) if with_received_at else ())
+    return data_rows(df, schema, with_received_at)
 
 
 def stream_landed(spark: SparkSession, folder: str, schema: T.StructType,
@@ -61,25 +68,27 @@ def stream_landed(spark: SparkSession, folder: str, schema: T.StructType,
     reader = spark.readStream.schema(landed_schema(schema)).options(**_reader_options())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return data_rows(reader.csv(folder), schema, ("received_at",))
+    return data_rows(reader.csv(folder), schema, True)
+
+
+LINE_TEXT = T.StructType([T.StructField("value", T.StringType()),
+                          T.StructField("received_us", T.LongType()),
+                          T.StructField("file_name", T.StringType())])
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed line as text: file_name, received_at, line_no, line (header included)."""
-    raw = spark.read.text(folder)
-    return _split_line_no(raw)
+    return _split_line_no(spark.read.schema(LINE_TEXT).text(folder))
 
 
 def stream_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    schema = T.StructType([T.StructField("value", T.StringType()),
-                           T.StructField("received_at", T.TimestampType()),
-                           T.StructField("file_name", T.StringType())])
-    return _split_line_no(spark.readStream.schema(schema).text(folder))
+    """The same lines as `read_landed_lines`, as a stream of files landing in the folder."""
+    return _split_line_no(spark.readStream.schema(LINE_TEXT).text(folder))
 
 
 def _split_line_no(raw: DataFrame) -> DataFrame:
     value = F.col("value")
-    return raw.select("file_name", "received_at",
+    return raw.select("file_name", _received_at(),
                       F.substring_index(value, ",", 1).cast("int").alias(LINE_NO),
                       F.expr("substring(value, instr(value, ',') + 1)").alias("line"))
 
