@@ -201,48 +201,63 @@ def _rides(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_revenue(_rides(spark, tables_dir))
 
+
 def hourly_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_demand(_rides(spark, tables_dir))
 
+
 def tip_rate_by_payment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tip_rate_by_payment(_rides(spark, tables_dir))
 
+
 def speed_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return speed_by_hour(_rides(spark, tables_dir))
 
+
 def fare_per_mile_by_rate_code_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fare_per_mile_by_rate_code(_rides(spark, tables_dir))
 
+
 def passenger_count_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return passenger_count_mix(_rides(spark, tables_dir))
 
+
 def store_forward_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_forward_share(_rides(spark, tables_dir))
 
+
 def distance_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distance_histogram(_rides(spark, tables_dir))
 
+
 def revenue_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_rollup(_rides(spark, tables_dir))
 
+
 def payment_mix_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payment_mix_pivot(_rides(spark, tables_dir))
 
+
 def fare_percentiles_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fare_percentiles_by_month(_rides(spark, tables_dir))
 
+
 def rolling_7d_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling_7d_revenue(_rides(spark, tables_dir))
 
+
 def grouped_fare_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped_fare_stats(_rides(spark, tables_dir))
 
+
 def top_rides_by_tip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_rides_by_tip(_rides(spark, tables_dir))
 
+
 def approx_fare_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_fare_quantiles(_rides(spark, tables_dir))
 
+
 def stratified_ride_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stratified_ride_sample(_rides(spark, tables_dir))
 
