@@ -88,12 +88,22 @@ def append_paired_rides(spark: SparkSession, trip_landing: str, fare_landing: st
          .trigger(availableNow=True).start(out))
 
 
+def fare_part(buckets: int = 16) -> F.Column:
+    """Partition of the current-fare table: pickup day and a hash bucket of the ride key.
+
+    A correction then rewrites one bucket of one day, not the whole day.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in RIDE_KEY]), F.lit(buckets))
+    return F.concat(F.date_format(day_of(), "yyyy-MM-dd"), F.lit("-"),
+                    F.lpad(bucket.cast("string"), 2, "0"))
+
+
 def merge_fare_corrections(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
     """Keep one fare per ride key: the clean line of the latest received file."""
-    rows = clean_fare_stream(spark, landing).withColumn("pickup_date", day_of())
+    rows = clean_fare_stream(spark, landing).withColumn("part", fare_part())
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert(batch, out, RIDE_KEY, ["received_at", "file_name", "line_no"], "pickup_date")
+        upsert(batch, out, RIDE_KEY, ["received_at", "file_name", "line_no"], "part")
 
     _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
