@@ -146,3 +146,47 @@ def test_file_report_counts(spark, sf001):
         assert report[f]["complete_rows"] == complete
         assert report[f]["feed"] == "trip"
     assert all(r["clean_rows"] <= r["complete_rows"] for r in report.values())
+
+
+def _feed_lines(path: str):
+    import duckdb
+
+    return duckdb.sql(f"SELECT file_name, received_at, line_no, line FROM '{path}'").fetchall()
+
+
+def test_quarantine_field_counts_and_text(spark, sf001):
+    held = {(r["file_name"], r["line_no"]): r for r in
+            feeds.quarantine_trip_lines_job(spark, sf001).collect()}
+    lines = {(f, n): line for f, _, n, line in _feed_lines(f"{sf001}/trip_feed.parquet")}
+    for key, row in held.items():
+        assert row["line"] == lines[key]
+        assert row["field_count"] == len(split_fields(lines[key]))
+
+
+def test_file_report_header_check(spark, sf001):
+    report = {r["file_name"]: r for r in feeds.feed_file_report_job(spark, sf001).collect()}
+    names = {"trip": [n.lower() for n in TRIP.fieldNames()],
+             "fare": [n.lower() for n in FARE.fieldNames()]}
+    for feed in ("trip_feed", "fare_feed"):
+        for f, _, n, line in _feed_lines(f"{sf001}/{feed}.parquet"):
+            if n == 1:
+                ok = [x.strip(" ").lower() for x in line.split(",")] == names[report[f]["feed"]]
+                assert report[f]["header_ok"] == ok
+
+
+def test_late_rows_against_plain_reading(spark, sf001):
+    rows = expected_rows(f"{sf001}/trip_feed.parquet", TRIP)
+    arrival = {f: r for f, r, _, _ in _feed_lines(f"{sf001}/trip_feed.parquet")}
+    pickup_at = TRIP.fieldNames().index("pickup_datetime")
+    lines = [(f, n, v[pickup_at]) for (f, n), v in rows.items() if v[pickup_at] is not None]
+    to_naive = {f: r.astimezone(dt.timezone.utc).replace(tzinfo=None) for f, r in arrival.items()}
+    want = {}
+    for f, n, p in lines:
+        earlier = [q for g, _, q in lines if to_naive[g] < to_naive[f]]
+        if earlier:
+            mark = max(earlier) - dt.timedelta(hours=1)
+            if p < mark:
+                want[(f, n)] = int((mark - p).total_seconds())
+    got = {(r["file_name"], r["line_no"]): r["behind_secs"]
+           for r in feeds.late_trip_rows_job(spark, sf001).collect()}
+    assert got == want
