@@ -40,7 +40,7 @@ def clean_landed_fares(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Data lines whose parsed row has a NULL or NaN, with field count and failing columns."""
-    parsed = lines.where(F.col("line_no") > 1).withColumn("__row", parse_lines(lines, schema))
+    parsed = lines.where(F.col("line_no") > 1).withColumn("__row", parse_lines(schema))
     incomplete = ~F.coalesce(_struct_complete(schema), F.lit(False))
     return (parsed.where(incomplete)
             .select("file_name", "line_no", "line", field_count().alias("field_count"),
@@ -60,7 +60,7 @@ def _struct_complete(schema: T.StructType):
 
 def file_report(lines: DataFrame, feed: str, schema: T.StructType, clauses: dict) -> DataFrame:
     """Per landed file: data lines, complete rows, rows kept by cleaning, header check."""
-    parsed = lines.withColumn("__row", parse_lines(lines, schema))
+    parsed = lines.withColumn("__row", parse_lines(schema))
     flat = parsed.select("file_name", "received_at", "line_no", "line",
                          *[F.col(f"__row.{n}").alias(n) for n in schema.fieldNames()])
     data = F.col("line_no") > 1

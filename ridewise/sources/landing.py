@@ -93,7 +93,7 @@ def _split_line_no(raw: DataFrame) -> DataFrame:
                       F.expr("substring(value, instr(value, ',') + 1)").alias("line"))
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType, line: str = "line") -> Column:
+def parse_lines(schema: T.StructType, line: str = "line") -> Column:
     """The line parsed by the CSV reader's rules into a struct of the schema's columns."""
     return F.from_csv(F.col(line), schema.simpleString(), _reader_options())
 

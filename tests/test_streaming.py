@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ridewise.plans import feeds
-from ridewise.schemas import CLEAN_FARE_COLUMNS, CLEAN_TRIP_COLUMNS, FARE, TRIP
+from ridewise.schemas import CLEAN_FARE_COLUMNS, CLEAN_TRIP_COLUMNS, FARE
 from ridewise.sources.landing import land_lines, read_landed
 from ridewise.streaming import jobs
 from ridewise.streaming.merge import upsert
