@@ -64,7 +64,7 @@ def misra_gries(df: DataFrame, items: Sequence[str], k: int) -> DataFrame:
 
 
 def heavy_hitters(df: DataFrame, items: Sequence[str], support: float,
-                  k: int | None = None) -> DataFrame:
+                  k: int | None = None, summaries: int | None = None) -> DataFrame:
     """Items holding at least `support` of all rows, with estimated counts, in one pass.
 
     With k counters the undercount is at most N/(k+1). Items are reported
@@ -74,9 +74,15 @@ def heavy_hitters(df: DataFrame, items: Sequence[str], support: float,
     """
     items = list(items)
     k = k or int(round(20 / support))
-    summaries = misra_gries(df, items, k).checkpoint()
-    total = summaries.where(F.col(TOTAL_MARK)).agg(F.sum("count")).first()[0] or 0
-    merged = (summaries.where(~F.col(TOTAL_MARK)).groupBy(*items)
+    # At most `summaries` task summaries (default two per core): coalescing the
+    # input, which needs no shuffle, bounds the merge to summaries * k rows
+    # however many file splits the scan has.
+    limit = summaries or 2 * df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() > limit:
+        df = df.coalesce(limit)
+    merged_input = misra_gries(df, items, k).checkpoint()
+    total = merged_input.where(F.col(TOTAL_MARK)).agg(F.sum("count")).first()[0] or 0
+    merged = (merged_input.where(~F.col(TOTAL_MARK)).groupBy(*items)
               .agg(F.sum("count").alias("count")))
     beyond = merged.orderBy(F.desc("count")).offset(k).limit(1).collect()
     cut = beyond[0]["count"] if beyond else 0
