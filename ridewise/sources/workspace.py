@@ -14,13 +14,17 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when the cluster names none."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder; raises when the cluster names none.
+
+    Taken from `spark.checkpoint.dir`, or from the folder set on the
+    SparkContext. DataFrame checkpoints go to the same place.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
