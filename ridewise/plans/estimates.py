@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewise.functions.columns import cell, day_of, point_counts
@@ -10,7 +10,7 @@ from ridewise.operators.sketches import heavy_hitters
 from ridewise.sources.tables import clean_trip_table
 
 
-def distinct_estimate(col: str, lg_k: int = 14) -> F.Column:
+def distinct_estimate(col: str, lg_k: int = 14) -> Column:
     """HLL sketch estimate of distinct values: exact-size lists while small, then
     a 2^lg_k register sketch (relative standard error about 1.04 / 2^(lg_k/2))."""
     return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))).cast("long")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,7 +37,7 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _bucket(col: str, buckets: int = 32) -> F.Column:
+def _bucket(col: str, buckets: int = 32) -> Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
@@ -88,7 +88,7 @@ def append_paired_rides(spark: SparkSession, trip_landing: str, fare_landing: st
          .trigger(availableNow=True).start(out))
 
 
-def fare_part(buckets: int = 16) -> F.Column:
+def fare_part(buckets: int = 16) -> Column:
     """Partition of the current-fare table: pickup day and a hash bucket of the ride key.
 
     A correction then rewrites one bucket of one day, not the whole day.
@@ -109,7 +109,7 @@ def merge_fare_corrections(spark: SparkSession, landing: str, out: str, checkpoi
          .trigger(availableNow=True).start())
 
 
-def base_name(col: str = "file_name") -> F.Column:
+def base_name(col: str = "file_name") -> Column:
     """The file name of the first delivery: a '-resent' before '.csv' removed."""
     return F.regexp_replace(F.col(col), r"-resent(\.csv)$", "$1")
 
