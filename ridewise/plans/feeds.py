@@ -98,6 +98,23 @@ def late_rows(parsed: DataFrame, allowance_secs: int = 3600) -> DataFrame:
                     behind.cast("long").alias("behind_secs")))
 
 
+def arrival_lag(parsed: DataFrame, feed: str) -> DataFrame:
+    """Per landed file: pickup range of its rows and how long after its last pickup it arrived.
+
+    Sizes the event-time allowance (watermark) a stream over the feed needs.
+    """
+    rows = parsed.where(F.col("pickup_datetime").isNotNull())
+    return (rows.groupBy("file_name")
+            .agg(F.max("received_at").alias("received_at"),
+                 F.count(F.lit(1)).alias("rows_with_pickup"),
+                 F.min("pickup_datetime").alias("first_pickup"),
+                 F.max("pickup_datetime").alias("last_pickup"))
+            .select("file_name", F.lit(feed).alias("feed"), "received_at", "rows_with_pickup",
+                    "first_pickup", "last_pickup",
+                    (F.unix_seconds("received_at") - F.unix_seconds("last_pickup"))
+                    .cast("long").alias("lag_secs")))
+
+
 # Jobs over a folder of tables.
 
 def _landed(spark: SparkSession, tables_dir: str, feed: str) -> str:
@@ -170,3 +187,10 @@ def late_trip_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed trip lines behind the pickups that earlier files already showed, less one hour."""
     folder = _landed(spark, tables_dir, "trip")
     return late_rows(read_landed(spark, folder, TRIP, with_received_at=True))
+
+
+def feed_arrival_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed trip and fare file: pickup range and arrival lag after its last pickup."""
+    trips = read_landed(spark, _landed(spark, tables_dir, "trip"), TRIP, with_received_at=True)
+    fares = read_landed(spark, _landed(spark, tables_dir, "fare"), FARE, with_received_at=True)
+    return arrival_lag(trips, "trip").unionByName(arrival_lag(fares, "fare"))

@@ -190,3 +190,20 @@ def test_late_rows_against_plain_reading(spark, sf001):
     got = {(r["file_name"], r["line_no"]): r["behind_secs"]
            for r in feeds.late_trip_rows_job(spark, sf001).collect()}
     assert got == want
+
+
+def test_arrival_lag_against_plain_reading(spark, sf001):
+    rows = expected_rows(f"{sf001}/trip_feed.parquet", TRIP)
+    arrival = {f: r.astimezone(dt.timezone.utc).replace(tzinfo=None)
+               for f, r, _, _ in _feed_lines(f"{sf001}/trip_feed.parquet")}
+    pickup_at = TRIP.fieldNames().index("pickup_datetime")
+    last: dict = {}
+    for (f, _), v in rows.items():
+        if v[pickup_at] is not None:
+            last[f] = max(last.get(f, v[pickup_at]), v[pickup_at])
+    got = {r["file_name"]: r for r in feeds.feed_arrival_lag_job(spark, sf001).collect()
+           if r["feed"] == "trip"}
+    assert set(got) == set(last)
+    for f, p in last.items():
+        assert got[f]["last_pickup"] == p
+        assert got[f]["lag_secs"] == int((arrival[f] - p).total_seconds())
