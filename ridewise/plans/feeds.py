@@ -38,31 +38,23 @@ def clean_landed_fares(spark: SparkSession, folder: str) -> DataFrame:
     return clean_fares(read_landed(spark, folder, FARE), keep=PROVENANCE)
 
 
+def _parsed(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Lines with their parsed fields as top-level columns beside the raw text."""
+    return (lines.withColumn("__row", parse_lines(schema))
+            .select(*lines.columns, *[F.col(f"__row.{n}").alias(n) for n in schema.fieldNames()]))
+
+
 def quarantine(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Data lines whose parsed row has a NULL or NaN, with field count and failing columns."""
-    parsed = lines.where(F.col("line_no") > 1).withColumn("__row", parse_lines(schema))
-    incomplete = ~F.coalesce(_struct_complete(schema), F.lit(False))
-    return (parsed.where(incomplete)
+    parsed = _parsed(lines.where(F.col("line_no") > 1), schema)
+    return (parsed.where(~is_complete(schema))
             .select("file_name", "line_no", "line", field_count().alias("field_count"),
-                    bad_columns(schema, "__row").alias("bad_columns")))
-
-
-def _struct_complete(schema: T.StructType):
-    parts = []
-    for f in schema.fields:
-        c = F.col(f"__row.{f.name}")
-        ok = c.isNotNull()
-        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            ok = ok & ~F.isnan(c)
-        parts.append(ok)
-    return all_of(parts)
+                    bad_columns(schema).alias("bad_columns")))
 
 
 def file_report(lines: DataFrame, feed: str, schema: T.StructType, clauses: dict) -> DataFrame:
     """Per landed file: data lines, complete rows, rows kept by cleaning, header check."""
-    parsed = lines.withColumn("__row", parse_lines(schema))
-    flat = parsed.select("file_name", "received_at", "line_no", "line",
-                         *[F.col(f"__row.{n}").alias(n) for n in schema.fieldNames()])
+    flat = _parsed(lines, schema)
     data = F.col("line_no") > 1
     complete = is_complete(schema)
     clean = all_of(list(clauses.values()))

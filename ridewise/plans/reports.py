@@ -20,7 +20,10 @@ MONEY = ["fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount", "t
 
 
 def _complete(rides: DataFrame, used: list[str]) -> DataFrame:
-    """Leave out rows with a NULL in a column the report uses."""
+    """Leave out rows with a NULL in a column the report uses.
+
+    Not `na.drop`, which would also drop NaN values; those stay and carry into sums.
+    """
     cond = F.lit(True)
     for c in used:
         cond = cond & F.col(c).isNotNull()

@@ -105,11 +105,11 @@ def field_count(line: str = "line") -> Column:
     return (F.length(stripped) - F.length(F.regexp_replace(stripped, ",", "")) + 1).cast("int")
 
 
-def bad_columns(schema: T.StructType, struct: str) -> Column:
-    """Names, in schema order, of the struct's fields that are NULL or NaN."""
+def bad_columns(schema: T.StructType) -> Column:
+    """Names, in schema order, of the schema's columns that are NULL or NaN in the row."""
     flags = []
     for f in schema.fields:
-        c = F.col(f"{struct}.{f.name}")
+        c = F.col(f.name)
         bad = c.isNull()
         if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
             bad = bad | F.isnan(c)
