@@ -50,7 +50,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-             max_rounds: int = 400, rounds_per_check: int = 10) -> DataFrame:
+             max_rounds: int = 400, rounds_per_check: int = 10,
+             edges_per_partition: int = 2_000_000) -> DataFrame:
     """Weighted PageRank with uniform teleport; dangling nodes spread their rank uniformly.
 
     `edges` has long src, dst and a positive weight. Ranks sum to 1.
@@ -66,22 +67,28 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     spark = edges.sparkSession
     checkpoint_root(spark)
     out_weight = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("w_out"))
-    # Constant tables: checkpointed, then cached hash-partitioned on their join key
-    # so a round shuffles only the aggregated flow. A lost cache block is
-    # recomputed from the checkpoint.
+    links = (edges.join(out_weight.withColumnRenamed("node", "src"), "src")
+             .select("src", "dst", (F.col("weight") / F.col("w_out")).alias("share"))
+             .checkpoint())
+    # The graph is an aggregate, usually far smaller than the data behind it: size
+    # its partitions by edge count, not by the session's shuffle setting, and keep
+    # every exchange of the rounds at that size so the tables stay co-partitioned.
+    parts = max(1, min(spark.sparkContext.defaultParallelism * 4,
+                       -(-links.count() // edges_per_partition)))
+    # Constant tables are cached hash-partitioned on their join key, so a round
+    # shuffles only the flow; a lost cache block is recomputed from the checkpoint.
+    links = links.repartition(parts, "src").persist()
     targets = (edges.select(F.col("src").alias("node"))
                .unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-               .checkpoint().repartition("node").persist())
+               .checkpoint().repartition(parts, "node").persist())
     n = targets.count()
-    links = (edges.join(out_weight.withColumnRenamed("node", "src"), "src")
-             .select("src", "dst", (F.col("weight") / F.col("w_out")).alias("share"))
-             .checkpoint().repartition("src").persist())
     base = (1.0 - damping) / n
     ranks = targets.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
     for _ in range(0, max_rounds, rounds_per_check):
         before = ranks
         for _ in range(rounds_per_check):
             flow = (links.join(ranks.withColumnRenamed("node", "src"), "src")
+                    .repartition(parts, "dst")
                     .groupBy(F.col("dst").alias("node"))
                     .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
             ranks = targets.join(flow, "node", "left").select(
