@@ -88,19 +88,35 @@ def append_paired_rides(spark: SparkSession, trip_landing: str, fare_landing: st
          .trigger(availableNow=True).start(out))
 
 
-def fare_part(buckets: int = 16) -> Column:
-    """Partition of the current-fare table: pickup day and a hash bucket of the ride key.
+def table_layout(rows: int, target_rows: int = 1_000_000, max_buckets: int = 64) -> tuple[str, int]:
+    """Partition grain and key buckets for a keyed table of about `rows` rows.
 
-    A correction then rewrites one bucket of one day, not the whole day.
+    Aims at `target_rows` per partition so an upsert rewrites little: month
+    folders for small tables, day folders split into key-hash buckets for
+    large ones.
     """
+    per_day = rows / 365
+    if per_day < target_rows:
+        return "month", 1
+    return "day", int(min(max_buckets, max(1, per_day // target_rows)))
+
+
+def fare_part(grain: str = "day", buckets: int = 16) -> Column:
+    """Partition of the current-fare table: pickup day or month, then a hash bucket of the key.
+
+    A correction then rewrites one bucket of one period, not the whole period.
+    """
+    period = F.date_format(day_of(), "yyyy-MM-dd" if grain == "day" else "yyyy-MM")
+    if buckets <= 1:
+        return period
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in RIDE_KEY]), F.lit(buckets))
-    return F.concat(F.date_format(day_of(), "yyyy-MM-dd"), F.lit("-"),
-                    F.lpad(bucket.cast("string"), 2, "0"))
+    return F.concat(period, F.lit("-"), F.lpad(bucket.cast("string"), 2, "0"))
 
 
-def merge_fare_corrections(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+def merge_fare_corrections(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                           grain: str = "day", buckets: int = 16) -> None:
     """Keep one fare per ride key: the clean line of the latest received file."""
-    rows = clean_fare_stream(spark, landing).withColumn("part", fare_part())
+    rows = clean_fare_stream(spark, landing).withColumn("part", fare_part(grain, buckets))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         upsert(batch, out, RIDE_KEY, ["received_at", "file_name", "line_no"], "part")
@@ -234,7 +250,12 @@ def stream_build_rides_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_fare_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _replayed(spark, tables_dir, "fare-corrections", ["fare_feed"], merge_fare_corrections)
+    grain, buckets = table_layout(table(spark, tables_dir, "fare_feed").count())
+
+    def start(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+        merge_fare_corrections(spark, landing, out, checkpoint, grain, buckets)
+
+    out = _replayed(spark, tables_dir, "fare-corrections", ["fare_feed"], start)
     return read_table(spark, out).select(*CLEAN_FARE_COLUMNS, *PROVENANCE)
 
 

@@ -114,3 +114,24 @@ def test_late_drops_account_for_every_clean_line(spark, sf001):
     got = jobs.stream_late_line_drops_job(spark, sf001)
     total = got.agg(F.sum("trips") + F.sum("dropped_lines")).first()[0]
     assert total == feeds.clean_trip_files_job(spark, sf001).count()
+
+
+def test_table_layout_grows_with_volume():
+    assert jobs.table_layout(10_000) == ("month", 1)
+    grain, buckets = jobs.table_layout(500_000_000_000)
+    assert grain == "day" and 1 < buckets <= 64
+
+
+def test_bucketed_fare_table_keeps_latest_line(spark, sf0001, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    land_lines(spark.read.parquet(f"{sf0001}/fare_feed.parquet"), landing)
+    jobs.merge_fare_corrections(spark, landing, out, ckpt, grain="day", buckets=4)
+    from ridewise.operators.cleaning import clean_fares
+
+    clean = clean_fares(read_landed(spark, landing, FARE, with_received_at=True),
+                        keep=["file_name", "line_no", "received_at"])
+    w = Window.partitionBy("medallion", "hack_license", "pickup_datetime").orderBy(
+        F.desc("received_at"), F.desc("file_name"), F.desc("line_no"))
+    want = (clean.withColumn("rn", F.row_number().over(w)).where("rn = 1")
+            .select(*CLEAN_FARE_COLUMNS, "file_name", "line_no"))
+    _same(spark.read.parquet(out).select(*CLEAN_FARE_COLUMNS, "file_name", "line_no"), want)
