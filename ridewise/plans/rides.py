@@ -73,8 +73,9 @@ def rebuild_month(raw_trips: DataFrame, raw_fares: DataFrame, month: int, path:
     in_month = month_of("pickup_datetime") == month
     trips = clean_trips(raw_trips).where(in_month)
     rides = rides_from_clean(trips, fares.where(in_month), codes)
-    write_parquet(with_pickup_month(rides), path, partition_by=["pickup_month"],
-                  only_present_partitions=True)
+    # Writing into the month's own folder replaces it even when the month is now empty,
+    # which a dynamic partition overwrite would not do.
+    write_parquet(rides, f"{path.rstrip('/')}/pickup_month={int(month)}")
     return read_rides_by_month(raw_trips.sparkSession, path, month)
 
 

@@ -47,3 +47,15 @@ def test_rebuild_month_touches_only_that_month(spark, sf001, scratch):
     assert sorted(first) == sorted(second)
     assert sorted(spark.read.parquet(path).where("pickup_month <> 5").collect()) == sorted(before)
     assert len(first) == built.where(F.month("pickup_datetime") == 5).count()
+
+
+def test_rebuild_empties_a_month_that_has_no_rides_left(spark, sf001, scratch):
+    trips = spark.read.parquet(f"{sf001}/trips.parquet")
+    fares = spark.read.parquet(f"{sf001}/fares.parquet")
+    path = f"{scratch}/rides"
+    rides.write_rides_by_month(rides.build_rides(trips, fares), path)
+    others = spark.read.parquet(path).where("pickup_month <> 7").count()
+    no_july = trips.where(F.month("pickup_datetime") != 7)
+    assert rides.rebuild_month(no_july, fares, 7, path).count() == 0
+    assert spark.read.parquet(path).where("pickup_month = 7").count() == 0
+    assert spark.read.parquet(path).count() == others
