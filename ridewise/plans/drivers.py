@@ -155,6 +155,29 @@ def top_od_flows(trips: DataFrame, k: int = 20) -> DataFrame:
     return top_with_ties(flows, F.col("trips").desc(), k, "rank")
 
 
+def fleet_utilization_by_hour(trips: DataFrame) -> DataFrame:
+    """Per UTC clock hour: cabs with a trip in it, their occupied seconds and occupied share.
+
+    Each trip is split at hour boundaries (a trip spans at most a few hours,
+    so the split is bounded) and the pieces are aggregated per hour; the
+    distinct cab count is a two-phase distinct aggregation. Trips whose
+    dropoff is not after their pickup occupy nothing and are left out.
+    """
+    pickup, dropoff = F.unix_seconds("pickup_datetime"), F.unix_seconds("dropoff_datetime")
+    spans = trips.where(dropoff > pickup).select(
+        "medallion", pickup.alias("__p"), dropoff.alias("__d"),
+        F.explode(F.sequence(F.floor(pickup / 3600), F.floor((dropoff - 1) / 3600))).alias("__h"))
+    start = F.col("__h") * 3600
+    piece = (F.least(F.col("__d"), start + 3600) - F.greatest(F.col("__p"), start)).cast("long")
+    per_hour = (spans.withColumn("__s", piece)
+                .groupBy("__h")
+                .agg(F.countDistinct("medallion").alias("cabs"),
+                     F.sum("__s").alias("occupied_secs")))
+    return per_hour.select(
+        F.timestamp_seconds(F.col("__h") * 3600).alias("hour_start"), "cabs", "occupied_secs",
+        (F.col("occupied_secs") / (F.col("cabs") * 3600.0)).alias("utilization"))
+
+
 # Jobs over a folder of tables.
 
 def _matched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,3 +350,7 @@ SELECT * FROM (
         GROUP BY 1, 2, 3, 4) g) r
 WHERE rank <= 20
 """)
+
+
+def fleet_utilization_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet_utilization_by_hour(clean_trip_table(spark, tables_dir))
