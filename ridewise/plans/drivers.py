@@ -354,3 +354,16 @@ WHERE rank <= 20
 
 def fleet_utilization_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet_utilization_by_hour(clean_trip_table(spark, tables_dir))
+
+
+FLEET_UTILIZATION_BY_HOUR_SQL = with_clean_tables("""
+, t AS (SELECT medallion, epoch_us(pickup_datetime) // 1000000 AS p,
+               epoch_us(dropoff_datetime) // 1000000 AS d
+        FROM clean_trips WHERE dropoff_datetime > pickup_datetime),
+h AS (SELECT medallion, p, d, unnest(generate_series(p // 3600, (d - 1) // 3600)) AS hr FROM t)
+SELECT to_timestamp(hr * 3600) AS hour_start, count(DISTINCT medallion) AS cabs,
+       CAST(sum(least(d, hr * 3600 + 3600) - greatest(p, hr * 3600)) AS BIGINT) AS occupied_secs,
+       CAST(sum(least(d, hr * 3600 + 3600) - greatest(p, hr * 3600)) AS DOUBLE)
+         / (count(DISTINCT medallion) * 3600.0) AS utilization
+FROM h GROUP BY hr
+""")

@@ -40,6 +40,7 @@ CASES = [
     (drivers.driver_shifts_job, drivers.DRIVER_SHIFTS_SQL),
     (drivers.pickup_grid_counts_job, drivers.PICKUP_GRID_COUNTS_SQL),
     (drivers.top_od_flows_job, drivers.TOP_OD_FLOWS_SQL),
+    (drivers.fleet_utilization_by_hour_job, drivers.FLEET_UTILIZATION_BY_HOUR_SQL),
     (quality.trip_rejection_reasons_job, quality.TRIP_REJECTION_REASONS_SQL),
     (quality.fare_rejection_reasons_job, quality.FARE_REJECTION_REASONS_SQL),
     (quality.trip_null_profile_job, quality.TRIP_NULL_PROFILE_SQL),
