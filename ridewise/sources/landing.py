@@ -9,7 +9,8 @@ time zone. Every written line is
 number through Spark's CSV reader, and the original fields follow it
 untouched, so they bind by position to the fixed schema exactly as in the
 source file. Line 1 is the header and is dropped by number, whatever it says.
-Blank lines are not written, as a CSV reader skips them anyway.
+Empty lines are not written; any other line, even one of blanks, is a data
+line whose fields simply come out NULL.
 """
 
 from __future__ import annotations
@@ -23,13 +24,9 @@ from ridewise.sources.files import CSV_OPTIONS
 LINE_NO = "line_no"
 PROVENANCE = ["file_name", "line_no"]
 
-# A line is blank when it holds only characters up to U+0020, as a CSV reader sees it.
-BLANK_LINE = r"^[\x00-\x20]*$"
-
-
 def land_lines(lines: DataFrame, folder: str) -> None:
     """Append a (file_name, received_at, line_no, line) table to a landing folder as CSV files."""
-    (lines.where(~F.col("line").rlike(BLANK_LINE))
+    (lines.where(F.col("line") != "")
      .select(F.concat(F.col("line_no").cast("string"), F.lit(","), F.col("line")).alias("value"),
              F.unix_micros("received_at").alias("received_us"), "file_name")
      .write.mode("append").partitionBy("received_us", "file_name").text(folder))
