@@ -135,3 +135,36 @@ def test_bucketed_fare_table_keeps_latest_line(spark, sf0001, scratch):
     want = (clean.withColumn("rn", F.row_number().over(w)).where("rn = 1")
             .select(*CLEAN_FARE_COLUMNS, "file_name", "line_no"))
     _same(spark.read.parquet(out).select(*CLEAN_FARE_COLUMNS, "file_name", "line_no"), want)
+
+
+def test_late_drops_follow_the_watermark_per_delivery(spark, sf001):
+    import datetime as dt
+
+    from ridewise.streaming.replay import delivery_cuts
+
+    feed = spark.read.parquet(f"{sf001}/trip_feed.parquet")
+    cuts = [c for c in delivery_cuts([feed], 4) if c is not None]
+    clean = feeds.clean_trip_files_job(spark, sf001).select("file_name", "pickup_datetime")
+    arrivals = {r.file_name: r.us for r in
+                feed.groupBy("file_name").agg(F.max(F.unix_micros("received_at")).alias("us"))
+                .collect()}
+
+    def delivery(us):
+        return sum(1 for c in cuts if us > c)
+
+    rows = [(delivery(arrivals[r.file_name]), r.pickup_datetime) for r in clean.collect()]
+    want: dict = {}
+    seen_max = None
+    for k in sorted({d for d, _ in rows}):
+        batch = [p for d, p in rows if d == k]
+        mark = None if seen_max is None else seen_max - dt.timedelta(days=1)
+        for p in batch:
+            hour = p.replace(minute=0, second=0, microsecond=0)
+            kept, dropped = want.get(hour, (0, 0))
+            late = mark is not None and p < mark
+            want[hour] = (kept + (not late), dropped + late)
+        top = max(batch)
+        seen_max = top if seen_max is None else max(seen_max, top)
+    got = {r.window_start: (r.trips, r.dropped_lines)
+           for r in jobs.stream_late_line_drops_job(spark, sf001).collect()}
+    assert got == want
