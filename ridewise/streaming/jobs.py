@@ -6,8 +6,9 @@ folder: the file source records which files each micro-batch took, so a
 restarted query neither skips nor repeats a file. Appends go to the file
 sink, whose commit log makes them exactly-once; keyed results are merged per
 micro-batch with `upsert`, which is idempotent, so a replayed batch changes
-nothing. Queries run with the `availableNow` trigger: they take every file
-that has landed, stop, and resume from the checkpoint on the next run.
+nothing. By default queries run with the `availableNow` trigger: they take
+every file that has landed, stop, and resume from the checkpoint on the next
+run; pass a `trigger` to keep one running instead.
 """
 
 from __future__ import annotations
@@ -31,10 +32,18 @@ from ridewise.streaming.replay import replay
 FARE_AMOUNTS = CLEAN_FARE_COLUMNS[3:]
 
 
-def _run(query: StreamingQuery) -> None:
+def _run(writer, trigger: dict | None, path: str | None = None) -> StreamingQuery | None:
+    """Start the query. By default take every landed file, stop, and raise any failure;
+    with a `trigger` (for example {"processingTime": "1 minute"}) keep running and
+    return the query."""
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    query = writer.start(path) if path else writer.start()
+    if trigger is not None:
+        return query
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return None
 
 
 def _bucket(col: str, buckets: int = 32) -> Column:
@@ -53,22 +62,24 @@ def clean_fare_stream(spark: SparkSession, landing: str) -> DataFrame:
 
 # Starters: each takes every landed file not yet processed and stops.
 
-def append_clean_trips(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+def append_clean_trips(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery | None:
     """Append the clean rows of newly landed trip files to the clean trip table."""
     rows = clean_trip_stream(spark, landing).select(*CLEAN_TRIP_COLUMNS, *PROVENANCE)
-    _run(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start(out))
+    return _run(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint),
+                trigger, out)
 
 
-def append_clean_fares(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+def append_clean_fares(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery | None:
     """Append the clean rows of newly landed fare files to the clean fare table."""
     rows = clean_fare_stream(spark, landing).select(*CLEAN_FARE_COLUMNS, *PROVENANCE)
-    _run(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start(out))
+    return _run(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint),
+                trigger, out)
 
 
 def append_paired_rides(spark: SparkSession, trip_landing: str, fare_landing: str, out: str,
-                        checkpoint: str) -> None:
+                        checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:
     """Pair clean trip and fare lines as both feeds land (stream-stream inner join).
 
     No watermark: a fare may land any time after its trip, so both sides stay
@@ -84,8 +95,8 @@ def append_paired_rides(spark: SparkSession, trip_landing: str, fare_landing: st
     pairs = trips.join(fares, cond, "inner").select(
         "trip_file", "trip_line_no", "fare_file", "fare_line_no", *CLEAN_TRIP_COLUMNS,
         *FARE_AMOUNTS)
-    _run(pairs.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start(out))
+    return _run(pairs.writeStream.format("parquet").option("checkpointLocation", checkpoint),
+                trigger, out)
 
 
 def table_layout(rows: int, target_rows: int = 1_000_000, max_buckets: int = 64) -> tuple[str, int]:
@@ -114,15 +125,16 @@ def fare_part(grain: str = "day", buckets: int = 16) -> Column:
 
 
 def merge_fare_corrections(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                           grain: str = "day", buckets: int = 16) -> None:
+                           grain: str = "day", buckets: int = 16,
+                           trigger: dict | None = None) -> StreamingQuery | None:
     """Keep one fare per ride key: the clean line of the latest received file."""
     rows = clean_fare_stream(spark, landing).withColumn("part", fare_part(grain, buckets))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         upsert(batch, out, RIDE_KEY, ["received_at", "file_name", "line_no"], "part")
 
-    _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    return _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint),
+                trigger)
 
 
 def base_name(col: str = "file_name") -> Column:
@@ -130,7 +142,8 @@ def base_name(col: str = "file_name") -> Column:
     return F.regexp_replace(F.col(col), r"-resent(\.csv)$", "$1")
 
 
-def merge_first_copies(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+def merge_first_copies(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery | None:
     """Keep each data line once: the copy from the earliest received file."""
     lines = (stream_landed_lines(spark, landing).where(F.col("line_no") > 1)
              .withColumn("base_name", base_name())
@@ -140,22 +153,23 @@ def merge_first_copies(spark: SparkSession, landing: str, out: str, checkpoint:
         upsert(batch, out, ["base_name", "line_no", "line"], ["received_at", "file_name"],
                "bucket", keep="first")
 
-    _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    return _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint),
+                trigger)
 
 
 def _merge_running(agg: DataFrame, out: str, key: list[str], partition_col: str,
-                   checkpoint: str) -> None:
+                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:
     """Upsert the changed groups of a streaming aggregation after every micro-batch."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert(batch.withColumn("batch_id", F.lit(batch_id)), out, key, ["batch_id"],
                partition_col)
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(merge)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return _run(agg.writeStream.outputMode("update").foreachBatch(merge)
+                .option("checkpointLocation", checkpoint), trigger)
 
 
-def count_pickups_15min(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+def count_pickups_15min(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery | None:
     """Running trip and passenger counts per 15-minute pickup window."""
     trips = clean_trip_stream(spark, landing)
     agg = (trips.groupBy(F.window("pickup_datetime", "15 minutes").alias("w"))
@@ -164,10 +178,11 @@ def count_pickups_15min(spark: SparkSession, landing: str, out: str, checkpoint:
            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                    "trips", "passengers")
            .withColumn("window_month", F.date_format(day_of("window_start"), "yyyy-MM")))
-    _merge_running(agg, out, ["window_start"], "window_month", checkpoint)
+    return _merge_running(agg, out, ["window_start"], "window_month", checkpoint, trigger)
 
 
-def sum_driver_earnings(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+def sum_driver_earnings(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery | None:
     """Running fare count, total and latest arrival per driver."""
     fares = clean_fare_stream(spark, landing)
     agg = (fares.groupBy("hack_license")
@@ -175,11 +190,12 @@ def sum_driver_earnings(spark: SparkSession, landing: str, out: str, checkpoint:
                 F.sum(F.col("total_amount").cast("double")).alias("total_sum"),
                 F.max("received_at").alias("last_received_at"))
            .withColumn("bucket", _bucket("hack_license")))
-    _merge_running(agg, out, ["hack_license"], "bucket", checkpoint)
+    return _merge_running(agg, out, ["hack_license"], "bucket", checkpoint, trigger)
 
 
 def count_with_watermark(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                         delay_secs: int = 86_400, window: str = "1 hour") -> None:
+                         delay_secs: int = 86_400, window: str = "1 hour",
+                         trigger: dict | None = None) -> StreamingQuery | None:
     """Hourly trip counts that drop lines behind a one-day event-time watermark.
 
     The watermark follows Spark's rule: at each micro-batch it is the largest
@@ -207,8 +223,8 @@ def count_with_watermark(spark: SparkSession, landing: str, out: str, checkpoint
          .withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{out}/max_seen/b={batch_id}"))
 
-    _run(trips.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    return _run(trips.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint),
+                trigger)
 
 
 def watermark_counts(spark: SparkSession, out: str) -> DataFrame:

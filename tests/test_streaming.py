@@ -168,3 +168,19 @@ def test_late_drops_follow_the_watermark_per_delivery(spark, sf001):
     got = {r.window_start: (r.trips, r.dropped_lines)
            for r in jobs.stream_late_line_drops_job(spark, sf001).collect()}
     assert got == want
+
+
+def test_running_query_takes_files_as_they_land(spark, sf0001, scratch):
+    feed = spark.read.parquet(f"{sf0001}/trip_feed.parquet")
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    land_lines(feed.where("file_name < 'trip_data/2013-06'"), landing)
+    query = jobs.append_clean_trips(spark, landing, out, ckpt,
+                                    trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        land_lines(feed.where("file_name >= 'trip_data/2013-06'"), landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    landed = feeds.clean_landed_trips(spark, landing)
+    _same(spark.read.parquet(out), landed)
