@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows
-from ridewise.plans import cleaning, drivers, quality, reports, rides
+from ridewise.plans import cleaning, drivers, quality, reports, rides, steps
 
 CASES = [
     (cleaning.clean_trips_job, cleaning.CLEAN_TRIPS_SQL),
@@ -59,6 +59,20 @@ CASES = [
     (quality.payment_type_index_job, quality.PAYMENT_TYPE_INDEX_SQL),
     (quality.encode_payment_types_job, quality.ENCODED_PAYMENT_TYPES_SQL),
     (quality.label_payment_types_job, quality.LABELED_PAYMENT_TYPES_SQL),
+    (steps.scan_rides_parquet_job, steps.STORED_RIDES_SQL),
+    (steps.filter_distance_job, steps.FILTER_DISTANCE_SQL),
+    (steps.filter_duration_job, steps.FILTER_DURATION_SQL),
+    (steps.filter_rate_code_job, steps.FILTER_RATE_CODE_SQL),
+    (steps.filter_passengers_job, steps.FILTER_PASSENGERS_SQL),
+    (steps.filter_vendor_job, steps.FILTER_VENDOR_SQL),
+    (steps.filter_fare_job, steps.FILTER_FARE_SQL),
+    (steps.filter_charges_job, steps.FILTER_CHARGES_SQL),
+    (steps.filter_total_job, steps.FILTER_TOTAL_SQL),
+    (steps.drop_incomplete_job, steps.COMPLETE_TRIPS_SQL),
+    (steps.drop_columns_job, steps.TRIPS_WITHOUT_VENDOR_AND_FLAG_SQL),
+    (steps.encode_flag_job, steps.TRIPS_WITH_FLAG_SQL),
+    (steps.pickup_month_job, steps.RIDES_WITH_MONTH_SQL),
+    (steps.join_trips_fares_job, steps.JOINED_TRIPS_FARES_SQL),
 ]
 
 
