@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from ridewise.sources.workspace import checkpoint_root
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node id of its component.
 
-    `edges` has string columns src and dst. Rounds alternate min-label
+    `edges` has columns src and dst of one type. Rounds alternate min-label
     propagation over edges with pointer jumping (a node adopts its label's
-    label), which shortens label chains geometrically; the loop ends when no
-    label changes.
+    label), which shortens label chains geometrically. Labels only ever get
+    smaller, so the loop ends; it does so when a round changes none.
     """
     checkpoint_root(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     both = both.checkpoint()
     labels = both.groupBy(F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.first("src")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         heard = (both.join(labels.withColumnRenamed("node", "src"), "src")
                  .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("heard")))
         spread = (labels.join(heard, "node", "left")
@@ -41,12 +41,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                   .select("node", F.coalesce(F.least("label", "label2"), F.col("label"))
                           .alias("label")))
         jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
+        settled = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
+                   .where(F.col("label") != F.col("old")).isEmpty())
         labels = jumped
-        if changed == 0:
-            break
-    return labels
+        if settled:
+            return labels
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
