@@ -1,6 +1,6 @@
 """Language identification by the nearest of several centroids per language.
 
-A text becomes a vector of its character pairs and triples, hashed to
+A text becomes a vector of the pairs and triples of its letters, hashed to
 `SLOTS` slots, with logarithmic counts times inverse document frequency,
 scaled to length one. Training clusters the vectors of each language into a
 few centroids. A text gets the language of the centroid with the largest
@@ -33,6 +33,9 @@ UNDETERMINED = "und"
 SLOTS = 1 << 13
 LETTER = re.compile(r"[^\W\d_]")
 
+# Which characters of the basic plane are letters; all beyond it count as such.
+IS_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)] + [True])
+
 # One document in this many is held out from training.
 FOLDS = 5
 
@@ -50,8 +53,15 @@ class Centroids:
 
 
 def gram_counts(text: str) -> np.ndarray:
-    """Counts of the text's character pairs and triples per slot, in lower case."""
+    """Counts per slot of the pairs and triples of the text's letters, in lower case.
+
+    Whatever lies between letters counts as one space.
+    """
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
+    letter = IS_LETTER[np.minimum(codes, 1 << 16)]
+    spaced = letter.copy()
+    spaced[0], spaced[1:] = True, letter[1:] | letter[:-1]
+    codes = np.where(letter, codes, np.uint32(32))[spaced]
     pairs = codes[:-1] * np.uint32(0x9E3779B1) + codes[1:] * np.uint32(0x85EBCA6B)
     triples = pairs[:-1] * np.uint32(0xC2B2AE35) + codes[2:] * np.uint32(0x27D4EB2F)
     slots = np.concatenate([pairs, triples]) >> np.uint32(32 - SLOTS.bit_length() + 1)
