@@ -49,11 +49,12 @@ def same_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     by_digest = (groups.groupBy("digest")
                  .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"),
                       F.count(F.lit(1)).alias("texts"))
-                 .select("digest", F.when(F.col("texts") > 1, clash.cast("long"))
+                 # Keyed anew, so that Spark may split a text that very many documents share.
+                 .select(F.unhex("digest").alias("key"), F.when(F.col("texts") > 1, clash.cast("long"))
                          .otherwise(F.col("group_size")).alias("group_size"), "keep_id"))
     members = docs.select(F.col(id_column).alias("doc_id"),
                           F.sha2(content, 256).alias("digest"))
-    return (members.join(by_digest, "digest")
+    return (members.withColumn("key", F.unhex("digest")).join(by_digest, "key")
             .select("doc_id", "keep_id", "group_size",
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.col("digest").alias("text_sha256")))
