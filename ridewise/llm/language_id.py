@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridewise.llm.sampling import hashed_place
 from ridewise.sources.tables import table
 from ridewise.sources.workspace import checkpoint_root
 
@@ -95,13 +96,16 @@ def fit_centroids(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                   clusters: int = 4) -> Centroids:
     """Learn from labelled rows outside the held-out fold."""
     checkpoint_root(docs.sparkSession)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id", "text")
-    sample = (docs.where(~is_held_out(id_column) & F.col(label_column).isNotNull()
-                         & F.col(text_column).rlike(r"\p{L}"))
-              .select(F.col(id_column).alias("id"), F.col(label_column).alias("lang"),
-                      F.col(text_column).alias("text"))
-              .withColumn("place", F.row_number().over(by_hash))
-              .where(F.col("place") <= rows_per_language).select("lang", "text").checkpoint())
+    labelled = (docs.where(~is_held_out(id_column) & F.col(label_column).isNotNull())
+                .select(F.col(id_column).alias("id"), F.col(label_column).alias("lang"),
+                        F.col(text_column).alias("text"), hashed_place(id_column).alias("place")))
+    # One number per language. Twice the share that is needed leaves room for unusable texts.
+    shares = [F.when(F.col("lang") == r["lang"], min(1.0, 2 * rows_per_language / r["count"]))
+              for r in labelled.groupBy("lang").count().collect()]
+    by_place = Window.partitionBy("lang").orderBy("place", "id", "text")
+    sample = (labelled.where((F.col("place") < F.coalesce(*shares, F.lit(0.0))) & F.col("text").rlike(r"\p{L}"))
+              .withColumn("number", F.row_number().over(by_place))
+              .where(F.col("number") <= rows_per_language).select("lang", "text").checkpoint())
 
     def frequency(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, rows = np.zeros(SLOTS, "i8"), 0

@@ -7,8 +7,8 @@ much of it common words cover, the path it was found under, and the words
 around it. It is trained on findings that carry a label.
 
 Where nobody has labelled findings, `label_by_form` gives labels to those
-whose form leaves little doubt and none to the rest. Training reads at most
-`training_rows` labelled findings; scoring covers every finding.
+whose form leaves little doubt and none to the rest. Training reads the
+labelled findings of about `training_docs` documents; scoring covers all.
 
 Null and empty texts have no findings. A repeated row repeats its findings. A
 null path counts as empty. Without both kinds of labels there is no forest:
@@ -25,6 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridewise.llm.sampling import hashed_place
 from ridewise.sources.tables import table
 from ridewise.sources.workspace import checkpoint_root
 
@@ -34,7 +35,7 @@ CANDIDATE = r"[A-Za-z0-9+/_=.\-]{16,}"
 # Words on either side that describe a finding.
 NEIGHBOURS = 3
 
-TRAINING_ROWS = 20_000
+TRAINING_DOCS = 20_000
 
 # Common words and word parts that random keys rarely contain.
 COMMON_WORDS = [
@@ -108,12 +109,15 @@ def label_by_form(findings: DataFrame) -> DataFrame:
             .where(F.col("label").isNotNull()))
 
 
-def train_forest(labelled: DataFrame, training_rows: int = TRAINING_ROWS, trees: int = 20,
-                 seed: int = 7) -> PipelineModel | None:
+def training_sample(docs: DataFrame, id_column: str = "doc_id", training_docs: int = TRAINING_DOCS) -> DataFrame:
+    """About `training_docs` documents, chosen by a hash of their id; all if there are no more."""
+    return docs.where(hashed_place(id_column) < training_docs / max(1, docs.count()))
+
+
+def train_forest(labelled: DataFrame, trees: int = 20, seed: int = 7) -> PipelineModel | None:
     """Fit the forest on described findings with a `label`; None unless both labels occur."""
     checkpoint_root(labelled.sparkSession)
-    sample = (labelled.select("label", *FEATURES, F.xxhash64("doc_id", "word_no", "finding").alias("place"))
-              .orderBy("place", *FEATURES).limit(training_rows).drop("place").checkpoint())
+    sample = labelled.select("label", *FEATURES).checkpoint()
     if sample.select("label").distinct().count() < 2:
         return None
     forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed)
@@ -132,5 +136,6 @@ def judge(findings: DataFrame, forest: PipelineModel | None) -> DataFrame:
 
 def secret_findings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every finding in `documents`, judged by a forest trained on those with a clear form."""
-    findings = describe(find_candidates(table(spark, tables_dir, "documents")))
-    return judge(findings, train_forest(label_by_form(findings)))
+    docs = table(spark, tables_dir, "documents")
+    known = label_by_form(describe(find_candidates(training_sample(docs))))
+    return judge(describe(find_candidates(docs)), train_forest(known))
