@@ -3,9 +3,10 @@
 Vectors are dealt to shards by a hash of their id. A task builds the tree of
 its shard: a vantage point and the median distance to it split the rest into
 an inner and an outer half, down to small leaves. All queries visit every
-shard and walk its tree in groups. A half is skipped when the triangle
-inequality shows that it holds nothing nearer than the k-th best so far. That
-radius is divided by `relax`: factor 1 gives the exact answer, larger ones
+shard in groups: first each goes down to the leaf on its own side, then the
+group passes the tree once. A half is skipped when the triangle inequality
+shows that it holds nothing nearer than the k-th best so far. That radius is
+divided by `relax`: factor 1 gives the exact answer, larger ones
 skip more. The shards' results then meet per query, k rows from each.
 
 Distances are Euclidean in double precision on the original vectors; ties go
@@ -57,6 +58,10 @@ class Node:
     inner: Node | None = None
     outer: Node | None = None
 
+    @property
+    def is_leaf(self) -> bool:
+        return self.inner is None and self.outer is None
+
 
 def build_tree(vectors: np.ndarray, rows: np.ndarray | None = None) -> Node | None:
     rows = np.arange(len(vectors)) if rows is None else rows
@@ -83,7 +88,10 @@ class Search:
         self.query_ids, self.queries = query_ids, queries
         self.best = np.full((len(queries), self.k), np.inf)
         self.best_ids = np.full((len(queries), self.k), np.iinfo("i8").max)
-        self.visit(self.tree, np.arange(len(queries)))
+        self.home = np.full(len(queries), -1)
+        everyone = np.arange(len(queries))
+        self.settle(self.tree, everyone)
+        self.sweep(self.tree, everyone)
         return self.best_ids, self.best
 
     def offer(self, who: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -98,21 +106,32 @@ class Search:
         self.best_ids[who] = np.take_along_axis(ids, order, 1)
         return away
 
-    def visit(self, node: Node | None, who: np.ndarray) -> None:
+    def settle(self, node: Node | None, who: np.ndarray) -> None:
+        """Lead each query down to the leaf on its own side, for a first radius."""
+        if node is None or not len(who):
+            return
+        if node.is_leaf:
+            self.home[who] = node.rows[0]
+            self.offer(who, node.rows)
+            return
+        inside = distances(self.queries[who], self.vectors[node.rows])[:, 0] <= node.radius
+        self.settle(node.inner, who[inside])
+        self.settle(node.outer, who[~inside])
+
+    def sweep(self, node: Node | None, who: np.ndarray) -> None:
+        """Pass the tree once, leaving out halves that hold nothing nearer."""
         if node is None or not len(who):
             return
-        away = self.offer(who, node.rows)
-        if node.inner is None and node.outer is None:
+        if node.is_leaf:
+            who = who[self.home[who] != node.rows[0]]
+            if len(who):
+                self.offer(who, node.rows)
             return
-        gap = away[:, 0] - node.radius
-        near = gap <= 0
+        gap = self.offer(who, node.rows)[:, 0] - node.radius
         # Rounding must not skip a half that ends exactly at the radius.
-        slack = 1e-9 * (1 + node.radius)
-        self.visit(node.inner, who[near])
-        self.visit(node.outer, who[~near])
-        within = np.abs(gap) <= self.best[who, -1] / self.relax + slack
-        self.visit(node.outer, who[near & within])
-        self.visit(node.inner, who[~near & within])
+        reach = self.best[who, -1] / self.relax + 1e-9 * (1 + node.radius)
+        self.sweep(node.inner, who[gap <= reach])
+        self.sweep(node.outer, who[-gap <= reach])
 
 
 def _usable(vector: Column) -> Column:
