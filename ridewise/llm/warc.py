@@ -39,7 +39,7 @@ RESPONSE, REVISIT = "response", "revisit"
 
 # Bytes of an archive that a read task covers, the largest single read, and
 # the unwanted bytes that a read passes over rather than starting anew.
-STRETCH, READ_BYTES, GAP = 64 << 20, 8 << 20, 64 << 10
+STRETCH, READ_BYTES, GAP = 16 << 20, 8 << 20, 64 << 10
 
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -161,7 +161,10 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
 
     columns = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
     stretch = F.floor(F.col("offset") / STRETCH)
-    return (index.select("archive", "offset", "length").repartition("archive", stretch)
+    # The index is small beside what it points to, so the tasks are counted by the latter.
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism,
+                (index.agg(F.sum("length")).first()[0] or 0) // STRETCH)
+    return (index.select("archive", "offset", "length").repartition(tasks, "archive", stretch)
             .sortWithinPartitions("archive", "offset").mapInPandas(read, RECORD_SCHEMA))
 
 
