@@ -21,6 +21,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,10 @@ SPACE = "▁"
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 # Segments whose ids a task remembers, and the longest that it remembers.
-REMEMBERED, REMEMBERED_CHARS = 200_000, 64
+REMEMBERED, REMEMBERED_CHARS = 500_000, 64
+
+# Characters up to which a segment's agenda is a list, and the place of pairs that are no piece.
+SHORT, NEVER = 64, float("inf")
 
 # Documents encoded and decoded at a time.
 BLOCK = 256
@@ -58,8 +62,8 @@ class PieceEncoder:
                              "no text normalisation are supported")
         self.library = SentencePieceProcessor(model_proto=model)
         self.prefix = SPACE if norm.add_dummy_prefix else ""
-        self.merges = {p.piece: (-p.score, i) for i, p in enumerate(proto.pieces)
-                       if p.type == kind.NORMAL}
+        self.piece_ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == kind.NORMAL}
+        self.order = {p.piece: -p.score for p in proto.pieces if p.type == kind.NORMAL}
         self.byte_ids = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.begin = np.array([self.library.bos_id()], "<u4").tobytes()
         self.end = np.array([self.library.eos_id()], "<u4").tobytes()
@@ -68,17 +72,40 @@ class PieceEncoder:
 
     def merge(self, segment: str) -> list[int]:
         """The ids of one segment by the agenda of adjacent pairs."""
-        merges, symbols = self.merges, list(segment)
-        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
+        symbols = (self._merge_short if len(segment) <= SHORT else self._merge_long)(list(segment))
+        ids: list[int] = []
+        for symbol in symbols:
+            if symbol in self.piece_ids:
+                ids.append(self.piece_ids[symbol])
+            else:
+                ids.extend([self.byte_ids[b] for b in symbol.encode()])
+        return ids
+
+    def _merge_short(self, symbols: list[str]) -> list[str]:
+        """The agenda as a list with an entry for each adjacent pair, which is quick while it is short."""
+        order = self.order.get
+        agenda = [order(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) < NEVER:
+            i = agenda.index(best)
+            symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
+            del agenda[i]
+            if i:
+                agenda[i - 1] = order(symbols[i - 1] + symbols[i], NEVER)
+            if i < len(agenda):
+                agenda[i] = order(symbols[i] + symbols[i + 1], NEVER)
+        return symbols
+
+    def _merge_long(self, symbols: list[str]) -> list[str]:
+        """The agenda as a heap, which stays quick for segments of any length."""
+        order, end = self.order, len(symbols)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
         agenda: list[tuple[float, int, int, str]] = []
 
         def propose(left: int, right: int) -> None:
-            if left >= 0 and right < len(symbols):
-                piece = symbols[left] + symbols[right]
-                if piece in merges:
-                    heapq.heappush(agenda, (merges[piece][0], left, right, piece))
+            if left >= 0 and right < end and (piece := symbols[left] + symbols[right]) in order:
+                heapq.heappush(agenda, (order[piece], left, right, piece))
 
-        for i in range(len(symbols) - 1):
+        for i in range(end - 1):
             propose(i, i + 1)
         while agenda:
             _, left, right, piece = heapq.heappop(agenda)
@@ -86,17 +113,11 @@ class PieceEncoder:
                 continue  # one of the two has been merged meanwhile
             symbols[left], symbols[right] = piece, ""
             after[left] = after[right]
-            if after[right] < len(symbols):
+            if after[right] < end:
                 before[after[right]] = left
             propose(before[left], left)
             propose(left, after[left])
-        ids: list[int] = []
-        for symbol in filter(None, symbols):
-            if symbol in merges:
-                ids.append(merges[symbol][1])
-            else:
-                ids.extend(self.byte_ids[b] for b in symbol.encode())
-        return ids
+        return [s for s in symbols if s]
 
     def learn(self, segments: set[str]) -> dict[str, bytes]:
         """Encode new segments and compare them with the library's ids."""
@@ -109,7 +130,7 @@ class PieceEncoder:
             # A lone prefix has no counterpart: the library adds none to an empty text.
             if own != ids and segment != self.prefix:
                 self.disputed.add(segment)
-            found[segment] = np.array(own, "<u4").tobytes()
+            found[segment] = pack(f"<{len(own)}I", *own)
         return found
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, bool]]:
