@@ -176,7 +176,7 @@ def band_pairs(sketched: DataFrame, turn: int) -> DataFrame:
             carried = rows[:, [head[-1], -1]] if head[-1] < rows.shape[1] - 1 else rows[:, -1:]
             yield pa.RecordBatch.from_arrays([pa.array(ids[0]), pa.array(ids[1])], ["a", "b"])
 
-    later = [F.col("bands")[(F.col("band") + step * turn) % BANDS] for step in (1, 2)]
+    later = [F.hash(F.col("bands")[(F.col("band") + step * (turn + 1)) % BANDS]) for step in (1, 2)]
     dealt = (sketched.where(F.col("shingles") > 0)
              .select(F.col("doc_id").alias("id"), F.col("shingles").alias("size"), "bands",
                      F.posexplode("bands").alias("band", "value"))
@@ -211,8 +211,10 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     distinct = stored(every.join(sets_of.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
                       .dropDuplicates(["doc_id"]), "distinct")
     pairs = stored(band_pairs(distinct, 0), "pairs-0")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(shingle_sets(texts.join(wanted, "doc_id", "left_semi")), "shingles")
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    # Merged by sorting at every size: the ids to look up grow with the documents.
+    sets = stored(shingle_sets(texts.join(paired.hint("merge"), "doc_id", "left_semi")), "shingles")
+    distinct = stored(distinct.join(paired, "doc_id", "left_semi"), "candidates")
     links = stored(linked(pairs, sets, similarity), "links-0")
     turn = 0
     while True:
