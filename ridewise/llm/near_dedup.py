@@ -15,7 +15,8 @@ at least `SIMILARITY`; a class is everything that links connect. Steps:
    and with its neighbour: two pairs a row, however many rows share the value.
 4. Verification. Pairs are compared on their full shingle sets.
 5. Rounds. Rows of one band value that are still in different classes are
-   sorted by other bands and paired again, until a round finds no new link.
+   sorted by other bands and paired again, until `QUIET` rounds in a row find
+   no new link.
 
 Words are what white space separates. A text of fewer than five words is one
 shingle; null texts and those without words have none and form one class. The
@@ -45,6 +46,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 
+QUIET = 3
+
 # Documents sketched together, and word hashes that a task remembers.
 BLOCK, REMEMBERED = 512, 500_000
 
@@ -195,6 +198,10 @@ def linked(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) ->
             .where(common >= similarity * (F.size("in_a") + F.size("in_b") - common)).select("a", "b"))
 
 
+def _classes(links: DataFrame) -> DataFrame:
+    return connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            similarity: float = SIMILARITY) -> DataFrame:
     """Per document: the smallest id of its class, and whether it is that one."""
@@ -216,9 +223,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     sets = stored(shingle_sets(texts.join(paired.hint("merge"), "doc_id", "left_semi")), "shingles")
     distinct = stored(distinct.join(paired, "doc_id", "left_semi"), "candidates")
     links = stored(linked(pairs, sets, similarity), "links-0")
-    turn = 0
-    while True:
-        classes = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    classes, turn, quiet = _classes(links), 0, 0
+    while quiet < QUIET:
         turn += 1
         apart = band_pairs(distinct, turn)
         for end in ("a", "b"):
@@ -227,9 +233,12 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         apart = apart.where(F.col("a_class") != F.col("b_class")).select("a", "b")
         fresh = stored(apart.join(pairs, ["a", "b"], "left_anti"), f"pairs-{turn}")
         found = stored(linked(fresh, sets, similarity), f"links-{turn}")
+        pairs = pairs.unionByName(fresh)
         if found.isEmpty():
-            break
-        pairs, links = pairs.unionByName(fresh), links.unionByName(found)
+            quiet += 1
+        else:
+            links, quiet = links.unionByName(found), 0
+            classes = _classes(links)
     named = (sets_of.join(classes.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select("fingerprint", F.coalesce("label", "first_id").alias("class_id")))
     return (every.select("doc_id", "fingerprint").join(named, "fingerprint")
