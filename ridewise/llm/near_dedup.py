@@ -14,9 +14,8 @@ at least `SIMILARITY`; a class is everything that links connect. Steps:
    by further bands, and each row is paired with the first of its band value
    and with its neighbour: two pairs a row, however many rows share the value.
 4. Verification. Pairs are compared on their full shingle sets.
-5. Rounds. Rows of one band value that are still in different classes are
-   sorted by other bands and paired again, until `QUIET` rounds in a row find
-   no new link.
+5. Second look. Rows of one band value that are still in different classes
+   are sorted by other bands in `ORDERS` ways, paired again and verified.
 
 Words are what white space separates. A text of fewer than five words is one
 shingle; null texts and those without words have none and form one class. The
@@ -46,7 +45,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 
-QUIET = 3
+# Orders in which rows of one band value are paired with their neighbours.
+ORDERS = 8
 
 # Documents sketched together, and word hashes that a task remembers.
 BLOCK, REMEMBERED = 512, 500_000
@@ -153,10 +153,10 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(collect, "doc_id long, shingles array<int>")
 
 
-def band_pairs(sketched: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a < b) of rows that share a band value, at most two for each row and band.
+def band_pairs(sketched: DataFrame, turns: range) -> DataFrame:
+    """Pairs (a < b) of rows that share a band value, at most two for each row, band and turn.
 
-    `turn` decides by which other bands the rows of one value are sorted.
+    The turn decides by which other bands the rows of one value are sorted.
     Pairs whose numbers of shingles rule out the similarity are left out.
     """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,11 +179,13 @@ def band_pairs(sketched: DataFrame, turn: int) -> DataFrame:
             carried = rows[:, [head[-1], -1]] if head[-1] < rows.shape[1] - 1 else rows[:, -1:]
             yield pa.RecordBatch.from_arrays([pa.array(ids[0]), pa.array(ids[1])], ["a", "b"])
 
-    later = [F.hash(F.col("bands")[(F.col("band") + step * (turn + 1)) % BANDS]) for step in (1, 2)]
+    later = [F.hash(F.col("bands")[(F.col("at") + step * (F.col("turn") + 1)) % BANDS]) for step in (1, 2)]
     dealt = (sketched.where(F.col("shingles") > 0)
              .select(F.col("doc_id").alias("id"), F.col("shingles").alias("size"), "bands",
-                     F.posexplode("bands").alias("band", "value"))
-             .select("band", "value", later[0].alias("next"), later[1].alias("after"), "id", "size"))
+                     F.posexplode("bands").alias("at", "value"))
+             .withColumn("turn", F.explode(F.array(*map(F.lit, turns))))
+             .select((F.col("turn") * BANDS + F.col("at")).alias("band"), "value", later[0].alias("next"),
+                     later[1].alias("after"), "id", "size"))
     order = ["band", "value", "next", "after", "id"]
     return (dealt.repartitionByRange(*order).sortWithinPartitions(*order)
             .select("band", "value", "id", "size").mapInArrow(pair, "a long, b long").distinct())
@@ -217,28 +219,19 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     sets_of = stored(every.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "sets")
     distinct = stored(every.join(sets_of.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
                       .dropDuplicates(["doc_id"]), "distinct")
-    pairs = stored(band_pairs(distinct, 0), "pairs-0")
+    pairs = stored(band_pairs(distinct, range(1)), "pairs")
     paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
     # Merged by sorting at every size: the ids to look up grow with the documents.
     sets = stored(shingle_sets(texts.join(paired.hint("merge"), "doc_id", "left_semi")), "shingles")
-    distinct = stored(distinct.join(paired, "doc_id", "left_semi"), "candidates")
-    links = stored(linked(pairs, sets, similarity), "links-0")
-    classes, turn, quiet = _classes(links), 0, 0
-    while quiet < QUIET:
-        turn += 1
-        apart = band_pairs(distinct, turn)
-        for end in ("a", "b"):
-            apart = (apart.join(classes.select(F.col("node").alias(end), F.col("label").alias(f"{end}_class")),
-                                end, "left").withColumn(f"{end}_class", F.coalesce(f"{end}_class", end)))
-        apart = apart.where(F.col("a_class") != F.col("b_class")).select("a", "b")
-        fresh = stored(apart.join(pairs, ["a", "b"], "left_anti"), f"pairs-{turn}")
-        found = stored(linked(fresh, sets, similarity), f"links-{turn}")
-        pairs = pairs.unionByName(fresh)
-        if found.isEmpty():
-            quiet += 1
-        else:
-            links, quiet = links.unionByName(found), 0
-            classes = _classes(links)
+    links = stored(linked(pairs, sets, similarity), "links")
+    classes = _classes(links)
+    apart = band_pairs(distinct.join(paired, "doc_id", "left_semi"), range(1, ORDERS))
+    for end in ("a", "b"):
+        label = classes.select(F.col("node").alias(end), F.col("label").alias(f"{end}_class"))
+        apart = apart.join(label, end, "left").withColumn(f"{end}_class", F.coalesce(f"{end}_class", end))
+    apart = (apart.where(F.col("a_class") != F.col("b_class")).select("a", "b")
+             .join(pairs, ["a", "b"], "left_anti"))
+    classes = _classes(links.unionByName(linked(stored(apart, "pairs-apart"), sets, similarity)))
     named = (sets_of.join(classes.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select("fingerprint", F.coalesce("label", "first_id").alias("class_id")))
     return (every.select("doc_id", "fingerprint").join(named, "fingerprint")
