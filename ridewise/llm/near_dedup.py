@@ -157,12 +157,13 @@ def band_pairs(sketched: DataFrame, turns: range) -> DataFrame:
     """Pairs (a < b) of rows that share a band value, at most two for each row, band and turn.
 
     The turn decides by which other bands the rows of one value are sorted.
-    Pairs whose numbers of shingles rule out the similarity are left out.
+    Pairs within one class are left out, and those whose numbers of shingles
+    rule out the similarity.
     """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = np.zeros((4, 0), "i8")  # the last row seen and the first of its band value
+        carried = np.zeros((5, 0), "i8")  # the last row seen and the first of its band value
         for batch in batches:
-            rows = np.stack([batch.column(c).to_numpy() for c in ("band", "value", "id", "size")]).astype("i8")
+            rows = np.stack([batch.column(c).to_numpy() for c in range(batch.num_columns)]).astype("i8")
             rows = np.hstack([carried, rows])
             if rows.shape[1] < 2:
                 carried = rows
@@ -173,22 +174,23 @@ def band_pairs(sketched: DataFrame, turns: range) -> DataFrame:
             at = np.flatnonzero(~starts)
             left, right = np.concatenate([head[at], at - 1]), np.concatenate([at, at])
             small = np.minimum(rows[3, left], rows[3, right])
-            fits = small >= SIMILARITY * np.maximum(rows[3, left], rows[3, right])
+            fits = ((small >= SIMILARITY * np.maximum(rows[3, left], rows[3, right]))
+                    & (rows[4, left] != rows[4, right]))
             ids = np.sort(np.stack([rows[2, left[fits]], rows[2, right[fits]]]), axis=0)
-            ids = np.unique(ids[:, ids[0] != ids[1]], axis=1)
+            ids = np.unique(ids, axis=1)
             carried = rows[:, [head[-1], -1]] if head[-1] < rows.shape[1] - 1 else rows[:, -1:]
             yield pa.RecordBatch.from_arrays([pa.array(ids[0]), pa.array(ids[1])], ["a", "b"])
 
     later = [F.hash(F.col("bands")[(F.col("at") + step * (F.col("turn") + 1)) % BANDS]) for step in (1, 2)]
     dealt = (sketched.where(F.col("shingles") > 0)
-             .select(F.col("doc_id").alias("id"), F.col("shingles").alias("size"), "bands",
+             .select(F.col("doc_id").alias("id"), F.col("shingles").alias("size"), "class_id", "bands",
                      F.posexplode("bands").alias("at", "value"))
              .withColumn("turn", F.explode(F.array(*map(F.lit, turns))))
              .select((F.col("turn") * BANDS + F.col("at")).alias("band"), "value", later[0].alias("next"),
-                     later[1].alias("after"), "id", "size"))
+                     later[1].alias("after"), "id", "size", "class_id"))
     order = ["band", "value", "next", "after", "id"]
     return (dealt.repartitionByRange(*order).sortWithinPartitions(*order)
-            .select("band", "value", "id", "size").mapInArrow(pair, "a long, b long").distinct())
+            .select("band", "value", "id", "size", "class_id").mapInArrow(pair, "a long, b long").distinct())
 
 
 def linked(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -219,18 +221,16 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     sets_of = stored(every.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "sets")
     distinct = stored(every.join(sets_of.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
                       .dropDuplicates(["doc_id"]), "distinct")
-    pairs = stored(band_pairs(distinct, range(1)), "pairs")
+    pairs = stored(band_pairs(distinct.withColumn("class_id", F.col("doc_id")), range(1)), "pairs")
     paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
     # Merged by sorting at every size: the ids to look up grow with the documents.
     sets = stored(shingle_sets(texts.join(paired.hint("merge"), "doc_id", "left_semi")), "shingles")
     links = stored(linked(pairs, sets, similarity), "links")
     classes = _classes(links)
-    apart = band_pairs(distinct.join(paired, "doc_id", "left_semi"), range(1, ORDERS))
-    for end in ("a", "b"):
-        label = classes.select(F.col("node").alias(end), F.col("label").alias(f"{end}_class"))
-        apart = apart.join(label, end, "left").withColumn(f"{end}_class", F.coalesce(f"{end}_class", end))
-    apart = (apart.where(F.col("a_class") != F.col("b_class")).select("a", "b")
-             .join(pairs, ["a", "b"], "left_anti"))
+    grouped = (distinct.join(paired, "doc_id", "left_semi")
+               .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .withColumn("class_id", F.coalesce("label", "doc_id")))
+    apart = band_pairs(grouped, range(1, ORDERS)).join(pairs, ["a", "b"], "left_anti")
     classes = _classes(links.unionByName(linked(stored(apart, "pairs-apart"), sets, similarity)))
     named = (sets_of.join(classes.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select("fingerprint", F.coalesce("label", "first_id").alias("class_id")))
