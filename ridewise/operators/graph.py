@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-             max_rounds: int = 400, rounds_per_check: int = 10,
+             rounds_per_check: int = 10,
              edges_per_partition: int = 2_000_000) -> DataFrame:
     """Weighted PageRank with uniform teleport; dangling nodes spread their rank uniformly.
 
@@ -61,7 +61,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     current vector and one aggregation, with no global sum inside the loop;
     several rounds form one linear plan between checkpoints, and the single
     normalising sum runs at the end. Iteration stops when the L1 change over
-    a batch of rounds is below `tol`.
+    a batch of rounds is below `tol`; every round shrinks it by the damping.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -70,10 +70,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
              .select("src", "dst", (F.col("weight") / F.col("w_out")).alias("share"))
              .checkpoint())
     # The graph is an aggregate, usually far smaller than the data behind it: size
-    # its partitions by edge count, not by the session's shuffle setting, and keep
-    # every exchange of the rounds at that size so the tables stay co-partitioned.
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 4,
-                       -(-links.count() // edges_per_partition)))
+    # the constant tables by edge count, not by the session's shuffle setting.
+    parts = max(1, -(-links.count() // edges_per_partition))
     # Constant tables are cached hash-partitioned on their join key, so a round
     # shuffles only the flow; a lost cache block is recomputed from the checkpoint.
     links = links.repartition(parts, "src").persist()
@@ -83,11 +81,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     n = targets.count()
     base = (1.0 - damping) / n
     ranks = targets.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(0, max_rounds, rounds_per_check):
+    while True:
         before = ranks
         for _ in range(rounds_per_check):
             flow = (links.join(ranks.withColumnRenamed("node", "src"), "src")
-                    .repartition(parts, "dst")
                     .groupBy(F.col("dst").alias("node"))
                     .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
             ranks = targets.join(flow, "node", "left").select(

@@ -158,21 +158,25 @@ def top_od_flows(trips: DataFrame, k: int = 20) -> DataFrame:
 def fleet_utilization_by_hour(trips: DataFrame) -> DataFrame:
     """Per UTC clock hour: cabs with a trip in it, their occupied seconds and occupied share.
 
-    Each trip is split at hour boundaries (a trip spans at most a few hours,
-    so the split is bounded) and the pieces are aggregated per hour; the
-    distinct cab count is a two-phase distinct aggregation. Trips whose
-    dropoff is not after their pickup occupy nothing and are left out.
+    Each trip is split at hour boundaries. Within a cab's hour the pieces are
+    taken by start, and each adds only what lies beyond the latest end so
+    far, so overlapping and repeated trips count once. Trips whose dropoff is
+    not after their pickup occupy nothing and are left out.
     """
     pickup, dropoff = F.unix_seconds("pickup_datetime"), F.unix_seconds("dropoff_datetime")
     spans = trips.where(dropoff > pickup).select(
         "medallion", pickup.alias("__p"), dropoff.alias("__d"),
         F.explode(F.sequence(F.floor(pickup / 3600), F.floor((dropoff - 1) / 3600))).alias("__h"))
     start = F.col("__h") * 3600
-    piece = (F.least(F.col("__d"), start + 3600) - F.greatest(F.col("__p"), start)).cast("long")
-    per_hour = (spans.withColumn("__s", piece)
-                .groupBy("__h")
-                .agg(F.countDistinct("medallion").alias("cabs"),
-                     F.sum("__s").alias("occupied_secs")))
+    pieces = spans.select("medallion", "__h", F.greatest("__p", start).alias("__from"),
+                          F.least("__d", start + 3600).alias("__to"))
+    earlier = (Window.partitionBy("medallion", "__h").orderBy("__from", "__to")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    covered = F.coalesce(F.max("__to").over(earlier), F.col("__from"))
+    added = F.greatest(F.lit(0), F.col("__to") - F.greatest("__from", covered))
+    per_hour = (pieces.withColumn("__s", added.cast("long"))
+                .groupBy("medallion", "__h").agg(F.sum("__s").alias("__s"))
+                .groupBy("__h").agg(F.count(F.lit(1)).alias("cabs"), F.sum("__s").alias("occupied_secs")))
     return per_hour.select(
         F.timestamp_seconds(F.col("__h") * 3600).alias("hour_start"), "cabs", "occupied_secs",
         (F.col("occupied_secs") / (F.col("cabs") * 3600.0)).alias("utilization"))
@@ -360,10 +364,13 @@ FLEET_UTILIZATION_BY_HOUR_SQL = with_clean_tables("""
 , t AS (SELECT medallion, epoch_us(pickup_datetime) // 1000000 AS p,
                epoch_us(dropoff_datetime) // 1000000 AS d
         FROM clean_trips WHERE dropoff_datetime > pickup_datetime),
-h AS (SELECT medallion, p, d, unnest(generate_series(p // 3600, (d - 1) // 3600)) AS hr FROM t)
+h AS (SELECT medallion, p, d, unnest(generate_series(p // 3600, (d - 1) // 3600)) AS hr FROM t),
+piece AS (SELECT medallion, hr, greatest(p, hr * 3600) AS s, least(d, hr * 3600 + 3600) AS e FROM h),
+later AS (SELECT medallion, hr, s, e, max(e) OVER (PARTITION BY medallion, hr ORDER BY s, e
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM piece),
+added AS (SELECT medallion, hr, greatest(0, e - greatest(s, coalesce(seen, s))) AS secs FROM later)
 SELECT to_timestamp(hr * 3600) AS hour_start, count(DISTINCT medallion) AS cabs,
-       CAST(sum(least(d, hr * 3600 + 3600) - greatest(p, hr * 3600)) AS BIGINT) AS occupied_secs,
-       CAST(sum(least(d, hr * 3600 + 3600) - greatest(p, hr * 3600)) AS DOUBLE)
-         / (count(DISTINCT medallion) * 3600.0) AS utilization
-FROM h GROUP BY hr
+       CAST(sum(secs) AS BIGINT) AS occupied_secs,
+       CAST(sum(secs) AS DOUBLE) / (count(DISTINCT medallion) * 3600.0) AS utilization
+FROM added GROUP BY hr
 """)

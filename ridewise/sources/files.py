@@ -25,6 +25,9 @@ CSV_OPTIONS = {
     "timeZone": "UTC",
 }
 
+# Timestamps in raw files: ISO form, the same with a blank, or a bare date; anything shorter is none.
+RAW_TIMESTAMPS = {"timestampFormat": "[yyyy-MM-dd'T'HH:mm:ss][yyyy-MM-dd HH:mm:ss][yyyy-MM-dd]"}
+
 # Writer options of CSV exports: header per part, full microsecond timestamps in UTC.
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -42,12 +45,12 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType,
 
 def read_trips_csv(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
     """Raw trip records from trip CSV files (14 typed columns)."""
-    return read_csv(spark, path, TRIP, **options)
+    return read_csv(spark, path, TRIP, **RAW_TIMESTAMPS | options)
 
 
 def read_fares_csv(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
     """Raw fare records from fare CSV files (11 typed columns)."""
-    return read_csv(spark, path, FARE, **options)
+    return read_csv(spark, path, FARE, **RAW_TIMESTAMPS | options)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridewise.sources.files import CSV_OPTIONS
+from ridewise.sources.files import CSV_OPTIONS, RAW_TIMESTAMPS
 
 LINE_NO = "line_no"
 PROVENANCE = ["file_name", "line_no"]
@@ -39,7 +39,7 @@ def landed_schema(schema: T.StructType) -> T.StructType:
 
 
 def _reader_options() -> dict[str, str]:
-    return {**CSV_OPTIONS, "header": "false"}
+    return {**CSV_OPTIONS, **RAW_TIMESTAMPS, "header": "false"}
 
 
 def _received_at() -> Column:
@@ -97,7 +97,7 @@ def parse_lines(schema: T.StructType, line: str = "line") -> Column:
 
 def field_count(line: str = "line") -> Column:
     """Number of comma-separated fields, a quoted field's commas not counted."""
-    quoted = r'(?<=^|,)[ \t]*"(?:[^"]|"")*(?:"|$)'
+    quoted = r'(?<=^|,)[ \t]*"(?:[^"]|"")*+(?:"|$)'
     stripped = F.regexp_replace(F.col(line), quoted, "q")
     return (F.length(stripped) - F.length(F.regexp_replace(stripped, ",", "")) + 1).cast("int")
 

@@ -32,7 +32,9 @@ def pick_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

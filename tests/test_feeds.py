@@ -12,6 +12,7 @@ import pytest
 
 from ridewise.plans import feeds
 from ridewise.schemas import FARE, TRIP
+from ridewise.sources.landing import field_count, parse_lines
 from pyspark.sql import types as T
 
 INT = re.compile(r"^[+-]?\d+$")
@@ -207,3 +208,13 @@ def test_arrival_lag_against_plain_reading(spark, sf001):
     for f, p in last.items():
         assert got[f]["last_pickup"] == p
         assert got[f]["lag_secs"] == int((arrival[f] - p).total_seconds())
+
+
+def test_long_quoted_fields_and_short_dates(spark):
+    # Made up: an incomplete line with one very long quoted field, and values that are no timestamps.
+    lines = spark.createDataFrame([('a,"' + 'x,""' * 25_000 + '",b',), ('"' + "y," * 50_000,)], "line string")
+    assert [r[0] for r in lines.select(field_count("line")).collect()] == [3, 1]
+    schema = T.StructType([T.StructField("at", T.TimestampType())])
+    given = ["2013", "2013-01", "5400", "2013-01-05 10:00", "2013-01-05", "2013-01-05 10:00:00", "2013-01-05T10:00:00"]
+    rows = spark.createDataFrame([(g,) for g in given], "line string").select(parse_lines(schema).alias("v")).collect()
+    assert [r.v.at is None for r in rows] == [True] * 4 + [False] * 3
