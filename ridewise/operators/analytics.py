@@ -53,8 +53,20 @@ def window_stats(df: DataFrame, keys: Sequence[str], measure: str,
     return df.join(stats, list(keys), "inner")
 
 
-def top_with_ties(df: DataFrame, order: Column, k: int, rank_name: str = "rank",
-                  partition_by: Sequence[str] = ()) -> DataFrame:
-    """Rows whose rank (1 + rows strictly ahead in `order`) is at most k."""
-    w = Window.partitionBy(*partition_by).orderBy(order) if partition_by else Window.orderBy(order)
+def top_with_ties(df: DataFrame, order: Column, k: int, rank_name: str, partition_by: Sequence[str]) -> DataFrame:
+    """Rows whose rank (1 + rows strictly ahead in `order`) in their partition is at most k."""
+    w = Window.partitionBy(*partition_by).orderBy(order)
     return df.withColumn(rank_name, F.rank().over(w).cast("int")).where(F.col(rank_name) <= k)
+
+
+def top_values_with_ties(df: DataFrame, value: str, k: int, rank_name: str = "rank") -> DataFrame:
+    """Rows whose rank by descending `value` over the whole table is at most k.
+
+    Values are counted first. The k largest, which hold at least k rows, are
+    ranked and joined back, so rows that tie never gather in one task.
+    """
+    largest = df.groupBy(value).agg(F.count(F.lit(1)).alias("__rows")).orderBy(F.desc(value)).limit(k)
+    ahead = Window.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (largest.withColumn(rank_name, (F.coalesce(F.sum("__rows").over(ahead), F.lit(0)) + 1).cast("int"))
+             .where(F.col(rank_name) <= k).select(F.col(value).alias("__value"), rank_name))
+    return df.join(ranks, F.col(value) == F.col("__value")).drop("__value")

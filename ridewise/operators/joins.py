@@ -1,4 +1,4 @@
-"""Joins between trips and fares, and size-checked lookups.
+"""Joins between trips and fares.
 
 The trip-fare pairing is an equi-join on the full ride key. Hashing on all
 three key columns spreads even a very busy cab over many partitions, so the
@@ -7,25 +7,10 @@ join is a plain sort-merge join; AQE may still split skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ridewise.schemas import RIDE_KEY
 
-# A lookup is broadcast only when its checked row count is at most this.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, cond: Column, lookup_rows: int,
-                how: str = "left", max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join a lookup table whose row count the caller has checked.
-
-    Broadcasts it when within the bound; beyond it, leaves the strategy to
-    Spark, which shuffles both sides.
-    """
-    right = F.broadcast(lookup) if lookup_rows <= max_broadcast_rows else lookup
-    return df.join(right, cond, how)
-
 
 def join_trips_fares(trips: DataFrame, fares: DataFrame, on: list[str] | None = None) -> DataFrame:
     """Every pair of a trip and a fare with equal ride key; repeated keys multiply."""

@@ -1,92 +1,32 @@
-"""Bounded-memory sketches: distinct counts and heavy hitters.
+"""Heavy hitters in bounded memory, from Spark's frequent-items sketch.
 
-Distinct counts use Spark's HyperLogLog++ (`approx_count_distinct`), whose
-per-group state is a fixed-size register array merged across tasks.
-
-Heavy hitters use the Misra-Gries summary, which is mergeable (Agarwal et
-al., "Mergeable Summaries", 2012): each task keeps at most `k` counters
-while streaming its Arrow batches, the task summaries are summed per item in
-a shuffle, and one final prune keeps the summary at `k` counters. Every
-estimate undercounts its item by at most N / (k + 1), where N is the number
-of items seen, and no counter is ever kept for an item that was not seen.
+A sketch keeps a fixed number of items with their counts. Sketches merge, so
+they are combined in two steps: first per group of tasks, then over the groups.
+No task merges more than a share of them, however many tasks the scan has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-TOTAL_MARK = "__total"
-
-
-def misra_gries(df: DataFrame, items: Sequence[str], k: int) -> DataFrame:
-    """Mergeable per-task summaries: (items..., count, is_total) with at most k rows per task.
-
-    Each task also emits one total row holding the number of items it saw.
-    The task function refers to nothing but pandas, so Python workers need
-    no copy of this package.
-    """
-    items = list(items)
-    mark = TOTAL_MARK
-    fields = [df.schema[c] for c in items]
-    out_schema = T.StructType(
-        [T.StructField(f.name, f.dataType) for f in fields]
-        + [T.StructField("count", T.LongType()), T.StructField(TOTAL_MARK, T.BooleanType())])
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def prune(counts: pd.Series) -> pd.Series:
-            # Misra-Gries: subtract the (k+1)-th largest count, drop what falls to zero.
-            if len(counts) <= k:
-                return counts
-            cut = counts.nlargest(k + 1).iloc[-1]
-            return counts[counts > cut] - cut
-
-        counts = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            seen += len(pdf)
-            if pdf.empty:
-                continue
-            batch = pdf.groupby(items, sort=False).size()
-            counts = batch if counts.empty else counts.add(batch, fill_value=0).astype("int64")
-            counts = prune(counts)
-        summary = counts.rename("count").reset_index() if not counts.empty else pd.DataFrame(
-            {**{c: pd.Series(dtype="object") for c in items}, "count": pd.Series(dtype="int64")})
-        summary[mark] = False
-        total = pd.DataFrame({**{c: [None] for c in items}, "count": [seen], mark: [True]})
-        yield pd.concat([summary, total], ignore_index=True)
 
-    return df.select(*items).mapInPandas(summarize, out_schema)
+# Groups of tasks whose sketches are merged side by side.
+GROUPS = 256
 
 
-def heavy_hitters(df: DataFrame, items: Sequence[str], support: float,
-                  k: int | None = None, summaries: int | None = None) -> DataFrame:
-    """Items holding at least `support` of all rows, with estimated counts, in one pass.
+def heavy_hitters(df: DataFrame, item: Column, support: float) -> DataFrame:
+    """Items (one value each) that hold at least `support` of all rows: item, est_count.
 
-    With k counters the undercount is at most N/(k+1). Items are reported
-    when their estimate reaches `support` N less that bound, so every item at
-    or above `support` is reported and none below `support` N - N/(k+1).
-    The default k = 20 / support keeps the bound at support / 20.
+    Counts are never too low, and too high by less than a tenth of `support` of
+    all rows. So every item at or above `support` is reported, and none below
+    nine tenths of it.
     """
-    items = list(items)
-    k = k or int(round(20 / support))
-    # At most `summaries` task summaries (default two per core): coalescing the
-    # input, which needs no shuffle, bounds the merge to summaries * k rows
-    # however many file splits the scan has.
-    limit = summaries or 2 * df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() > limit:
-        df = df.coalesce(limit)
-    merged_input = misra_gries(df, items, k).checkpoint()
-    total = merged_input.where(F.col(TOTAL_MARK)).agg(F.sum("count")).first()[0] or 0
-    merged = (merged_input.where(~F.col(TOTAL_MARK)).groupBy(*items)
-              .agg(F.sum("count").alias("count")))
-    beyond = merged.orderBy(F.desc("count")).offset(k).limit(1).collect()
-    cut = beyond[0]["count"] if beyond else 0
-    threshold = support * total - total / (k + 1)
-    est = F.col("count") - F.lit(cut)
-    return (merged.where(est >= F.lit(max(threshold, 1)))
-            .select(*items, est.cast("long").alias("est_count")))
+    tracked = int(round(20 / support))
+    sketch = F.expr(f"approx_top_k_accumulate(item, {tracked})")
+    groups = (df.select(item.alias("item"), F.pmod(F.spark_partition_id(), F.lit(GROUPS)).alias("tasks"))
+              .groupBy("tasks").agg(sketch.alias("sketch"), F.count("item").alias("rows")))
+    merged = groups.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+                        F.sum("rows").alias("rows")).where(F.col("rows") > 0)
+    return (merged.select("rows", F.explode(F.expr(f"approx_top_k_estimate(sketch, {tracked})")).alias("found"))
+            .where(F.col("found.count") >= F.col("rows") * support)
+            .select("found.item", F.col("found.count").alias("est_count")))

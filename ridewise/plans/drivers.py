@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridewise.functions.columns import cell, day_of, month_of, point_counts
-from ridewise.operators.analytics import money_sum, top_with_ties
+from ridewise.operators.analytics import money_sum, top_values_with_ties, top_with_ties
 from ridewise.operators.joins import join_trips_fares
 from ridewise.operators.sequence import distinct_by_bucket, with_previous, with_running_max
 from ridewise.plans.cleaning import with_clean_tables
@@ -152,7 +152,7 @@ def top_od_flows(trips: DataFrame, k: int = 20) -> DataFrame:
     """The k busiest origin-destination cell pairs, ties at the boundary included."""
     flows = od_cells(trips).groupBy("o_cell_lon", "o_cell_lat", "d_cell_lon", "d_cell_lat").agg(
         F.count(F.lit(1)).alias("trips"))
-    return top_with_ties(flows, F.col("trips").desc(), k, "rank")
+    return top_values_with_ties(flows, "trips", k)
 
 
 def fleet_utilization_by_hour(trips: DataFrame) -> DataFrame:

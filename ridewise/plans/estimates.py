@@ -30,11 +30,13 @@ def approx_daily_distinct_cabs(trips: DataFrame, lg_k: int = 14) -> DataFrame:
 
 def approx_heavy_pickup_cells(trips: DataFrame, support: float = 0.005) -> DataFrame:
     """Pickup cells holding at least `support` of all counted pickups, with estimated counts."""
-    cells = (trips.where(point_counts("pickup_longitude", "pickup_latitude"))
-             .select(cell("pickup_longitude").alias("cell_lon"),
-                     cell("pickup_latitude").alias("cell_lat")))
-    return heavy_hitters(cells, ["cell_lon", "cell_lat"], support).withColumnRenamed(
-        "est_count", "est_pickups")
+    counted = trips.where(point_counts("pickup_longitude", "pickup_latitude"))
+    # The sketch counts single values, so both cell indexes, at most 18,000 either way, share one number.
+    packed = cell("pickup_longitude").cast("long") * 100_000 + cell("pickup_latitude") + 50_000
+    lat = F.pmod("item", F.lit(100_000))
+    return heavy_hitters(counted, packed, support).select(
+        F.floor((F.col("item") - lat) / 100_000).cast("int").alias("cell_lon"),
+        (lat - 50_000).cast("int").alias("cell_lat"), F.col("est_count").alias("est_pickups"))
 
 
 def approx_daily_distinct_cabs_job(spark: SparkSession, tables_dir: str) -> DataFrame:

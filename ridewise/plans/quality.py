@@ -255,7 +255,7 @@ def fare_vs_driver_average_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def payment_type_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted payment code table: label, its clean fare rows, its code."""
-    return fit_payment_codes(clean_fare_table(spark, tables_dir)).table
+    return fit_payment_codes(clean_fare_table(spark, tables_dir))
 
 
 def encode_payment_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,8 +267,7 @@ def label_payment_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean fares with the pinned payment code and description of the lookup table."""
     lookup = table(spark, tables_dir, "payment_codes").select(
         "payment_type", "payment_code", "description")
-    return attach_lookup(clean_fare_table(spark, tables_dir), lookup, "payment_type",
-                         lookup.count())
+    return attach_lookup(clean_fare_table(spark, tables_dir), lookup, "payment_type")
 
 
 # Reference SQL (DuckDB dialect over tables registered under their names).

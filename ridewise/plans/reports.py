@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridewise.functions.columns import day_of, hour_of, iso_day_of_week, month_of
-from ridewise.operators.analytics import grouped_stats, money_sum, top_with_ties
+from ridewise.operators.analytics import grouped_stats, money_sum, top_values_with_ties
 from ridewise.schemas import RIDE_COLUMNS
 from ridewise.sources.tables import table
 
@@ -170,7 +170,7 @@ def grouped_fare_stats(rides: DataFrame) -> DataFrame:
 def top_rides_by_tip(rides: DataFrame, k: int = 100) -> DataFrame:
     """The k rides with the largest tips, every row tied at the boundary included."""
     df = rides.where(F.col("tip_amount").isNotNull())
-    return top_with_ties(df, F.col("tip_amount").desc(), k, "tip_rank").select(
+    return top_values_with_ties(df, "tip_amount", k, "tip_rank").select(
         *RIDE_COLUMNS, "tip_rank")
 
 

@@ -2,8 +2,8 @@
 
 Plan at scale: both cleaners are scan-side filters; fitting the payment codes
 is one partially aggregated pass over clean fares; the pairing is one
-sort-merge join on the full ride key; the code lookup is a broadcast of a
-checked, tiny table. The result is conformed to the declared 18-column schema.
+sort-merge join on the full ride key; the code lookup joins a written, tiny
+table, which Spark broadcasts. The result is conformed to the declared 18-column schema.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridewise.functions.columns import month_of
 from ridewise.operators.cleaning import clean_fares, clean_trips
-from ridewise.operators.encoding import PaymentCodes, encode_payment_types, fit_payment_codes
+from ridewise.operators.encoding import encode_payment_types, fit_payment_codes
 from ridewise.operators.joins import join_trips_fares
 from ridewise.plans.cleaning import with_clean_tables
 from ridewise.schemas import RIDE, RIDE_COLUMNS, conform
@@ -23,16 +23,16 @@ from ridewise.sources.workspace import new_work_dir
 
 
 def rides_from_clean(trips: DataFrame, fares: DataFrame,
-                     codes: PaymentCodes | None = None) -> DataFrame:
+                     codes: DataFrame | None = None) -> DataFrame:
     """Pair clean trips with clean fares into the 18-column ride table."""
-    codes = codes or fit_payment_codes(fares)
+    codes = fit_payment_codes(fares) if codes is None else codes
     coded = encode_payment_types(fares, codes)
     paired = join_trips_fares(trips, coded)
     return conform(paired.select(*RIDE_COLUMNS), RIDE)
 
 
 def build_rides(raw_trips: DataFrame, raw_fares: DataFrame,
-                codes: PaymentCodes | None = None) -> DataFrame:
+                codes: DataFrame | None = None) -> DataFrame:
     """Raw trips and fares -> the joined ride table (not yet written)."""
     return rides_from_clean(clean_trips(raw_trips), clean_fares(raw_fares), codes)
 
@@ -62,14 +62,14 @@ def read_rides_by_month(spark: SparkSession, path: str, month: int | None = None
 
 
 def rebuild_month(raw_trips: DataFrame, raw_fares: DataFrame, month: int, path: str,
-                  codes: PaymentCodes | None = None) -> DataFrame:
+                  codes: DataFrame | None = None) -> DataFrame:
     """Rebuild one pickup month of a month-partitioned ride table in place.
 
     Codes are fitted on all clean fares, but only the month's trips and fares
     are joined, and only that month's folder is replaced.
     """
     fares = clean_fares(raw_fares)
-    codes = codes or fit_payment_codes(fares)
+    codes = fit_payment_codes(fares) if codes is None else codes
     in_month = month_of("pickup_datetime") == month
     trips = clean_trips(raw_trips).where(in_month)
     rides = rides_from_clean(trips, fares.where(in_month), codes)

@@ -97,7 +97,7 @@ def test_cleaning_keeps_repeats_and_is_partition_independent(spark, sf0001):
 def test_payment_codes_order_ties_by_label(spark):
     labels = ["z", "z", "z", "b", "b", "a", "a", "q"]
     fares = spark.createDataFrame([(x,) for x in labels], "payment_type string")
-    codes = {r["payment_type"]: r["code"] for r in fit_payment_codes(fares).table.collect()}
+    codes = {r["payment_type"]: r["code"] for r in fit_payment_codes(fares).collect()}
     assert codes == {"z": 0, "a": 1, "b": 2, "q": 3}
 
 

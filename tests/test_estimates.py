@@ -15,17 +15,16 @@ def test_heavy_hitters_bounds_with_hot_key(spark):
     # Made-up items: one holds a third of all rows, the rest a long tail.
     n = 60_000
     df = spark.range(n).select(
-        F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id") % 5000).cast("int").alias("a"),
-        F.lit(7).alias("b")).repartition(6)
-    got = {(r["a"], r["b"]): r["est_count"] for r in heavy_hitters(df, ["a", "b"], 0.005).collect()}
-    exact = {(r["a"], r["b"]): r["c"] for r in df.groupBy("a", "b").agg(F.count("*").alias("c")).collect()}
+        F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id") % 5000).cast("int").alias("a")).repartition(6)
+    got = {r["item"]: r["est_count"] for r in heavy_hitters(df, F.col("a"), 0.005).collect()}
+    exact = {r["a"]: r["c"] for r in df.groupBy("a").agg(F.count("*").alias("c")).collect()}
     for key, c in exact.items():
         if c >= 0.005 * n:
             assert key in got
     for key, est in got.items():
         assert exact[key] >= 0.004 * n
         assert abs(exact[key] - est) <= 0.001 * n
-    assert (-1, 7) in got
+    assert -1 in got
 
 
 def test_heavy_pickup_cells_at_scale(spark, sf001):
@@ -41,10 +40,10 @@ def test_heavy_pickup_cells_at_scale(spark, sf001):
 def test_distinct_estimates_within_five_percent(spark, sf001):
     got = estimates.approx_daily_distinct_cabs_job(spark, sf001)
     exact = drivers.daily_active_cabs_job(spark, sf001)
-    rows = got.join(exact, "day").collect()
+    rows = got.join(exact.withColumnRenamed("trips", "exact_trips"), "day").collect()
     assert len(rows) == exact.count()
     for r in rows:
-        assert r.trips == r["trips"]
+        assert r.trips == r.exact_trips
         assert abs(r.est_cabs - r.cabs) <= round(0.05 * r.cabs)
         assert abs(r.est_drivers - r.drivers) <= round(0.05 * r.drivers)
 

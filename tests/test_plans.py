@@ -28,18 +28,22 @@ def _plan(df, capsys) -> str:
 
 
 def test_top_k_limits_each_task_before_the_shuffle(spark, sf0001, static_plans, capsys):
-    for df in [reports.top_rides_by_tip_job(spark, sf0001),
-               drivers.top_drivers_per_month_job(spark, sf0001),
-               drivers.top_od_flows_job(spark, sf0001)]:
-        plan = _plan(df, capsys)
-        assert "WindowGroupLimit" in plan and "Partial" in plan
+    plan = _plan(drivers.top_drivers_per_month_job(spark, sf0001), capsys)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_overall_top_k_ranks_values_and_not_rows(spark, sf0001, static_plans, capsys):
+    for df in [reports.top_rides_by_tip_job(spark, sf0001), drivers.top_od_flows_job(spark, sf0001)]:
+        assert "TakeOrderedAndProject" in _plan(df, capsys)
 
 
 def test_ride_join_is_sort_merge_on_the_full_key(spark, sf0001, static_plans, capsys):
+    # Between the sizes of the payment code table and the ride tables.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
     built = rides.build_rides(table(spark, sf0001, "trips"), table(spark, sf0001, "fares"))
     plan = _plan(built, capsys)
     assert "SortMergeJoin [medallion" in plan and "pickup_datetime" in plan
-    # The payment code table is broadcast after its size was checked.
+    # The payment code table is small on disk, so Spark broadcasts it.
     assert "BroadcastHashJoin [payment_type" in plan
 
 
