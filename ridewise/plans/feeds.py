@@ -1,8 +1,8 @@
 """Batch jobs over landed trip and fare CSV files.
 
 The feed tables are line-by-line images of the files that arrived in the
-landing folder; each job first lands them as real CSV files and then reads
-them as the production job would. Parsing is Spark's CSV reader with the
+landing folder. Jobs that stand for a file job first land them as real CSV
+files; reports parse the recorded lines in place. Parsing is Spark's CSV reader with the
 fixed schema bound by position; nothing is deduplicated, and a re-sent file
 counts like any other. Quarantine and the per-file report parse the text
 lines with the same reader rules (`from_csv`) so the raw line stays beside
@@ -115,6 +115,16 @@ def _landed(spark: SparkSession, tables_dir: str, feed: str) -> str:
     return folder
 
 
+def _lines(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    """The recorded lines of a feed, without the empty ones that a CSV reader skips."""
+    return table(spark, tables_dir, FEEDS[feed][0]).where(F.col("line") != "")
+
+
+def feed_rows(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    """The recorded data lines of a feed, parsed in place."""
+    return _parsed(_lines(spark, tables_dir, feed).where(F.col("line_no") > 1), FEEDS[feed][1])
+
+
 def parse_trip_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed raw trip rows of every landed trip line, with file_name and line_no."""
     return read_landed(spark, _landed(spark, tables_dir, "trip"), TRIP)
@@ -147,10 +157,8 @@ def quarantine_fare_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def feed_file_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file of both feeds: data lines, complete and clean rows, header check."""
-    trips = file_report(read_landed_lines(spark, _landed(spark, tables_dir, "trip")), "trip",
-                        TRIP, trip_clauses())
-    fares = file_report(read_landed_lines(spark, _landed(spark, tables_dir, "fare")), "fare",
-                        FARE, fare_clauses())
+    trips = file_report(_lines(spark, tables_dir, "trip"), "trip", TRIP, trip_clauses())
+    fares = file_report(_lines(spark, tables_dir, "fare"), "fare", FARE, fare_clauses())
     return trips.unionByName(fares)
 
 
@@ -177,12 +185,10 @@ def build_rides_from_files_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def late_trip_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed trip lines behind the pickups that earlier files already showed, less one hour."""
-    folder = _landed(spark, tables_dir, "trip")
-    return late_rows(read_landed(spark, folder, TRIP, with_received_at=True))
+    return late_rows(feed_rows(spark, tables_dir, "trip"))
 
 
 def feed_arrival_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed trip and fare file: pickup range and arrival lag after its last pickup."""
-    trips = read_landed(spark, _landed(spark, tables_dir, "trip"), TRIP, with_received_at=True)
-    fares = read_landed(spark, _landed(spark, tables_dir, "fare"), FARE, with_received_at=True)
-    return arrival_lag(trips, "trip").unionByName(arrival_lag(fares, "fare"))
+    return arrival_lag(feed_rows(spark, tables_dir, "trip"), "trip").unionByName(
+        arrival_lag(feed_rows(spark, tables_dir, "fare"), "fare"))

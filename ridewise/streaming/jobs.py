@@ -4,8 +4,8 @@ Every job reads a landing folder as a file stream (`readStream.csv`), parses
 and cleans with the batch rules, and keeps its progress in a checkpoint
 folder: the file source records which files each micro-batch took, so a
 restarted query neither skips nor repeats a file. Appends go to the file
-sink, whose commit log makes them exactly-once; keyed results are merged per
-micro-batch with `upsert`, which is idempotent, so a replayed batch changes
+sink, whose commit log makes them exactly-once; keyed results go to a folder
+per micro-batch, which a replay overwrites, so a replayed batch changes
 nothing. By default queries run with the `availableNow` trigger: they take
 every file that has landed, stop, and resume from the checkpoint on the next
 run; pass a `trigger` to keep one running instead.
@@ -13,26 +13,30 @@ run; pass a `trigger` to keep one running instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridewise.functions.columns import day_of
 from ridewise.operators.cleaning import clean_fares, clean_trips
 from ridewise.schemas import CLEAN_FARE_COLUMNS, CLEAN_TRIP_COLUMNS, FARE, RIDE_KEY, TRIP
 from ridewise.sources.files import read_table
 from ridewise.sources.landing import PROVENANCE, stream_landed, stream_landed_lines
 from ridewise.sources.tables import table
 from ridewise.sources.workspace import new_work_dir
-from ridewise.streaming.merge import read_if_exists, upsert
+from ridewise.streaming.merge import (BATCH, append_batch, current_rows, pick_per_key,
+                                      read_if_exists)
 from ridewise.streaming.replay import replay
 
 FARE_AMOUNTS = CLEAN_FARE_COLUMNS[3:]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _run(writer, trigger: dict | None, path: str | None = None) -> StreamingQuery | None:
+
+def run_stream(writer, trigger: dict | None, path: str | None = None) -> StreamingQuery | None:
     """Start the query. By default take every landed file, stop, and raise any failure;
     with a `trigger` (for example {"processingTime": "1 minute"}) keep running and
     return the query."""
@@ -46,8 +50,15 @@ def _run(writer, trigger: dict | None, path: str | None = None) -> StreamingQuer
     return None
 
 
-def _bucket(col: str, buckets: int = 32) -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB instead of executor memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 # Stream definitions (unstarted), each a DataFrame over a landing folder.
@@ -66,7 +77,7 @@ def append_clean_trips(spark: SparkSession, landing: str, out: str, checkpoint:
                        trigger: dict | None = None) -> StreamingQuery | None:
     """Append the clean rows of newly landed trip files to the clean trip table."""
     rows = clean_trip_stream(spark, landing).select(*CLEAN_TRIP_COLUMNS, *PROVENANCE)
-    return _run(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint),
+    return run_stream(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint),
                 trigger, out)
 
 
@@ -74,7 +85,7 @@ def append_clean_fares(spark: SparkSession, landing: str, out: str, checkpoint:
                        trigger: dict | None = None) -> StreamingQuery | None:
     """Append the clean rows of newly landed fare files to the clean fare table."""
     rows = clean_fare_stream(spark, landing).select(*CLEAN_FARE_COLUMNS, *PROVENANCE)
-    return _run(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint),
+    return run_stream(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint),
                 trigger, out)
 
 
@@ -83,7 +94,7 @@ def append_paired_rides(spark: SparkSession, trip_landing: str, fare_landing: st
     """Pair clean trip and fare lines as both feeds land (stream-stream inner join).
 
     No watermark: a fare may land any time after its trip, so both sides stay
-    in the state store; use the RocksDB provider for large state.
+    in the state store, which is kept on disk.
     """
     trips = clean_trip_stream(spark, trip_landing).select(
         F.col("file_name").alias("trip_file"), F.col("line_no").alias("trip_line_no"),
@@ -95,46 +106,27 @@ def append_paired_rides(spark: SparkSession, trip_landing: str, fare_landing: st
     pairs = trips.join(fares, cond, "inner").select(
         "trip_file", "trip_line_no", "fare_file", "fare_line_no", *CLEAN_TRIP_COLUMNS,
         *FARE_AMOUNTS)
-    return _run(pairs.writeStream.format("parquet").option("checkpointLocation", checkpoint),
-                trigger, out)
-
+    with _state_on_disk(spark):
+        return run_stream(pairs.writeStream.format("parquet").option("checkpointLocation", checkpoint),
+                    trigger, out)
 
-def table_layout(rows: int, target_rows: int = 1_000_000, max_buckets: int = 64) -> tuple[str, int]:
-    """Partition grain and key buckets for a keyed table of about `rows` rows.
-
-    Aims at `target_rows` per partition so an upsert rewrites little: month
-    folders for small tables, day folders split into key-hash buckets for
-    large ones.
-    """
-    per_day = rows / 365
-    if per_day < target_rows:
-        return "month", 1
-    return "day", int(min(max_buckets, max(1, per_day // target_rows)))
 
-
-def fare_part(grain: str = "day", buckets: int = 16) -> Column:
-    """Partition of the current-fare table: pickup day or month, then a hash bucket of the key.
-
-    A correction then rewrites one bucket of one period, not the whole period.
-    """
-    period = F.date_format(day_of(), "yyyy-MM-dd" if grain == "day" else "yyyy-MM")
-    if buckets <= 1:
-        return period
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in RIDE_KEY]), F.lit(buckets))
-    return F.concat(period, F.lit("-"), F.lpad(bucket.cast("string"), 2, "0"))
+LINE_ORDER = ["received_at", "file_name", "line_no"]
 
 
 def merge_fare_corrections(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                           grain: str = "day", buckets: int = 16,
                            trigger: dict | None = None) -> StreamingQuery | None:
-    """Keep one fare per ride key: the clean line of the latest received file."""
-    rows = clean_fare_stream(spark, landing).withColumn("part", fare_part(grain, buckets))
+    """Keep one fare per ride key, the clean line of the latest received file: see `current_fares`."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        append_batch(pick_per_key(batch, RIDE_KEY, LINE_ORDER), out, batch_id)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert(batch, out, RIDE_KEY, ["received_at", "file_name", "line_no"], "part")
+    return run_stream(clean_fare_stream(spark, landing).writeStream.foreachBatch(merge)
+                .option("checkpointLocation", checkpoint), trigger)
 
-    return _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint),
-                trigger)
+
+def current_fares(spark: SparkSession, path: str) -> DataFrame:
+    """The fare table that `merge_fare_corrections` keeps at `path`."""
+    return current_rows(spark, path, RIDE_KEY, LINE_ORDER).select(*CLEAN_FARE_COLUMNS, *PROVENANCE)
 
 
 def base_name(col: str = "file_name") -> Column:
@@ -142,29 +134,36 @@ def base_name(col: str = "file_name") -> Column:
     return F.regexp_replace(F.col(col), r"-resent(\.csv)$", "$1")
 
 
-def merge_first_copies(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery | None:
-    """Keep each data line once: the copy from the earliest received file."""
+def append_first_copies(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery | None:
+    """Append each data line once: the earliest copy of the first micro-batch that brings it.
+
+    Stored lines are kept in one folder per source folder, so a batch is
+    compared with the lines of the source folders that its own files name.
+    """
     lines = (stream_landed_lines(spark, landing).where(F.col("line_no") > 1)
              .withColumn("base_name", base_name())
-             .withColumn("bucket", _bucket("base_name")))
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert(batch, out, ["base_name", "line_no", "line"], ["received_at", "file_name"],
-               "bucket", keep="first")
+             .withColumn("source_folder", F.regexp_replace("base_name", "[^/]*$", "")))
+    copy_key = ["base_name", "line_no", "line"]
 
-    return _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint),
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        first = pick_per_key(batch, copy_key, ["received_at", "file_name"], keep="first")
+        stored = read_if_exists(spark, out) if batch_id else None
+        if stored is not None:
+            folders = [r[0] for r in batch.select("source_folder").distinct().collect()]
+            earlier = stored.where((F.col(BATCH) < batch_id) & F.col("source_folder").isin(folders))
+            first = first.join(earlier.select(*copy_key), copy_key, "left_anti")
+        append_batch(first, out, batch_id, ["source_folder"])
+
+    return run_stream(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint),
                 trigger)
 
 
-def _merge_running(agg: DataFrame, out: str, key: list[str], partition_col: str,
-                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:
-    """Upsert the changed groups of a streaming aggregation after every micro-batch."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.withColumn("batch_id", F.lit(batch_id)), out, key, ["batch_id"],
-               partition_col)
-
-    return _run(agg.writeStream.outputMode("update").foreachBatch(merge)
+def _append_changed(agg: DataFrame, out: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery | None:
+    """Append the changed groups of a streaming aggregation after every micro-batch."""
+    return run_stream(agg.writeStream.outputMode("update")
+                .foreachBatch(lambda batch, batch_id: append_batch(batch, out, batch_id))
                 .option("checkpointLocation", checkpoint), trigger)
 
 
@@ -176,9 +175,8 @@ def count_pickups_15min(spark: SparkSession, landing: str, out: str, checkpoint:
            .agg(F.count(F.lit(1)).alias("trips"),
                 F.sum(F.col("passenger_count").cast("long")).alias("passengers"))
            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                   "trips", "passengers")
-           .withColumn("window_month", F.date_format(day_of("window_start"), "yyyy-MM")))
-    return _merge_running(agg, out, ["window_start"], "window_month", checkpoint, trigger)
+                   "trips", "passengers"))
+    return _append_changed(agg, out, checkpoint, trigger)
 
 
 def sum_driver_earnings(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -188,9 +186,8 @@ def sum_driver_earnings(spark: SparkSession, landing: str, out: str, checkpoint:
     agg = (fares.groupBy("hack_license")
            .agg(F.count(F.lit(1)).alias("fares"),
                 F.sum(F.col("total_amount").cast("double")).alias("total_sum"),
-                F.max("received_at").alias("last_received_at"))
-           .withColumn("bucket", _bucket("hack_license")))
-    return _merge_running(agg, out, ["hack_license"], "bucket", checkpoint, trigger)
+                F.max("received_at").alias("last_received_at")))
+    return _append_changed(agg, out, checkpoint, trigger)
 
 
 def count_with_watermark(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -201,16 +198,14 @@ def count_with_watermark(spark: SparkSession, landing: str, out: str, checkpoint
     The watermark follows Spark's rule: at each micro-batch it is the largest
     pickup seen in earlier batches minus the delay. Each batch writes its own
     counted and dropped contributions under its batch id (overwritten on
-    replay), plus the largest pickup it saw, so reruns stay exact.
+    replay), plus the largest pickup seen so far, so reruns stay exact.
     """
     trips = clean_trip_stream(spark, landing)
     delay = F.expr(f"INTERVAL {delay_secs} SECONDS")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = read_if_exists(spark, f"{out}/max_seen")
-        mark = None
-        if seen is not None:
-            mark = seen.where(F.col("batch_id") < batch_id).agg(F.max("max_pickup")).first()[0]
+        mark = spark.read.parquet(f"{out}/max_seen/{batch_id - 1}").first()[0] if batch_id else None
+        batch = batch.select("pickup_datetime").persist()
         b = batch.withColumn("late", F.lit(False) if mark is None else
                              F.col("pickup_datetime") < (F.lit(mark) - delay))
         contrib = (b.groupBy(F.window("pickup_datetime", window).alias("w"))
@@ -219,11 +214,11 @@ def count_with_watermark(spark: SparkSession, landing: str, out: str, checkpoint
                    .select(F.col("w.start").alias("window_start"),
                            F.col("w.end").alias("window_end"), "trips", "dropped_lines"))
         contrib.write.mode("overwrite").parquet(f"{out}/contributions/batch_id={batch_id}")
-        (batch.agg(F.max("pickup_datetime").alias("max_pickup"))
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{out}/max_seen/b={batch_id}"))
+        (batch.agg(F.greatest(F.max("pickup_datetime"), F.lit(mark).cast("timestamp")).alias("max_pickup"))
+         .write.mode("overwrite").parquet(f"{out}/max_seen/{batch_id}"))
+        batch.unpersist()
 
-    return _run(trips.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint),
+    return run_stream(trips.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint),
                 trigger)
 
 
@@ -239,7 +234,7 @@ def watermark_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # Jobs over a folder of tables: replay the recorded feeds and run the stream after each delivery.
 
-def _replayed(spark: SparkSession, tables_dir: str, name: str, feeds: list[str],
+def replayed_feeds(spark: SparkSession, tables_dir: str, name: str, feeds: list[str],
               start: Callable[..., None]) -> str:
     work = new_work_dir(spark, name)
     landings = [f"{work}/landing-{f}" for f in feeds]
@@ -250,46 +245,42 @@ def _replayed(spark: SparkSession, tables_dir: str, name: str, feeds: list[str],
 
 
 def ingest_trip_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _replayed(spark, tables_dir, "ingest-trips", ["trip_feed"], append_clean_trips)
+    out = replayed_feeds(spark, tables_dir, "ingest-trips", ["trip_feed"], append_clean_trips)
     return read_table(spark, out)
 
 
 def ingest_fare_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _replayed(spark, tables_dir, "ingest-fares", ["fare_feed"], append_clean_fares)
+    out = replayed_feeds(spark, tables_dir, "ingest-fares", ["fare_feed"], append_clean_fares)
     return read_table(spark, out)
 
 
 def stream_build_rides_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _replayed(spark, tables_dir, "stream-rides", ["trip_feed", "fare_feed"],
+    out = replayed_feeds(spark, tables_dir, "stream-rides", ["trip_feed", "fare_feed"],
                     append_paired_rides)
     return read_table(spark, out)
 
 
 def upsert_fare_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    grain, buckets = table_layout(table(spark, tables_dir, "fare_feed").count())
-
-    def start(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
-        merge_fare_corrections(spark, landing, out, checkpoint, grain, buckets)
-
-    out = _replayed(spark, tables_dir, "fare-corrections", ["fare_feed"], start)
-    return read_table(spark, out).select(*CLEAN_FARE_COLUMNS, *PROVENANCE)
+    out = replayed_feeds(spark, tables_dir, "fare-corrections", ["fare_feed"], merge_fare_corrections)
+    return current_fares(spark, out)
 
 
 def stream_dedupe_redelivered_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _replayed(spark, tables_dir, "first-copies", ["trip_feed"], merge_first_copies)
+    out = replayed_feeds(spark, tables_dir, "first-copies", ["trip_feed"], append_first_copies)
     return read_table(spark, out).select("file_name", "line_no", "received_at", "line")
 
 
 def stream_pickup_counts_15min_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _replayed(spark, tables_dir, "pickups-15min", ["trip_feed"], count_pickups_15min)
-    return read_table(spark, out).select("window_start", "window_end", "trips", "passengers")
+    out = replayed_feeds(spark, tables_dir, "pickups-15min", ["trip_feed"], count_pickups_15min)
+    return current_rows(spark, out, ["window_start"]).select("window_start", "window_end", "trips", "passengers")
 
 
 def stream_driver_running_earnings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _replayed(spark, tables_dir, "driver-earnings", ["fare_feed"], sum_driver_earnings)
-    return read_table(spark, out).select("hack_license", "fares", "total_sum", "last_received_at")
+    out = replayed_feeds(spark, tables_dir, "driver-earnings", ["fare_feed"], sum_driver_earnings)
+    return current_rows(spark, out, ["hack_license"]).select("hack_license", "fares", "total_sum",
+                                                           "last_received_at")
 
 
 def stream_late_line_drops_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _replayed(spark, tables_dir, "late-drops", ["trip_feed"], count_with_watermark)
+    out = replayed_feeds(spark, tables_dir, "late-drops", ["trip_feed"], count_with_watermark)
     return watermark_counts(spark, out)

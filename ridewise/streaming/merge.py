@@ -1,12 +1,10 @@
-"""Keyed upsert of a micro-batch into a partitioned Parquet table.
-
-A MERGE without a transactional table format: the batch is reduced to one
-row per key, only the table partitions its keys fall into are read and merged
-with it, and only those partitions are replaced (dynamic partition
-overwrite). The merged rows are checkpointed to the cluster's reliable
-checkpoint folder before the old partition files are replaced, so the write
-never depends on files it is about to delete. Reapplying the same batch
-leaves the table unchanged, so a replayed micro-batch is harmless.
+"""Keyed tables that micro-batches update without rewriting earlier files.
+
+Each micro-batch appends its rows, one per key, to a folder of its own; the
+current table is the last (or first) row of every key over all folders. A
+replayed micro-batch overwrites only its own folder. So a stop at any moment
+loses nothing, repeats change nothing, and the work of a batch depends on its
+own size and not on the table's.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewise.sources.workspace import checkpoint_root
+BATCH = "batch_id"
 
 
 def pick_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
@@ -38,20 +36,14 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def upsert(batch: DataFrame, path: str, key: Sequence[str], order: Sequence[str],
-           partition_col: str, keep: str = "last") -> None:
-    """Merge `batch` into the table at `path`: per key, the row with the last (or first) order."""
-    spark = batch.sparkSession
-    checkpoint_root(spark)
-    incoming = pick_per_key(batch, key, order, keep).checkpoint()
-    parts = [r[0] for r in incoming.select(partition_col).distinct().collect()]
-    if not parts:
-        return
-    existing = read_if_exists(spark, path)
-    if existing is not None:
-        current = existing.where(F.col(partition_col).isin(parts)).select(*incoming.columns)
-        merged = pick_per_key(current.unionByName(incoming), key, order, keep).checkpoint()
-    else:
-        merged = incoming
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write a micro-batch's rows to its own folder of the table at `path`."""
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/{BATCH}={int(batch_id)}")
+
+
+def current_rows(spark: SparkSession, path: str, key: Sequence[str],
+                 order: Sequence[str] = (BATCH,), keep: str = "last") -> DataFrame:
+    """The table at `path` with one row per key, by default that of the latest batch."""
+    return pick_per_key(spark.read.parquet(path), key, order, keep)

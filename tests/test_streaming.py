@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -9,7 +11,7 @@ from ridewise.plans import feeds
 from ridewise.schemas import CLEAN_FARE_COLUMNS, CLEAN_TRIP_COLUMNS, FARE
 from ridewise.sources.landing import land_lines, read_landed
 from ridewise.streaming import jobs
-from ridewise.streaming.merge import upsert
+from ridewise.streaming.merge import append_batch, current_rows
 
 
 def _same(a, b):
@@ -61,16 +63,35 @@ def test_fare_corrections_keep_latest_line(spark, sf001, scratch):
     _same(jobs.upsert_fare_corrections_job(spark, sf001), want)
 
 
-def test_upsert_is_idempotent(spark, scratch):
-    batch = spark.createDataFrame([("a", 1, "x", "p1"), ("a", 2, "y", "p1"), ("b", 1, "z", "p2")],
-                                  "k string, o int, v string, part string")
+def test_replayed_batch_changes_nothing(spark, scratch):
+    first = spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int")
+    second = spark.createDataFrame([("a", 2)], "k string, v int")
     path = f"{scratch}/table"
-    upsert(batch, path, ["k"], ["o"], "part")
-    once = spark.read.parquet(path).select("k", "o", "v", "part")
-    rows = sorted(once.collect())
-    upsert(batch, path, ["k"], ["o"], "part")
-    assert sorted(spark.read.parquet(path).select("k", "o", "v", "part").collect()) == rows
-    assert [(r.k, r.v) for r in rows] == [("a", "y"), ("b", "z")]
+
+    def rows():
+        return sorted((r.k, r.v) for r in current_rows(spark, path, ["k"]).collect())
+
+    append_batch(first, path, 0)
+    # A write that stopped half-way leaves part of the batch; its replay replaces it.
+    append_batch(second.limit(0), path, 1)
+    append_batch(second, path, 1)
+    assert rows() == [("a", 2), ("b", 1)]
+    append_batch(second, path, 1)
+    assert rows() == [("a", 2), ("b", 1)]
+
+
+def test_dedupe_survives_a_lost_progress_record(spark, sf0001, scratch):
+    feed = spark.read.parquet(f"{sf0001}/trip_feed.parquet")
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    for late in [False, True]:
+        land_lines(feed.where(F.col("file_name").contains("-resent") == late), landing)
+        jobs.append_first_copies(spark, landing, out, ckpt)
+    stored = sorted(spark.read.parquet(out).collect())
+    # Without its last commit record the last micro-batch runs again.
+    for record in ["1", ".1.crc"]:
+        os.remove(f"{ckpt}/commits/{record}")
+    jobs.append_first_copies(spark, landing, out, ckpt)
+    assert sorted(spark.read.parquet(out).collect()) == stored
 
 
 def test_dedupe_keeps_earliest_copy(spark, sf001):
@@ -116,27 +137,6 @@ def test_late_drops_account_for_every_clean_line(spark, sf001):
     assert total == feeds.clean_trip_files_job(spark, sf001).count()
 
 
-def test_table_layout_grows_with_volume():
-    assert jobs.table_layout(10_000) == ("month", 1)
-    grain, buckets = jobs.table_layout(500_000_000_000)
-    assert grain == "day" and 1 < buckets <= 64
-
-
-def test_bucketed_fare_table_keeps_latest_line(spark, sf0001, scratch):
-    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
-    land_lines(spark.read.parquet(f"{sf0001}/fare_feed.parquet"), landing)
-    jobs.merge_fare_corrections(spark, landing, out, ckpt, grain="day", buckets=4)
-    from ridewise.operators.cleaning import clean_fares
-
-    clean = clean_fares(read_landed(spark, landing, FARE, with_received_at=True),
-                        keep=["file_name", "line_no", "received_at"])
-    w = Window.partitionBy("medallion", "hack_license", "pickup_datetime").orderBy(
-        F.desc("received_at"), F.desc("file_name"), F.desc("line_no"))
-    want = (clean.withColumn("rn", F.row_number().over(w)).where("rn = 1")
-            .select(*CLEAN_FARE_COLUMNS, "file_name", "line_no"))
-    _same(spark.read.parquet(out).select(*CLEAN_FARE_COLUMNS, "file_name", "line_no"), want)
-
-
 def test_late_drops_follow_the_watermark_per_delivery(spark, sf001):
     import datetime as dt
 
