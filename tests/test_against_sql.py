@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows
-from ridewise.plans import cleaning, drivers, quality, reports, rides, steps
+from ridewise.plans import cleaning, drivers, overlaps, quality, reports, rides, steps
 
 CASES = [
     (cleaning.clean_trips_job, cleaning.CLEAN_TRIPS_SQL),
@@ -41,6 +41,8 @@ CASES = [
     (drivers.pickup_grid_counts_job, drivers.PICKUP_GRID_COUNTS_SQL),
     (drivers.top_od_flows_job, drivers.TOP_OD_FLOWS_SQL),
     (drivers.fleet_utilization_by_hour_job, drivers.FLEET_UTILIZATION_BY_HOUR_SQL),
+    (overlaps.driver_double_bookings_job, overlaps.DRIVER_DOUBLE_BOOKINGS_SQL),
+    (overlaps.shareable_trips_job, overlaps.SHAREABLE_TRIPS_SQL),
     (quality.trip_rejection_reasons_job, quality.TRIP_REJECTION_REASONS_SQL),
     (quality.fare_rejection_reasons_job, quality.FARE_REJECTION_REASONS_SQL),
     (quality.trip_null_profile_job, quality.TRIP_NULL_PROFILE_SQL),
