@@ -4,7 +4,7 @@ Each stage takes (spark, docs, tables_dir) and returns a DataFrame, which is
 written as Parquet and read back as the next stage's documents. All stages but
 the last return the columns of `docs`. Ids identify documents: rows that repeat
 one are the same document delivered again and stay once after the first
-deduplication. An empty table passes through all stages.
+deduplication, which also drops rows without an id. An empty table passes through all stages.
 """
 
 from __future__ import annotations

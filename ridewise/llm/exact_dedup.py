@@ -11,7 +11,8 @@ groups on the full content.
 
 A null text counts as empty. Ties do not arise: the smallest id stays. Rows
 that repeat both id and text count towards the group, and all carry the same
-result. An empty table gives an empty result. Columns besides id and text are
+result. Rows without an id count towards their group too, but stay only if no
+copy has one. An empty table gives an empty result. Columns besides id and text are
 not read, so their names cannot clash.
 """
 
@@ -62,8 +63,11 @@ def same_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 def drop_same_texts(docs: DataFrame, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
-    """The documents without repeats of a text; a row delivered twice stays once."""
-    kept = (same_text_groups(docs, id_column, text_column).where("kept")
+    """The documents without repeats of a text; a row delivered twice stays once.
+
+    Rows without an id go, since no result could name them.
+    """
+    kept = (same_text_groups(docs.where(F.col(id_column).isNotNull()), id_column, text_column).where("kept")
             .select(F.col("doc_id").alias(id_column)))
     return docs.join(kept, id_column, "left_semi").dropDuplicates([id_column])
 

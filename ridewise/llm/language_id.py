@@ -10,13 +10,12 @@ Training reads at most `rows_per_language` labelled rows per language (those
 with the smallest hash of their id); this bounds the fit only. Prediction
 reads every whole text. A text that is null or has no letter is `und` with
 score 0 and rejected. Ties go to the first language in alphabetical order.
-Repeated rows are predicted alike. Without any labelled text everything is
+Repeated rows are predicted alike, and rows without an id like any others. Without any labelled text everything is
 `und`. Other columns are not read.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,7 +31,6 @@ from ridewise.sources.workspace import checkpoint_root
 
 UNDETERMINED = "und"
 SLOTS = 1 << 13
-LETTER = re.compile(r"[^\W\d_]")
 
 # Which characters of the basic plane are letters; all beyond it count as such.
 IS_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)] + [True])
@@ -143,7 +141,7 @@ def identify(docs: DataFrame, model: Centroids, id_column: str = "doc_id",
             for text in batch.column(1):
                 text = text.as_py()
                 language, score = UNDETERMINED, 0.0
-                if fitted.languages and text and LETTER.search(text):
+                if fitted.languages and text and any(map(str.isalpha, text)):
                     vector = np.log1p(gram_counts(text), dtype="f4") * fitted.idf
                     cosines = fitted.points @ vector / np.linalg.norm(vector)
                     best = int(cosines.argmax())

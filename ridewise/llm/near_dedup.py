@@ -20,7 +20,8 @@ at least `SIMILARITY`; a class is everything that links connect. Steps:
 Words are what white space separates. A text of fewer than five words is one
 shingle; null texts and those without words have none and form one class. The
 smallest id names a class, so ties do not arise. Repeated rows get the same
-class. An empty table gives an empty result. Other columns are not read.
+class. A row without an id joins the class of its equals, and has a null class
+if it has none. An empty table gives an empty result. Other columns are not read.
 """
 
 from __future__ import annotations
@@ -235,11 +236,11 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     named = (sets_of.join(classes.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select("fingerprint", F.coalesce("label", "first_id").alias("class_id")))
     return (every.select("doc_id", "fingerprint").join(named, "fingerprint")
-            .select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept")))
+            .select("doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One document of each class; a row delivered twice stays once."""
+    """One document of each class; a row delivered twice stays once, and rows without an id go."""
     kept = (near_duplicate_classes(docs, id_column, text_column).where("kept")
             .select(F.col("doc_id").alias(id_column)))
     return docs.join(kept, id_column, "left_semi").dropDuplicates([id_column])

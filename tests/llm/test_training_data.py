@@ -51,6 +51,10 @@ def test_same_texts(spark, empty):
     assert got == {(3, 1, 3, False, sha("a b")), (1, 1, 3, True, sha("a b")), (2, 2, 1, True, sha("a\u00a0b")),
                    (5, 4, 2, False, sha("")), (4, 4, 2, True, sha("")), (6, 6, 1, True, sha("a b "))}
     assert sorted(r.doc_id for r in exact_dedup.drop_same_texts(df).collect()) == [1, 2, 4, 6]
+    unnamed = spark.createDataFrame([(None, "a b"), (7, "a b"), (None, "c")], "doc_id long, text string")
+    assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.same_text_groups(unnamed).collect()} == {
+        (None, 7, 2, False), (7, 7, 2, True), (None, None, 1, True)}
+    assert [r.doc_id for r in exact_dedup.drop_same_texts(unnamed).collect()] == [7]
     assert exact_dedup.same_text_groups(empty).count() == 0
 
 
@@ -89,6 +93,10 @@ def test_near_duplicates_match_all_pairs(spark, odd, empty):
     got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()}
     assert got == {i: find(i) for i in ids}
     assert near_dedup.near_duplicate_classes(empty).count() == 0
+    unnamed = spark.createDataFrame([(None, "a b"), (7, "a b"), (None, "c")], "doc_id long, text string")
+    assert {(r.doc_id, r.class_id, r.kept) for r in near_dedup.near_duplicate_classes(unnamed).collect()} == {
+        (None, 7, False), (7, 7, True), (None, None, True)}
+    assert [r.doc_id for r in near_dedup.drop_near_duplicates(unnamed).collect()] == [7]
 
 
 def test_register_agreement_estimates_weighted_similarity():
@@ -141,7 +149,7 @@ def test_languages_on_held_out_documents(spark, sf001, empty):
     found = language_id.identify(docs, language_id.fit_centroids(docs)).join(docs, "doc_id")
     held = found.where(language_id.is_held_out("doc_id") & F.col("text").rlike("[a-z]") & F.col("lang").isNotNull())
     assert held.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
-    blank = spark.createDataFrame([(1, None), (2, "12 ?"), (3, "")], "doc_id long, text string")
+    blank = spark.createDataFrame([(1, None), (2, "12 ?"), (3, ""), (4, "² ½")], "doc_id long, text string")
     model = language_id.fit_centroids(docs)
     assert {(r.lang_pred, r.score, r.rejected) for r in language_id.identify(blank, model).collect()} == {
         ("und", 0.0, True)}
