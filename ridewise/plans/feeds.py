@@ -19,7 +19,7 @@ from ridewise.functions.rules import all_of, fare_clauses, is_complete, trip_cla
 from ridewise.operators.cleaning import clean_fares, clean_trips
 from ridewise.plans.rides import rides_from_clean, write_rides
 from ridewise.schemas import FARE, TRIP
-from ridewise.sources.files import read_table, write_parquet
+from ridewise.sources.files import read_table, typed_columns, write_parquet
 from ridewise.sources.landing import (PROVENANCE, bad_columns, field_count, header_matches,
                                       land_lines, parse_lines, read_landed, read_landed_lines)
 from ridewise.sources.tables import table
@@ -41,7 +41,7 @@ def clean_landed_fares(spark: SparkSession, folder: str) -> DataFrame:
 def _parsed(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Lines with their parsed fields as top-level columns beside the raw text."""
     return (lines.withColumn("__row", parse_lines(schema))
-            .select(*lines.columns, *[F.col(f"__row.{n}").alias(n) for n in schema.fieldNames()]))
+            .select(*lines.columns, *typed_columns(schema, "__row")))
 
 
 def quarantine(lines: DataFrame, schema: T.StructType) -> DataFrame:

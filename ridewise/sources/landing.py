@@ -19,21 +19,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridewise.sources.files import CSV_OPTIONS, RAW_TIMESTAMPS
+from ridewise.sources.files import CSV_OPTIONS, RAW_TIMESTAMPS, floats_as_text, typed_columns
 
 LINE_NO = "line_no"
 PROVENANCE = ["file_name", "line_no"]
 
+
 def land_lines(lines: DataFrame, folder: str) -> None:
     """Append a (file_name, received_at, line_no, line) table to a landing folder as CSV files."""
     (lines.where(F.col("line") != "")
      .select(F.concat(F.col("line_no").cast("string"), F.lit(","), F.col("line")).alias("value"),
              F.unix_micros("received_at").alias("received_us"), "file_name")
+     .hint("rebalance", F.col("received_us"), F.col("file_name"))
      .write.mode("append").partitionBy("received_us", "file_name").text(folder))
 
 
 def landed_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(LINE_NO, T.IntegerType())] + schema.fields + [
+    return T.StructType([T.StructField(LINE_NO, T.IntegerType())] + floats_as_text(schema).fields + [
         T.StructField("received_us", T.LongType()),
         T.StructField("file_name", T.StringType())])
 
@@ -49,7 +51,7 @@ def _received_at() -> Column:
 def data_rows(df: DataFrame, schema: T.StructType, with_received_at: bool) -> DataFrame:
     """Typed data rows (header dropped) as file_name, line_no, the schema's columns."""
     extra = [_received_at()] if with_received_at else []
-    return df.where(F.col(LINE_NO) > 1).select(*PROVENANCE, *schema.fieldNames(), *extra)
+    return df.where(F.col(LINE_NO) > 1).select(*PROVENANCE, *typed_columns(schema), *extra)
 
 
 def read_landed(spark: SparkSession, folder: str, schema: T.StructType,
@@ -91,8 +93,8 @@ def _split_line_no(raw: DataFrame) -> DataFrame:
 
 
 def parse_lines(schema: T.StructType, line: str = "line") -> Column:
-    """The line parsed by the CSV reader's rules into a struct of the schema's columns."""
-    return F.from_csv(F.col(line), schema.simpleString(), _reader_options())
+    """The line parsed by the CSV reader's rules into a struct, for `typed_columns` to convert."""
+    return F.from_csv(F.col(line), floats_as_text(schema).simpleString(), _reader_options())
 
 
 def field_count(line: str = "line") -> Column:

@@ -6,12 +6,14 @@ import datetime as dt
 import math
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from ridewise.plans import feeds
-from ridewise.schemas import FARE, TRIP
+from ridewise.schemas import FARE, RIDE_COLUMNS, RIDE_KEY, TRIP
+from ridewise.sources.files import typed_columns
 from ridewise.sources.landing import field_count, parse_lines
 from pyspark.sql import types as T
 
@@ -118,19 +120,25 @@ def test_parse_matches_plain_reading(spark, scale, feed, job, schema):
     assert not bad, bad[:3]
 
 
-def test_quarantine_is_exactly_the_incomplete_lines(spark, sf001):
-    held = {(r["file_name"], r["line_no"]): r for r in
-            feeds.quarantine_trip_lines_job(spark, sf001).collect()}
-    want = expected_rows(f"{sf001}/trip_feed.parquet", TRIP)
+@pytest.mark.parametrize("feed,job,schema", [
+    ("trip_feed", feeds.quarantine_trip_lines_job, TRIP),
+    ("fare_feed", feeds.quarantine_fare_lines_job, FARE),
+])
+def test_quarantine_is_exactly_the_incomplete_lines(spark, sf001, feed, job, schema):
+    held = {(r["file_name"], r["line_no"]): r for r in job(spark, sf001).collect()}
+    want = expected_rows(f"{sf001}/{feed}.parquet", schema)
+    lines = {(f, n): line for f, _, n, line in _feed_lines(f"{sf001}/{feed}.parquet")}
     incomplete = {k for k, v in want.items()
                   if any(x is None or (isinstance(x, float) and math.isnan(x)) for x in v)}
     assert set(held) == incomplete
-    names = TRIP.fieldNames()
+    names = schema.fieldNames()
     for k in incomplete:
         v = want[k]
         bad = [n for n, x in zip(names, v)
                if x is None or (isinstance(x, float) and math.isnan(x))]
         assert held[k]["bad_columns"] == bad
+        assert held[k]["line"] == lines[k]
+        assert held[k]["field_count"] == len(split_fields(lines[k]))
 
 
 def test_file_report_counts(spark, sf001):
@@ -146,7 +154,26 @@ def test_file_report_counts(spark, sf001):
         assert report[f]["data_lines"] == lines
         assert report[f]["complete_rows"] == complete
         assert report[f]["feed"] == "trip"
-    assert all(r["clean_rows"] <= r["complete_rows"] for r in report.values())
+    clean = Counter(r["file_name"] for job in (feeds.clean_trip_files_job, feeds.clean_fare_files_job)
+                    for r in job(spark, sf001).select("file_name").collect())
+    assert {f: r["clean_rows"] for f, r in report.items() if r["clean_rows"]} == clean
+
+
+def test_rides_from_files_pair_every_clean_line(spark, sf001):
+    trips = feeds.clean_trip_files_job(spark, sf001).collect()
+    fares = feeds.clean_fare_files_job(spark, sf001).collect()
+    by_key: dict = {}
+    for t in trips:
+        by_key.setdefault(tuple(t[c] for c in RIDE_KEY), []).append(t)
+    frequent = sorted(Counter(f["payment_type"] for f in fares).items(), key=lambda x: (-x[1], x[0]))
+    codes = {payment_type: code for code, (payment_type, _) in enumerate(frequent)}
+    want = Counter()
+    for f in fares:
+        for t in by_key.get(tuple(f[c] for c in RIDE_KEY), []):
+            pair = {**t.asDict(), **f.asDict(), "payment_type_encoded": codes[f["payment_type"]]}
+            want[tuple(pair[c] for c in RIDE_COLUMNS)] += 1
+    got = Counter(tuple(r[c] for c in RIDE_COLUMNS) for r in feeds.build_rides_from_files_job(spark, sf001).collect())
+    assert want and got == want
 
 
 def _feed_lines(path: str):
@@ -155,15 +182,6 @@ def _feed_lines(path: str):
     return duckdb.sql(f"SELECT file_name, received_at, line_no, line FROM '{path}'").fetchall()
 
 
-def test_quarantine_field_counts_and_text(spark, sf001):
-    held = {(r["file_name"], r["line_no"]): r for r in
-            feeds.quarantine_trip_lines_job(spark, sf001).collect()}
-    lines = {(f, n): line for f, _, n, line in _feed_lines(f"{sf001}/trip_feed.parquet")}
-    for key, row in held.items():
-        assert row["line"] == lines[key]
-        assert row["field_count"] == len(split_fields(lines[key]))
-
-
 def test_file_report_header_check(spark, sf001):
     report = {r["file_name"]: r for r in feeds.feed_file_report_job(spark, sf001).collect()}
     names = {"trip": [n.lower() for n in TRIP.fieldNames()],
@@ -218,3 +236,11 @@ def test_long_quoted_fields_and_short_dates(spark):
     given = ["2013", "2013-01", "5400", "2013-01-05 10:00", "2013-01-05", "2013-01-05 10:00:00", "2013-01-05T10:00:00"]
     rows = spark.createDataFrame([(g,) for g in given], "line string").select(parse_lines(schema).alias("v")).collect()
     assert [r.v.at is None for r in rows] == [True] * 4 + [False] * 3
+
+
+def test_texts_that_are_no_floats(spark):
+    schema = T.StructType([T.StructField("miles", T.FloatType())])
+    given = ["2f", "0x1p3", "Infinity", "1d", "1e", ".", "1.5", "-.5", "2.", "1e2", "Inf", "-Inf", "null"]
+    rows = (spark.createDataFrame([(g,) for g in given], "line string").select(parse_lines(schema).alias("row"))
+            .select(*typed_columns(schema, "row")).collect())
+    assert [r.miles for r in rows] == [None] * 6 + [1.5, -0.5, 2.0, 100.0, math.inf, -math.inf, None]

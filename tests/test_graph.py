@@ -57,11 +57,14 @@ def test_cab_components_on_test_tables(spark, sf001):
         if a != b:
             parent[max(a, b)] = min(a, b)
     groups: dict = {}
+    drivers: dict = {}
     for t in trips:
         groups.setdefault(find("0" + t.medallion), set()).add(t.medallion)
+        drivers.setdefault(find("0" + t.medallion), set()).add(t.hack_license)
     got = {r.medallion: r for r in network.cab_sharing_components_job(spark, sf001).collect()}
     assert len(got) == len({t.medallion for t in trips})
-    for members in groups.values():
+    for root, members in groups.items():
         for m in members:
             assert got[m].component == min(members)
             assert got[m].component_cabs == len(members)
+            assert got[m].component_drivers == len(drivers[root])
