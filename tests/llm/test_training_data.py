@@ -99,6 +99,16 @@ def test_near_duplicates_match_all_pairs(spark, odd, empty):
     assert [r.doc_id for r in near_dedup.drop_near_duplicates(unnamed).collect()] == [7]
 
 
+def test_near_duplicates_in_a_crowd_with_one_passage(spark):
+    """Pairs at similarity 0.81 among 3,000 texts that are 0.75 similar to each other."""
+    passage = " ".join(f"p{i}" for i in range(160))
+    rows = [(2 * n + k, " ".join([passage, *(f"s{n}.{i}" for i in range(7)), *(f"o{n}.{k}.{i}" for i in range(19))]))
+            for n in range(1500) for k in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(3000)}
+
+
 def test_register_agreement_estimates_weighted_similarity():
     rng = np.random.default_rng(5)
     shingles = rng.integers(1, 2 ** 62, 300).astype("u8")
