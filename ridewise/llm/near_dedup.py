@@ -3,11 +3,11 @@
 Two documents are linked when the Jaccard similarity of their shingle sets is
 at least `SIMILARITY`; a class is everything that links connect. Steps:
 
-1. Sketch. Shingles weigh 1 + log(count). Each is a Poisson process with its
-   weight as rate whose arrivals fall on random registers; a register keeps
-   the first arrival's shingle. Registers of two texts agree with the
-   probability Jaccard similarity of their weights. Arrivals later than every
-   register's current one are never drawn.
+1. Sketch. Each distinct shingle is a Poisson process whose arrivals fall on
+   random registers; a register keeps the first arrival's shingle. All have
+   rate 1, however often the text repeats them, so registers of two texts
+   agree with the probability that links are defined by. Arrivals later than
+   every register's current one are never drawn.
 2. Documents with equal shingle sets are one class from the start. Only the
    smallest id of each goes on, so copies cost nothing further.
 3. Banding. The sketch is cut into bands. Rows are sorted by band value, then
@@ -122,18 +122,16 @@ def sketch_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK):
                 block = batch.slice(start, BLOCK)
-                sets = [np.unique(shingle_hashes(t, known), return_counts=True)
-                        for t in block.column(1).to_pylist()]
-                sizes = np.array([len(s) for s, _ in sets])
+                sets = [np.unique(shingle_hashes(t, known)) for t in block.column(1).to_pylist()]
+                sizes = np.array([len(s) for s in sets])
                 found = sketches(np.repeat(np.arange(len(sets)), sizes),
-                                 np.concatenate([s for s, _ in sets]).astype("u8"),
-                                 1 + np.log(np.concatenate([c for _, c in sets])), len(sets))
+                                 np.concatenate(sets).astype("u8"), np.ones(sizes.sum()), len(sets))
                 bands = np.zeros((len(sets), BANDS), "u8")
                 for row in range(ROWS):
                     bands = scramble(bands ^ found.reshape(len(sets), BANDS, ROWS)[:, :, row])
                 yield pa.RecordBatch.from_arrays(
                     [block.column(0), pa.array(sizes, pa.int32()),
-                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s, _ in sets]),
+                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]),
                      pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype="i4") * BANDS),
                                               pa.array(bands.view("i8").ravel()))],
                     ["doc_id", "shingles", "fingerprint", "bands"])

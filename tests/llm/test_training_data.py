@@ -109,6 +109,16 @@ def test_near_duplicates_in_a_crowd_with_one_passage(spark):
     assert got == {i: i - i % 2 for i in range(3000)}
 
 
+def test_texts_with_a_repeated_line_share_bands(spark):
+    rows = []
+    for n in range(100):
+        words = [f"w{n}.{i}" for i in range(104)]
+        rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join(words[:40] + words[40:70] * 100 + words[70:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bands = {r.doc_id: np.array(r.bands) for r in near_dedup.sketch_documents(docs).collect()}
+    assert all((bands[2 * n] == bands[2 * n + 1]).any() for n in range(100))
+
+
 def test_register_agreement_estimates_weighted_similarity():
     rng = np.random.default_rng(5)
     shingles = rng.integers(1, 2 ** 62, 300).astype("u8")
