@@ -42,7 +42,7 @@ from ridewise.sources.workspace import new_work_dir
 UNDETERMINED = "und"
 
 # Bytes of text in a block, about.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 # Kinds of bytes: part of a word, blank, end of a piece.
 WORD, BLANK, BREAK = range(3)
@@ -94,11 +94,14 @@ def read_words(texts: pa.ChunkedArray, languages: pa.ChunkedArray) -> Words:
                  codes.indices.to_numpy()[np.searchsorted(text_ends, starts, "right")], codes.dictionary.to_pylist())
 
 
-def _lists(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
-    """Columns sorted by key, cut into one list per key."""
-    cuts = np.flatnonzero(np.diff(keys, prepend=-1))
-    ends = pa.array(np.append(cuts, len(keys)).astype("i4"))
-    return keys[cuts], [pa.ListArray.from_arrays(ends, pa.array(c)) for c in columns]
+def _packed(hashes: np.ndarray) -> bytes:
+    """Sorted hashes, all first bytes together, then all second ones, so that what they share compresses."""
+    return np.ascontiguousarray(hashes.astype(">u8").view("u1").reshape(-1, 8).T).tobytes()
+
+
+def _unpacked(parts: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, "u8"), *[
+        np.ascontiguousarray(np.frombuffer(part, "u1").reshape(8, -1).T).view(">u8").ravel() for part in parts]])
 
 
 def _frequent_in_a_shard(docs: DataFrame, blocks: int, longest: int, shards: int, share: int) -> DataFrame:
@@ -107,33 +110,36 @@ def _frequent_in_a_shard(docs: DataFrame, blocks: int, longest: int, shards: int
         """A block's hashes with their counts, in ranges of hashes."""
         words = read_words(texts["text"], texts["lang"])
         hashes, counts = np.unique(np.concatenate([h for _, _, h in words.phrases(longest)]), return_counts=True)
-        ranges, lists = _lists(((hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype("i8"),
-                               hashes.view("i8"), counts.astype("i4"))
-        block = np.full(len(ranges), texts["block"][0].as_py() if texts.num_rows else 0)
-        return pa.table([pa.array(ranges), pa.array(block), *lists], ["range", "block", "hashes", "counts"])
+        ranges = ((hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype("i8")
+        cuts = np.flatnonzero(np.diff(ranges, prepend=-1))
+        parts = list(zip(cuts, [*cuts[1:], len(hashes)]))
+        return pa.table([pa.array(ranges[cuts]), pa.array([texts["block"][0].as_py()] * len(parts), pa.int64()),
+                         pa.array([_packed(hashes[i:j]) for i, j in parts], pa.binary()),
+                         pa.array([counts[i:j].astype("i4").tobytes() for i, j in parts], pa.binary())],
+                        ["range", "block", "hashes", "counts"])
 
     def mine(counted: pa.Table) -> pa.Table:
         """The hashes of one range that are frequent in a shard, for every block that has them."""
-        lists = counted["hashes"].combine_chunks()
-        hashes, counts = lists.flatten().to_numpy(), counted["counts"].combine_chunks().flatten().to_numpy()
-        block = np.repeat(counted["block"].to_numpy(), lists.value_lengths().to_numpy())
+        hashes = _unpacked(counted["hashes"].to_pylist())
+        counts = np.frombuffer(b"".join(counted["counts"].to_pylist()), "i4")
+        source = np.repeat(np.arange(counted.num_rows), [len(c) // 4 for c in counted["counts"].to_pylist()])
+        shard = (counted["block"].to_numpy() % shards)[source]
         order = np.argsort(hashes)
-        hashes, counts, block = hashes[order], counts[order].astype("i8"), block[order]
-        firsts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+        firsts = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
         frequent = np.zeros(len(firsts), bool)
-        for shard in range(shards):
-            frequent |= np.add.reduceat(np.where(block % shards == shard, counts, 0), firsts) >= share
-        held = np.repeat(frequent, np.diff(np.append(firsts, len(hashes))))
-        hashes, block = hashes[held], block[held]
-        order = np.argsort(block, kind="stable")
-        found, lists = _lists(block[order], hashes[order])
-        return pa.table([pa.array(found), *lists], ["block", "hashes"])
+        for number in range(shards):
+            frequent |= np.add.reduceat(np.where(shard == number, counts, 0)[order], firsts, dtype="i8") >= share
+        held = np.zeros(len(hashes), bool)
+        held[order] = np.repeat(frequent, np.diff(np.append(firsts, len(hashes))))
+        ends = np.searchsorted(source, np.arange(counted.num_rows + 1))
+        return pa.table([counted["block"], pa.array([_packed(hashes[i:j][held[i:j]]) for i, j in zip(ends, ends[1:])],
+                                                    pa.binary())], ["block", "hashes"])
 
-    return (docs.groupBy("block").applyInArrow(count, "range long, block long, hashes array<long>, counts array<int>")
-            .groupBy("range").applyInArrow(mine, "block long, hashes array<long>"))
+    return (docs.groupBy("block").applyInArrow(count, "range long, block long, hashes binary, counts binary")
+            .groupBy("range").applyInArrow(mine, "block long, hashes binary"))
 
 
-def frequent_phrases(docs: DataFrame, support: int = 10, longest: int = 3, shards: int = 4,
+def frequent_phrases(docs: DataFrame, support: int = 10, longest: int = 3, shards: int = 2,
                      id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """Phrases of up to `longest` words that occur `support` times in a language: lang, words, phrase, count.
 
@@ -153,9 +159,8 @@ def frequent_phrases(docs: DataFrame, support: int = 10, longest: int = 3, shard
         names = pa.array(words.languages if words else [], pa.string())
         out = [pa.table([names, pa.array(np.zeros(len(names), "i4")), pa.array([""] * len(names), pa.string()),
                          pa.array(totals)], ["lang", "words", "phrase", "count"])]
-        known = np.sort(wanted["hashes"].combine_chunks().flatten().to_numpy())
+        known = np.sort(_unpacked(wanted["hashes"].to_pylist()))
         for size, first, hashes in words.phrases(longest) if words and len(known) else []:
-            hashes = hashes.view("i8")
             place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
             first = first[known[place] == hashes]
             starts, ends = words.starts[first], words.ends[first + size - 1]
