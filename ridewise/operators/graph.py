@@ -1,6 +1,6 @@
-"""Iterative graph algorithms on DataFrames: connected components and PageRank.
+"""Iterative graph algorithms on DataFrames: connected components, shortest paths and PageRank.
 
-Both keep the graph as an edge DataFrame and a per-node state DataFrame and
+All keep the graph as an edge DataFrame and a per-node state DataFrame and
 iterate with joins and aggregations; the driver only sees one number per
 round (how much changed). Each round's state is checkpointed to the
 cluster's reliable checkpoint folder, which cuts the lineage so a lost
@@ -48,6 +48,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """The length of the shortest path from each start to every node that it reaches: start, node, length.
+
+    `edges` has src, dst and a positive length, `starts` has node. In each round
+    only nodes whose path became shorter pass it on. Lengths only ever fall,
+    so the loop ends; it does so when none changes.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("src", "dst", F.col("length").alias("step")).checkpoint()
+    known = starts.select(F.col("node").alias("start"), "node", F.lit(0.0).alias("length"),
+                          F.lit(True).alias("fresh")).distinct().checkpoint()
+    while True:
+        further = (known.where("fresh").join(edges, F.col("node") == F.col("src"))
+                   .groupBy("start", F.col("dst").alias("node")).agg(F.min(F.col("length") + F.col("step")).alias("heard")))
+        shorter = F.col("length").isNull() | (F.col("heard") < F.col("length"))
+        known = (known.drop("fresh").join(further, ["start", "node"], "full")
+                 .select("start", "node", F.least("length", "heard").alias("length"),
+                         F.coalesce(shorter, F.lit(False)).alias("fresh")).checkpoint())
+        if known.where("fresh").isEmpty():
+            return known.select("start", "node", "length")
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
              rounds_per_check: int = 10,
              edges_per_partition: int = 2_000_000) -> DataFrame:

@@ -138,14 +138,14 @@ def pickup_grid_counts(trips: DataFrame) -> DataFrame:
                  F.avg(F.col("trip_distance").cast("double")).alias("avg_distance")))
 
 
-def od_cells(trips: DataFrame) -> DataFrame:
-    """Trips whose pickup and dropoff both count, with their four cell indexes."""
+def od_cells(trips: DataFrame, *keep: str) -> DataFrame:
+    """Trips whose pickup and dropoff both count, with their four cell indexes and the columns to keep."""
     return (trips.where(point_counts("pickup_longitude", "pickup_latitude")
                         & point_counts("dropoff_longitude", "dropoff_latitude"))
             .select(cell("pickup_longitude").alias("o_cell_lon"),
                     cell("pickup_latitude").alias("o_cell_lat"),
                     cell("dropoff_longitude").alias("d_cell_lon"),
-                    cell("dropoff_latitude").alias("d_cell_lat")))
+                    cell("dropoff_latitude").alias("d_cell_lat"), *keep))
 
 
 def top_od_flows(trips: DataFrame, k: int = 20) -> DataFrame:
@@ -243,8 +243,8 @@ matched AS (
    AND t.pickup_datetime = f.pickup_datetime)
 """
 
-_CELL = "CAST(floor(CAST({c} AS DOUBLE) * 100) AS INTEGER)"
-_POINT_COUNTS = ("{lon} IS NOT NULL AND {lat} IS NOT NULL AND NOT isnan({lon}) AND NOT isnan({lat})"
+CELL_SQL = "CAST(floor(CAST({c} AS DOUBLE) * 100) AS INTEGER)"
+POINT_COUNTS_SQL = ("{lon} IS NOT NULL AND {lat} IS NOT NULL AND NOT isnan({lon}) AND NOT isnan({lat})"
                  " AND {lon} <> 0 AND {lat} <> 0 AND {lon} BETWEEN -180 AND 180"
                  " AND {lat} BETWEEN -90 AND 90")
 
@@ -333,24 +333,24 @@ FROM g GROUP BY hack_license, shift_no
 """)
 
 PICKUP_GRID_COUNTS_SQL = with_clean_tables(f"""
-SELECT {_CELL.format(c="pickup_longitude")} AS cell_lon,
-       {_CELL.format(c="pickup_latitude")} AS cell_lat,
+SELECT {CELL_SQL.format(c="pickup_longitude")} AS cell_lon,
+       {CELL_SQL.format(c="pickup_latitude")} AS cell_lat,
        count(*) AS pickups, avg(CAST(trip_distance AS DOUBLE)) AS avg_distance
 FROM clean_trips
-WHERE {_POINT_COUNTS.format(lon="pickup_longitude", lat="pickup_latitude")}
+WHERE {POINT_COUNTS_SQL.format(lon="pickup_longitude", lat="pickup_latitude")}
 GROUP BY 1, 2
 """)
 
 TOP_OD_FLOWS_SQL = with_clean_tables(f"""
 SELECT * FROM (
   SELECT *, CAST(rank() OVER (ORDER BY trips DESC) AS INTEGER) AS rank
-  FROM (SELECT {_CELL.format(c="pickup_longitude")} AS o_cell_lon,
-               {_CELL.format(c="pickup_latitude")} AS o_cell_lat,
-               {_CELL.format(c="dropoff_longitude")} AS d_cell_lon,
-               {_CELL.format(c="dropoff_latitude")} AS d_cell_lat, count(*) AS trips
+  FROM (SELECT {CELL_SQL.format(c="pickup_longitude")} AS o_cell_lon,
+               {CELL_SQL.format(c="pickup_latitude")} AS o_cell_lat,
+               {CELL_SQL.format(c="dropoff_longitude")} AS d_cell_lon,
+               {CELL_SQL.format(c="dropoff_latitude")} AS d_cell_lat, count(*) AS trips
         FROM clean_trips
-        WHERE {_POINT_COUNTS.format(lon="pickup_longitude", lat="pickup_latitude")}
-          AND {_POINT_COUNTS.format(lon="dropoff_longitude", lat="dropoff_latitude")}
+        WHERE {POINT_COUNTS_SQL.format(lon="pickup_longitude", lat="pickup_latitude")}
+          AND {POINT_COUNTS_SQL.format(lon="dropoff_longitude", lat="dropoff_latitude")}
         GROUP BY 1, 2, 3, 4) g) r
 WHERE rank <= 20
 """)
