@@ -61,13 +61,23 @@ def read_landed(spark: SparkSession, folder: str, schema: T.StructType,
     return data_rows(df, schema, with_received_at)
 
 
-def stream_landed(spark: SparkSession, folder: str, schema: T.StructType,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same rows as `read_landed`, as a stream of files landing in the folder."""
+def _stream_fields(spark: SparkSession, folder: str, schema: T.StructType,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(landed_schema(schema)).options(**_reader_options())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return data_rows(reader.csv(folder), schema, True)
+    return reader.csv(folder)
+
+
+def stream_landed(spark: SparkSession, folder: str, schema: T.StructType,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same rows as `read_landed`, as a stream of files landing in the folder."""
+    return data_rows(_stream_fields(spark, folder, schema, max_files_per_trigger), schema, True)
+
+
+def stream_landed_rows(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Every landed line as a typed row with its provenance and arrival, header lines included."""
+    return _stream_fields(spark, folder, schema).select(*PROVENANCE, *typed_columns(schema), _received_at())
 
 
 LINE_TEXT = T.StructType([T.StructField("value", T.StringType()),

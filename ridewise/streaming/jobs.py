@@ -32,8 +32,9 @@ from ridewise.streaming.replay import replay
 
 FARE_AMOUNTS = CLEAN_FARE_COLUMNS[3:]
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keeps the state of a stream in RocksDB instead of executor memory.
+STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass":
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
 
 def run_stream(writer, trigger: dict | None, path: str | None = None) -> StreamingQuery | None:
@@ -51,14 +52,16 @@ def run_stream(writer, trigger: dict | None, path: str | None = None) -> Streami
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started within keep their state in RocksDB instead of executor memory."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Queries started within keep these settings; the session gets its own back."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 # Stream definitions (unstarted), each a DataFrame over a landing folder.
@@ -106,7 +109,7 @@ def append_paired_rides(spark: SparkSession, trip_landing: str, fare_landing: st
     pairs = trips.join(fares, cond, "inner").select(
         "trip_file", "trip_line_no", "fare_file", "fare_line_no", *CLEAN_TRIP_COLUMNS,
         *FARE_AMOUNTS)
-    with _state_on_disk(spark):
+    with settings(spark, STATE_ON_DISK):
         return run_stream(pairs.writeStream.format("parquet").option("checkpointLocation", checkpoint),
                     trigger, out)
 
@@ -143,7 +146,8 @@ def append_first_copies(spark: SparkSession, landing: str, out: str, checkpoint:
     """
     lines = (stream_landed_lines(spark, landing).where(F.col("line_no") > 1)
              .withColumn("base_name", base_name())
-             .withColumn("source_folder", F.regexp_replace("base_name", "[^/]*$", "")))
+             # An empty folder name would be read back as null, hence the dot.
+             .withColumn("source_folder", F.concat(F.lit("./"), F.regexp_replace("base_name", "[^/]*$", ""))))
     copy_key = ["base_name", "line_no", "line"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
