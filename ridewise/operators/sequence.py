@@ -81,3 +81,21 @@ def with_running_max(df: DataFrame, key: Sequence[str], order: Sequence[str],
     joined = inner.join(carried, [*key, BUCKET], "left")
     return joined.withColumn(name, F.greatest(F.col(name), F.col("__carried"))).drop(
         "__v", "__carried")
+
+
+def with_chain_start(df: DataFrame, key: Sequence[str], start: str, until: str, name: str,
+                     bucket_seconds: int = 86_400) -> DataFrame:
+    """Add `name`: the start of the chain that the row's span from `start` to `until` belongs to.
+
+    Spans of a key that overlap or touch, directly or through others, form a chain.
+    """
+    key, order = list(key), [start, until]
+    df = with_time_bucket(df, start, bucket_seconds)
+    earlier = Window.partitionBy(*key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (df.groupBy(*key, BUCKET).agg(F.max(until).alias("__until"))
+               .select(*key, BUCKET, F.max("__until").over(before).alias("__carried")))
+    reached = (df.withColumn("__reached", F.max(until).over(earlier)).join(carried, [*key, BUCKET], "left")
+               .withColumn("__reached", F.greatest("__reached", "__carried")).drop("__carried"))
+    begins = F.when(F.col("__reached").isNull() | (F.col(start) > F.col("__reached")), F.col(start))
+    return with_running_max(reached, key, order, begins, name).drop("__reached", BUCKET)

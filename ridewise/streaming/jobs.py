@@ -26,8 +26,8 @@ from ridewise.sources.files import read_table
 from ridewise.sources.landing import PROVENANCE, stream_landed, stream_landed_lines
 from ridewise.sources.tables import table
 from ridewise.sources.workspace import new_work_dir
-from ridewise.streaming.merge import (BATCH, append_batch, current_rows, pick_per_key,
-                                      read_if_exists)
+from ridewise.streaming.merge import (BATCH, append_batch, append_keyed, latest_rows, pick_per_key,
+                                      read_if_exists, read_keyed)
 from ridewise.streaming.replay import replay
 
 FARE_AMOUNTS = CLEAN_FARE_COLUMNS[3:]
@@ -115,13 +115,14 @@ def append_paired_rides(spark: SparkSession, trip_landing: str, fare_landing: st
 
 
 LINE_ORDER = ["received_at", "file_name", "line_no"]
+LATEST_FARES = latest_rows(RIDE_KEY, LINE_ORDER)
 
 
 def merge_fare_corrections(spark: SparkSession, landing: str, out: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery | None:
     """Keep one fare per ride key, the clean line of the latest received file: see `current_fares`."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        append_batch(pick_per_key(batch, RIDE_KEY, LINE_ORDER), out, batch_id)
+        append_keyed(pick_per_key(batch, RIDE_KEY, LINE_ORDER), out, batch_id, LATEST_FARES)
 
     return run_stream(clean_fare_stream(spark, landing).writeStream.foreachBatch(merge)
                 .option("checkpointLocation", checkpoint), trigger)
@@ -129,7 +130,7 @@ def merge_fare_corrections(spark: SparkSession, landing: str, out: str, checkpoi
 
 def current_fares(spark: SparkSession, path: str) -> DataFrame:
     """The fare table that `merge_fare_corrections` keeps at `path`."""
-    return current_rows(spark, path, RIDE_KEY, LINE_ORDER).select(*CLEAN_FARE_COLUMNS, *PROVENANCE)
+    return LATEST_FARES(read_keyed(spark, path)).select(*CLEAN_FARE_COLUMNS, *PROVENANCE)
 
 
 def base_name(col: str = "file_name") -> Column:
@@ -163,11 +164,11 @@ def append_first_copies(spark: SparkSession, landing: str, out: str, checkpoint:
                 trigger)
 
 
-def _append_changed(agg: DataFrame, out: str, checkpoint: str,
+def _append_changed(agg: DataFrame, key: str, out: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery | None:
     """Append the changed groups of a streaming aggregation after every micro-batch."""
     return run_stream(agg.writeStream.outputMode("update")
-                .foreachBatch(lambda batch, batch_id: append_batch(batch, out, batch_id))
+                .foreachBatch(lambda batch, batch_id: append_keyed(batch, out, batch_id, latest_rows([key])))
                 .option("checkpointLocation", checkpoint), trigger)
 
 
@@ -180,7 +181,7 @@ def count_pickups_15min(spark: SparkSession, landing: str, out: str, checkpoint:
                 F.sum(F.col("passenger_count").cast("long")).alias("passengers"))
            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                    "trips", "passengers"))
-    return _append_changed(agg, out, checkpoint, trigger)
+    return _append_changed(agg, "window_start", out, checkpoint, trigger)
 
 
 def sum_driver_earnings(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -191,7 +192,7 @@ def sum_driver_earnings(spark: SparkSession, landing: str, out: str, checkpoint:
            .agg(F.count(F.lit(1)).alias("fares"),
                 F.sum(F.col("total_amount").cast("double")).alias("total_sum"),
                 F.max("received_at").alias("last_received_at")))
-    return _append_changed(agg, out, checkpoint, trigger)
+    return _append_changed(agg, "hack_license", out, checkpoint, trigger)
 
 
 def count_with_watermark(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -276,13 +277,13 @@ def stream_dedupe_redelivered_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def stream_pickup_counts_15min_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = replayed_feeds(spark, tables_dir, "pickups-15min", ["trip_feed"], count_pickups_15min)
-    return current_rows(spark, out, ["window_start"]).select("window_start", "window_end", "trips", "passengers")
+    return latest_rows(["window_start"])(read_keyed(spark, out)).select("window_start", "window_end", "trips", "passengers")
 
 
 def stream_driver_running_earnings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = replayed_feeds(spark, tables_dir, "driver-earnings", ["fare_feed"], sum_driver_earnings)
-    return current_rows(spark, out, ["hack_license"]).select("hack_license", "fares", "total_sum",
-                                                           "last_received_at")
+    return latest_rows(["hack_license"])(read_keyed(spark, out)).select("hack_license", "fares", "total_sum",
+                                                                         "last_received_at")
 
 
 def stream_late_line_drops_job(spark: SparkSession, tables_dir: str) -> DataFrame:

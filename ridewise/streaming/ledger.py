@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridewise.schemas import CLEAN_FARE_COLUMNS, CLEAN_TRIP_COLUMNS, RIDE_KEY
 from ridewise.streaming.jobs import (LINE_ORDER, clean_fare_stream, clean_trip_stream, replayed_feeds,
                                      run_stream)
-from ridewise.streaming.merge import append_batch
+from ridewise.streaming.merge import append_keyed, read_keyed
 
 TRIP_VALUES = [c for c in CLEAN_TRIP_COLUMNS if c not in RIDE_KEY]
 FARE_VALUES = [c for c in CLEAN_FARE_COLUMNS if c not in RIDE_KEY]
@@ -34,7 +34,7 @@ def update_ledger(spark: SparkSession, trip_landing: str, fare_landing: str, out
         *RIDE_KEY, F.struct(*LINE_ORDER, *FARE_VALUES).alias("fare"))
     lines = trips.unionByName(fares, allowMissingColumns=True)
     return run_stream(lines.writeStream
-                      .foreachBatch(lambda batch, batch_id: append_batch(_latest(batch), out, batch_id))
+                      .foreachBatch(lambda batch, batch_id: append_keyed(_latest(batch), out, batch_id, _latest))
                       .option("checkpointLocation", checkpoint), trigger)
 
 
@@ -42,7 +42,7 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Every ride with its trip values, its fare values and whether one of them is missing."""
     status = (F.when(F.col("trip").isNull(), "no_trip").when(F.col("fare").isNull(), "no_fare")
               .otherwise("complete"))
-    return _latest(spark.read.parquet(path)).select(
+    return _latest(read_keyed(spark, path)).select(
         *[F.col(c) if c in RIDE_KEY else F.col(f"trip.{c}") for c in CLEAN_TRIP_COLUMNS],
         *[F.col(f"fare.{c}") for c in FARE_VALUES], status.alias("status"))
 

@@ -5,11 +5,17 @@ current table is the last (or first) row of every key over all folders. A
 replayed micro-batch overwrites only its own folder. So a stop at any moment
 loses nothing, repeats change nothing, and the work of a batch depends on its
 own size and not on the table's.
+
+The folders form generations of `MERGE_EVERY` micro-batches. After the last batch of a
+generation, its current rows are written as the first folder of the next one. A reader
+takes the newest generation that has a batch, and so reads the table once and the
+few batches since. Which folder a batch writes, and when rows are merged,
+depends on its number alone; so a merge that stopped is repeated with its batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +23,9 @@ from pyspark.sql import functions as F
 
 BATCH = "batch_id"
 
+# Micro-batches after which the current rows are written anew, and the folder number that holds them.
+MERGE_EVERY, MERGED = 32, -1
+
 
 def pick_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
                  keep: str = "last") -> DataFrame:
@@ -43,7 +52,32 @@ def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequen
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/{BATCH}={int(batch_id)}")
 
 
-def current_rows(spark: SparkSession, path: str, key: Sequence[str],
-                 order: Sequence[str] = (BATCH,), keep: str = "last") -> DataFrame:
-    """The table at `path` with one row per key, by default that of the latest batch."""
-    return pick_per_key(spark.read.parquet(path), key, order, keep)
+def _generation(path: str, number: int) -> str:
+    return f"{path}/generation={number}"
+
+
+def append_keyed(rows: DataFrame, path: str, batch_id: int, current: Callable[[DataFrame], DataFrame],
+                 every: int = MERGE_EVERY) -> None:
+    """Write a micro-batch's rows to the keyed table at `path`, of which `current` picks the valid rows."""
+    number, place = divmod(int(batch_id), every)
+    append_batch(rows, _generation(path, number), batch_id)
+    if place == every - 1:
+        whole = rows.sparkSession.read.parquet(_generation(path, number))
+        append_batch(current(whole).drop(BATCH), _generation(path, number + 1), MERGED)
+
+
+def read_keyed(spark: SparkSession, path: str, every: int = MERGE_EVERY) -> DataFrame:
+    """All rows that can still be valid of the keyed table at `path`."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    numbers = [int(f.getPath().getName().split("=")[1]) for f in files.listStatus(folder)
+               if f.getPath().getName().startswith("generation=")]
+    # A generation counts once its merged rows are complete, which is before it gets its first batch.
+    begun = [n for n in numbers if files.exists(spark._jvm.org.apache.hadoop.fs.Path(
+        f"{_generation(path, n)}/{BATCH}={n * every}"))]
+    return spark.read.parquet(_generation(path, max(begun)))
+
+
+def latest_rows(key: Sequence[str], order: Sequence[str] = (BATCH,)) -> Callable[[DataFrame], DataFrame]:
+    """Picks one row per key, by default that of the latest batch."""
+    return lambda rows: pick_per_key(rows, key, order)

@@ -11,7 +11,7 @@ from ridewise.plans import feeds
 from ridewise.schemas import CLEAN_FARE_COLUMNS, CLEAN_TRIP_COLUMNS, FARE
 from ridewise.sources.landing import land_lines, read_landed
 from ridewise.streaming import jobs
-from ridewise.streaming.merge import append_batch, current_rows
+from ridewise.streaming.merge import MERGED, append_batch, append_keyed, latest_rows, read_keyed
 
 
 def _same(a, b):
@@ -66,20 +66,40 @@ def test_fare_corrections_keep_latest_line(spark, sf001, scratch):
 def test_replayed_batch_changes_nothing(spark, scratch):
     first = spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int")
     second = spark.createDataFrame([("a", 2)], "k string, v int")
-    path = f"{scratch}/table"
+    path, latest = f"{scratch}/table", latest_rows(["k"])
 
     def rows():
-        return sorted((r.k, r.v) for r in current_rows(spark, path, ["k"]).collect())
+        return sorted((r.k, r.v) for r in latest(read_keyed(spark, path)).collect())
 
-    append_batch(first, path, 0)
+    append_keyed(first, path, 0, latest)
     # A write that stopped half-way leaves part of the batch; its replay replaces it.
-    append_batch(second.limit(0), path, 1)
-    append_batch(second, path, 1)
+    append_keyed(second.limit(0), path, 1, latest)
+    append_keyed(second, path, 1, latest)
     assert rows() == [("a", 2), ("b", 1)]
-    append_batch(second, path, 1)
+    append_keyed(second, path, 1, latest)
     assert rows() == [("a", 2), ("b", 1)]
 
 
+def test_merged_history_is_read_once_and_survives_a_stop(spark, scratch):
+    path, latest = f"{scratch}/table", latest_rows(["k"])
+
+    def batch(number):
+        return spark.createDataFrame([(number % 5, number), (100 + number, number)], "k int, v int")
+
+    want = {}
+    for number in range(14):
+        if number % 4 == 3:
+            # A first attempt stopped in the merge: it wrote the batch and only some of the merged rows.
+            append_batch(batch(number), f"{path}/generation={number // 4}", number)
+            append_batch(batch(0).limit(1), f"{path}/generation={number // 4 + 1}", MERGED)
+        want |= {number % 5: number, 100 + number: number}
+        for _ in range(2):
+            append_keyed(batch(number), path, number, latest, every=4)
+            assert {r.k: r.v for r in latest(read_keyed(spark, path, every=4)).collect()} == want
+    read = {f.split("batch_id=")[1].split("/")[0] for f in read_keyed(spark, path, every=4).inputFiles()}
+    assert read == {"-1", "12", "13"}
+
+
 def test_dedupe_survives_a_lost_progress_record(spark, sf0001, scratch):
     feed = spark.read.parquet(f"{sf0001}/trip_feed.parquet")
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
