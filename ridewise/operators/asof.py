@@ -29,7 +29,7 @@ def with_last_before(left: DataFrame, right: DataFrame, key: Sequence[str], ts:
     # At equal times left rows come first, so that they see only what is strictly earlier.
     events = with_time_bucket(
         left.select(*key, ts, F.struct(*left.columns).alias("__row")).unionByName(
-            right.where(F.col(ts).isNotNull()).select(*key, ts, carried.alias("__last")), allowMissingColumns=True),
+            right.dropna(subset=[*key, ts]).select(*key, ts, carried.alias("__last")), allowMissingColumns=True),
         ts, bucket_seconds)
     so_far = (Window.partitionBy(*key, BUCKET).orderBy(ts, F.col("__row").isNull(), "__last")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -112,9 +112,9 @@ def driver_idle_gaps(trips: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
                       idle.cast("long").alias("idle_secs"))
 
 
-def driver_shifts(trips: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS,
-                  bucket_seconds: int = 3600) -> DataFrame:
-    """Split each driver's distinct trips into shifts at breaks longer than `break_seconds`."""
+def trips_with_shift(trips: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS,
+                     bucket_seconds: int = 3600) -> DataFrame:
+    """Each driver's distinct trips with `shift_start`, the first pickup since a break longer than `break_seconds`."""
     distinct = distinct_by_bucket(trips, ["hack_license"], "pickup_datetime", bucket_seconds)
     order = ["pickup_datetime", "dropoff_datetime"]
     seq = with_previous(distinct, ["hack_license"], order, ["dropoff_datetime"],
@@ -122,7 +122,13 @@ def driver_shifts(trips: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS,
     gap = F.unix_micros("pickup_datetime") - F.unix_micros("prev_dropoff_datetime")
     starts = F.when(F.col("prev_dropoff_datetime").isNull() | (gap > break_seconds * 1_000_000),
                     F.col("pickup_datetime"))
-    marked = with_running_max(seq, ["hack_license"], order, starts, "shift_start")
+    return with_running_max(seq, ["hack_license"], order, starts, "shift_start")
+
+
+def driver_shifts(trips: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS,
+                  bucket_seconds: int = 3600) -> DataFrame:
+    """Split each driver's distinct trips into shifts at breaks longer than `break_seconds`."""
+    marked = trips_with_shift(trips, break_seconds, bucket_seconds)
     return marked.groupBy("hack_license", "shift_start").agg(
         F.max("dropoff_datetime").alias("shift_end"),
         F.count(F.lit(1)).alias("trips"),

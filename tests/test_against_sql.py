@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows
-from ridewise.plans import cleaning, drivers, overlaps, quality, reports, rides, steps
+from ridewise.plans import (cleaning, drivers, overlaps, places, presence, quality, reports, rides, steps,
+                            takings)
 
 CASES = [
     (cleaning.clean_trips_job, cleaning.CLEAN_TRIPS_SQL),
@@ -43,6 +44,10 @@ CASES = [
     (drivers.fleet_utilization_by_hour_job, drivers.FLEET_UTILIZATION_BY_HOUR_SQL),
     (overlaps.driver_double_bookings_job, overlaps.DRIVER_DOUBLE_BOOKINGS_SQL),
     (overlaps.shareable_trips_job, overlaps.SHAREABLE_TRIPS_SQL),
+    (takings.trips_with_last_fare_job, takings.TRIPS_WITH_LAST_FARE_SQL),
+    (presence.driver_retention_job, presence.DRIVER_RETENTION_SQL),
+    (presence.active_cabs_any_period_job, presence.ACTIVE_CABS_ANY_PERIOD_SQL),
+    (places.demand_change_points_job, places.DEMAND_CHANGE_POINTS_SQL),
     (quality.trip_rejection_reasons_job, quality.TRIP_REJECTION_REASONS_SQL),
     (quality.fare_rejection_reasons_job, quality.FARE_REJECTION_REASONS_SQL),
     (quality.trip_null_profile_job, quality.TRIP_NULL_PROFILE_SQL),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ridewise.operators.cleaning import clean_fares, clean_trips
 from ridewise.operators.encoding import encode_payment_types, fit_payment_codes
 from ridewise.operators.joins import join_trips_fares
+from ridewise.plans.cleaning import clean_trips_job, preview_clean_trips_job
 from ridewise.schemas import CLEAN_FARE_COLUMNS, CLEAN_TRIP_COLUMNS
 from ridewise.sources.files import read_fares_csv, read_trips_csv
 
@@ -127,3 +128,12 @@ def test_cleaning_plan_is_one_pushed_down_stage(spark, sf0001, capsys):
     assert "Python" not in plan
     assert "PushedFilters: [GreaterThan(trip_distance,0.0), LessThan(trip_distance,22.0)" in plan
     assert "PushedFilters: [GreaterThan(fare_amount,0.0), LessThan(fare_amount,80.0)" in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_preview_shows_clean_trips(spark, scale):
+    """The rows are clean trips, and none appears more often than in the table."""
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    shown = preview_clean_trips_job(spark, tables_dir)
+    assert shown.count() == 5
+    assert shown.exceptAll(clean_trips_job(spark, tables_dir)).isEmpty()
