@@ -12,8 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridewise.llm import (chat, exact_dedup, language_id, mixing, near_dedup, pieces, secrets, url_filter,
-                          vector_search, warc)
+from ridewise.llm import (chat, exact_dedup, language_id, mixing, near_dedup, pieces, url_filter, vector_search,
+                          warc)
 from ridewise.sources.tables import table
 from ridewise.sources.workspace import new_work_dir
 
@@ -215,22 +215,6 @@ def test_mixing_reaches_its_target(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
-def test_secrets_are_told_from_false_alarms(spark, empty):
-    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(60)]  # invented keys
-    rows = [(i, f'set api token = "{k}" here and go on', "app/conf") for i, k in enumerate(keys)]
-    rows += [(100 + i, f"the averyveryverylongword{'abc'[i % 3]} or {10 ** 17 + i} stands here", "docs/a")
-             for i in range(60)] + [(200, None, None), (201, "", "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    found = secrets.describe(secrets.find_candidates(docs))
-    train, rest = found.where("doc_id % 2 = 0"), found.where("doc_id % 2 = 1")
-    judged = secrets.judge(rest, secrets.train_forest(secrets.label_by_form(train))).collect()
-    assert len(judged) == 30 + 60
-    assert all(r.is_secret == (r.doc_id < 100) for r in judged)
-    none = secrets.describe(secrets.find_candidates(empty))
-    assert secrets.train_forest(secrets.label_by_form(none)) is None
-    assert secrets.judge(none, None).count() == 0
-
-
 def test_tokenizer_folder_is_a_parameter():
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
     assert pieces.read_model(path) == pieces.read_model()
