@@ -4,7 +4,8 @@ A text becomes a vector of the pairs and triples of its letters, hashed to
 `SLOTS` slots, with logarithmic counts times inverse document frequency,
 scaled to length one. Training clusters the vectors of each language into a
 few centroids. A text gets the language of the centroid with the largest
-cosine, and is rejected when even that one is too far away.
+cosine. It is rejected when it is much further away than training texts of that
+language and about that length are, so short texts need less similarity than long ones.
 
 Training reads at most `rows_per_language` labelled rows per language (those
 with the smallest hash of their id); this bounds the fit only. Prediction
@@ -38,16 +39,21 @@ IS_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)] + [True])
 # One document in this many is held out from training.
 FOLDS = 5
 
-# A text whose cosine with every centroid is below this is in no known language.
-LEAST_SIMILARITY = 0.05
+# Numbers of letters for which the usual similarity within a language is measured.
+SIZES = 1 << np.arange(2, 14)
+
+# A text is rejected below this share of the usual similarity, if it also lies this many
+# times further below it than the upper quarter of training texts begins above it.
+LEAST_SHARE, LEAST_SPREADS = 0.75, 4
 
 
 @dataclass
 class Centroids:
-    """A fitted model: one row of `points` per centroid, and the language of each."""
+    """A fitted model: one row of `points` per centroid, its language, and the least similarity by `SIZES`."""
 
     languages: list[str]
     points: np.ndarray
+    least: np.ndarray
     idf: np.ndarray
 
 
@@ -84,6 +90,25 @@ def cluster(vectors: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def least_similarities(texts: list[str], points: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """For each of `SIZES`, how similar a text of that many characters must be to belong to the language.
+
+    Taken from pieces out of the middle of its training texts. A size that no text reaches
+    gets the value of the size before it.
+    """
+    least = np.zeros(len(SIZES))
+    for n, size in enumerate(SIZES):
+        pieces = [t[(len(t) - size) // 2:][:size] for t in texts if len(t) >= size]
+        vectors = [np.log1p(gram_counts(p)) * idf for p in pieces if any(map(str.isalpha, p))]
+        if vectors:
+            near = (unit_rows(np.stack(vectors)) @ points.T).max(axis=1)
+            middle, upper = np.percentile(near, [50, 75])
+            least[n] = min(LEAST_SHARE * middle, middle - LEAST_SPREADS * (upper - middle))
+        elif n:
+            least[n] = least[n - 1]
+    return least
+
+
 def is_held_out(id_column: str) -> Column:
     """Whether a document belongs to the fold that training leaves out."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
@@ -114,43 +139,51 @@ def fit_centroids(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         yield pd.DataFrame({"rows": [rows], "seen": [seen.tolist()]})
 
     def centres(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.log1p(np.stack([gram_counts(t) for t in sorted(group["text"])])) * idf
+        texts = sorted(group["text"])
+        vectors = np.log1p(np.stack([gram_counts(t) for t in texts])) * idf
         points = cluster(unit_rows(vectors.astype("f4")), clusters)
-        return pd.DataFrame({"lang": [key[0]] * len(points), "point": [p.tolist() for p in points]})
+        least = least_similarities(texts, points, idf).tolist()
+        return pd.DataFrame({"lang": [key[0]] * len(points), "point": [p.tolist() for p in points],
+                             "least": [least] * len(points)})
 
     parts = sample.mapInPandas(frequency, "rows long, seen array<long>")
     total, seen = 0, np.zeros(SLOTS)
     for part in parts.toLocalIterator():
         total, seen = total + part["rows"], seen + np.array(part["seen"])
     idf = np.log((1 + total) / (1 + seen)) + 1
-    rows = sorted(sample.groupBy("lang").applyInPandas(centres, "lang string, point array<float>")
+    rows = sorted(sample.groupBy("lang").applyInPandas(centres, "lang string, point array<float>, least array<double>")
                   .collect(), key=lambda r: (r["lang"], r["point"]))
     points = np.array([r["point"] for r in rows], "f4").reshape(len(rows), SLOTS)
-    return Centroids([r["lang"] for r in rows], points, idf.astype("f4"))
+    least = np.array([r["least"] for r in rows]).reshape(len(rows), len(SIZES))
+    return Centroids([r["lang"] for r in rows], points, least, idf.astype("f4"))
 
 
 def identify(docs: DataFrame, model: Centroids, id_column: str = "doc_id",
-             text_column: str = "text", least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
+             text_column: str = "text") -> DataFrame:
     """Per document: the nearest language, the cosine with it, and whether it is too far away."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
         for batch in batches:
-            languages, scores = [], []
+            languages, scores, rejected = [], [], []
             for text in batch.column(1):
                 text = text.as_py()
-                language, score = UNDETERMINED, 0.0
+                language, score, least = UNDETERMINED, 0.0, 1.0
                 if fitted.languages and text and any(map(str.isalpha, text)):
-                    vector = np.log1p(gram_counts(text), dtype="f4") * fitted.idf
+                    counts = gram_counts(text)
+                    vector = np.log1p(counts, dtype="f4") * fitted.idf
                     cosines = fitted.points @ vector / np.linalg.norm(vector)
                     best = int(cosines.argmax())
                     language, score = fitted.languages[best], min(1.0, float(cosines[best]))
+                    # A text of n letters has about 2 n pairs and triples.
+                    least = np.interp(np.log2(counts.sum() / 2), np.log2(SIZES), fitted.least[best])
                 languages.append(language)
                 scores.append(score)
+                rejected.append(bool(score < least))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64()),
-                 pa.array([s < least_similarity for s in scores], pa.bool_())],
+                 pa.array(rejected, pa.bool_())],
                 ["doc_id", "lang_pred", "score", "rejected"])
 
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
