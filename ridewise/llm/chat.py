@@ -12,7 +12,8 @@ strings are escaped with a backslash after the first character; the parser
 removes one such backslash. What already looks escaped gets one more.
 
 Turns are ordered by turn number, then role and text; a null number comes
-first, a null role or text counts as empty, and repeated turns all stay. An
+first, a null role or text counts as empty, and repeated turns all stay. Each
+turn without a conversation id is a conversation of its own. An
 empty table gives an empty result. Other columns are not read. Conversations
 are streamed in order from sorted partitions, so a task holds a batch of
 turns at a time however long one conversation is.

@@ -13,7 +13,8 @@ Distances are Euclidean in double precision on the original vectors; ties go
 to the smaller id. A vector that is null, empty, zero, or has a null or
 non-finite component takes no part. Vectors of different lengths are never
 compared. Of repeated rows each counts as a candidate, except that a query
-never finds its own id. Fewer than k candidates give fewer rows; empty tables
+never finds its own id. Of rows that repeat a query's id, the one with the
+smallest vector asks. Fewer than k candidates give fewer rows; empty tables
 give none. Other columns are not read.
 """
 
@@ -154,9 +155,13 @@ def nearest(candidates: DataFrame, queries: DataFrame, k: int = 10, relax: float
 
     spark = candidates.sparkSession
     shards = max(spark.sparkContext.defaultParallelism, -(-candidates.count() // shard_rows))
-    held = read(candidates).select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"),
+    # Of equal vectors only the smallest ids can be in an answer, one more for a query's own.
+    equal = Window.partitionBy("vector").orderBy("id")
+    needed = read(candidates).withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k + 1)
+    held = needed.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"),
                                    F.lit(False).alias("query"), "id", "vector")
-    asked = read(queries).select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
+    once = read(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = once.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
                                  F.lit(True).alias("query"), "id", "vector")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -10,7 +10,8 @@ sorted by offset; neighbouring byte ranges are fetched in one read.
 
 Of records with the same payload of at least `REVISIT_BYTES`, the one with the
 largest id holds it as a response and the others revisit it; smaller payloads
-are all responses. A null payload is empty. A null URL leaves out the header.
+are all responses. A null payload is empty. A null URL leaves out the header. A URL
+with blanks or letters beyond ASCII is escaped, and also kept as it was for reading back.
 Rows that repeat the largest id are responses too. Empty tables give no
 records. Other columns are not read. Archives are in the session's shared
 checkpoint folder, in any file system that pyarrow opens.
@@ -21,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 import hashlib
+import json
 import re
 import uuid
 from collections.abc import Iterator
@@ -41,6 +43,9 @@ RESPONSE, REVISIT = "response", "revisit"
 # the unwanted bytes that a read passes over rather than starting anew.
 STRETCH, READ_BYTES, GAP = 16 << 20, 8 << 20, 64 << 10
 
+# Characters that an address keeps as they are, escapes such as %20 included.
+PRINTABLE = "".join(map(chr, range(33, 127)))
+
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -65,7 +70,10 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: s
             f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Date: {date}",
             f"WARC-Payload-Digest: sha1:{digest}", f"X-Payload-Length: {len(payload)}"]
     if url is not None:
-        head.append("WARC-Target-URI: " + quote(url, safe="".join(map(chr, range(33, 127))).replace("%", "")))
+        address = quote(url, safe=PRINTABLE)
+        head.append(f"WARC-Target-URI: {address}")
+        if address != url:
+            head.append(f"X-Source-URL: {json.dumps(url)}")
     if revisit:
         head += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {SAME_PAYLOAD}"]
     head += ["Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
@@ -141,7 +149,8 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
             ids = [re.sub(r"\D", "", headers.get(h, "")) if "-" not in headers.get(h, "")
                    else "-" + re.sub(r"\D", "", headers[h]) for h in ("WARC-Record-ID", "WARC-Refers-To")]
             page_id, refers_to = (int(i) if i else None for i in ids)
-            yield (page_id, headers.get("WARC-Target-URI"), int(headers["X-Payload-Length"]), digest,
+            url = json.loads(headers["X-Source-URL"]) if "X-Source-URL" in headers else headers.get("WARC-Target-URI")
+            yield (page_id, url, int(headers["X-Payload-Length"]), digest,
                    headers["WARC-Type"], refers_to, payload.decode() if payloads and response else None)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
