@@ -5,7 +5,8 @@ A text becomes a vector of the pairs and triples of its letters, hashed to
 scaled to length one. Training clusters the vectors of each language into a
 few centroids. A text gets the language of the centroid with the largest
 cosine. It is rejected when it is much further away than training texts of that
-language and about that length are, so short texts need less similarity than long ones.
+language and about that variety are. So texts that are short, or repeat one word, need less
+similarity than long ones.
 
 Training reads at most `rows_per_language` labelled rows per language (those
 with the smallest hash of their id); this bounds the fit only. Prediction
@@ -39,17 +40,19 @@ IS_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)] + [True])
 # One document in this many is held out from training.
 FOLDS = 5
 
-# Numbers of letters for which the usual similarity within a language is measured.
-SIZES = 1 << np.arange(2, 14)
+# Lengths of the pieces of training texts that show the usual similarity within a language, and
+# the numbers of different letter groups for which it is kept.
+PIECES = 1 << np.arange(2, 14)
+VARIETIES = 1 << np.arange(2, SLOTS.bit_length())
 
 # A text is rejected below this share of the usual similarity, if it also lies this many
 # times further below it than the upper quarter of training texts begins above it.
-LEAST_SHARE, LEAST_SPREADS = 0.75, 4
+LEAST_SHARE, LEAST_SPREADS = 0.8, 4
 
 
 @dataclass
 class Centroids:
-    """A fitted model: one row of `points` per centroid, its language, and the least similarity by `SIZES`."""
+    """A fitted model: one row of `points` per centroid, its language, and the least similarity by `VARIETIES`."""
 
     languages: list[str]
     points: np.ndarray
@@ -91,21 +94,27 @@ def cluster(vectors: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray:
 
 
 def least_similarities(texts: list[str], points: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """For each of `SIZES`, how similar a text of that many characters must be to belong to the language.
+    """For each of `VARIETIES`, how similar a text with so many different letter groups must be to belong.
 
-    Taken from pieces out of the middle of its training texts. A size that no text reaches
-    gets the value of the size before it.
+    Taken from the training texts and pieces out of their middle. A variety that
+    none of them has gets the value of the one before it.
     """
-    least = np.zeros(len(SIZES))
-    for n, size in enumerate(SIZES):
-        pieces = [t[(len(t) - size) // 2:][:size] for t in texts if len(t) >= size]
-        vectors = [np.log1p(gram_counts(p)) * idf for p in pieces if any(map(str.isalpha, p))]
-        if vectors:
-            near = (unit_rows(np.stack(vectors)) @ points.T).max(axis=1)
-            middle, upper = np.percentile(near, [50, 75])
-            least[n] = min(LEAST_SHARE * middle, middle - LEAST_SPREADS * (upper - middle))
-        elif n:
-            least[n] = least[n - 1]
+    near, variety = [], []
+    for size in [*PIECES, max(map(len, texts))]:
+        pieces = [t[max(0, len(t) - size) // 2:][:size] for t in texts if 2 * len(t) > size]
+        counts = [gram_counts(p) for p in pieces if any(map(str.isalpha, p))]
+        if counts:
+            near.append((unit_rows(np.log1p(np.stack(counts)) * idf) @ points.T).max(axis=1))
+            variety.append([np.count_nonzero(c) for c in counts])
+    least = np.zeros(len(VARIETIES))
+    if near:
+        near, place = np.concatenate(near), np.round(np.log2(np.concatenate(variety) / VARIETIES[0])).astype(int)
+        for n in range(len(VARIETIES)):
+            if (place == n).any():
+                middle, upper = np.percentile(near[place == n], [50, 75])
+                least[n] = min(LEAST_SHARE * middle, middle - LEAST_SPREADS * (upper - middle))
+            elif n:
+                least[n] = least[n - 1]
     return least
 
 
@@ -154,17 +163,17 @@ def fit_centroids(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     rows = sorted(sample.groupBy("lang").applyInPandas(centres, "lang string, point array<float>, least array<double>")
                   .collect(), key=lambda r: (r["lang"], r["point"]))
     points = np.array([r["point"] for r in rows], "f4").reshape(len(rows), SLOTS)
-    least = np.array([r["least"] for r in rows]).reshape(len(rows), len(SIZES))
+    least = np.array([r["least"] for r in rows]).reshape(len(rows), len(VARIETIES))
     return Centroids([r["lang"] for r in rows], points, least, idf.astype("f4"))
 
 
 def identify(docs: DataFrame, model: Centroids, id_column: str = "doc_id",
              text_column: str = "text") -> DataFrame:
     """Per document: the nearest language, the cosine with it, and whether it is too far away."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))  # plain values load without this package
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
+        fitted = Centroids(**shared.value)
         for batch in batches:
             languages, scores, rejected = [], [], []
             for text in batch.column(1):
@@ -176,8 +185,7 @@ def identify(docs: DataFrame, model: Centroids, id_column: str = "doc_id",
                     cosines = fitted.points @ vector / np.linalg.norm(vector)
                     best = int(cosines.argmax())
                     language, score = fitted.languages[best], min(1.0, float(cosines[best]))
-                    # A text of n letters has about 2 n pairs and triples.
-                    least = np.interp(np.log2(counts.sum() / 2), np.log2(SIZES), fitted.least[best])
+                    least = np.interp(np.log2(np.count_nonzero(counts)), np.log2(VARIETIES), fitted.least[best])
                 languages.append(language)
                 scores.append(score)
                 rejected.append(bool(score < least))
