@@ -38,7 +38,7 @@ def clean_landed_fares(spark: SparkSession, folder: str) -> DataFrame:
     return clean_fares(read_landed(spark, folder, FARE), keep=PROVENANCE)
 
 
-def _parsed(lines: DataFrame, schema: T.StructType) -> DataFrame:
+def parsed_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Lines with their parsed fields as top-level columns beside the raw text."""
     return (lines.withColumn("__row", parse_lines(schema))
             .select(*lines.columns, *typed_columns(schema, "__row")))
@@ -46,7 +46,7 @@ def _parsed(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
 def quarantine(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Data lines whose parsed row has a NULL or NaN, with field count and failing columns."""
-    parsed = _parsed(lines.where(F.col("line_no") > 1), schema)
+    parsed = parsed_lines(lines.where(F.col("line_no") > 1), schema)
     return (parsed.where(~is_complete(schema))
             .select("file_name", "line_no", "line", field_count().alias("field_count"),
                     bad_columns(schema).alias("bad_columns")))
@@ -54,7 +54,7 @@ def quarantine(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
 def file_report(lines: DataFrame, feed: str, schema: T.StructType, clauses: dict) -> DataFrame:
     """Per landed file: data lines, complete rows, rows kept by cleaning, header check."""
-    flat = _parsed(lines, schema)
+    flat = parsed_lines(lines, schema)
     data = F.col("line_no") > 1
     complete = is_complete(schema)
     clean = all_of(list(clauses.values()))
@@ -115,14 +115,14 @@ def _landed(spark: SparkSession, tables_dir: str, feed: str) -> str:
     return folder
 
 
-def _lines(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+def recorded_lines(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     """The recorded lines of a feed, without the empty ones that a CSV reader skips."""
     return table(spark, tables_dir, FEEDS[feed][0]).where(F.col("line") != "")
 
 
 def feed_rows(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     """The recorded data lines of a feed, parsed in place."""
-    return _parsed(_lines(spark, tables_dir, feed).where(F.col("line_no") > 1), FEEDS[feed][1])
+    return parsed_lines(recorded_lines(spark, tables_dir, feed).where(F.col("line_no") > 1), FEEDS[feed][1])
 
 
 def parse_trip_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,8 +157,8 @@ def quarantine_fare_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def feed_file_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file of both feeds: data lines, complete and clean rows, header check."""
-    trips = file_report(_lines(spark, tables_dir, "trip"), "trip", TRIP, trip_clauses())
-    fares = file_report(_lines(spark, tables_dir, "fare"), "fare", FARE, fare_clauses())
+    trips = file_report(recorded_lines(spark, tables_dir, "trip"), "trip", TRIP, trip_clauses())
+    fares = file_report(recorded_lines(spark, tables_dir, "fare"), "fare", FARE, fare_clauses())
     return trips.unionByName(fares)
 
 
