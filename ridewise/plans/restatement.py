@@ -9,6 +9,7 @@ from ridewise.functions.columns import day_of
 from ridewise.operators.cleaning import clean_fares
 from ridewise.plans.feeds import feed_rows
 from ridewise.schemas import RIDE_KEY
+from ridewise.sources.tables import table
 
 
 def _next_month(ts: str) -> Column:
@@ -16,10 +17,11 @@ def _next_month(ts: str) -> Column:
     return F.add_months(F.trunc(day_of(ts), "month"), 1)
 
 
-def revenue_restatement(fare_rows: DataFrame) -> DataFrame:
+def revenue_restatement(fare_rows: DataFrame, landed: DataFrame) -> DataFrame:
     """Per reporting date (first of a month) and pickup month: what the fares known by then added up to.
 
-    `fare_rows` are parsed fare lines with file_name, line_no and received_at.
+    `fare_rows` are parsed fare lines with file_name, line_no and received_at. `landed` has the
+    received_at of every file: one that holds just a header also calls for a report.
     Of each ride the latest received clean line counts. A ride's lines become
     changes to the monthly sums, dated by the first report that includes them;
     the reports are the running totals of these few changes per month.
@@ -35,7 +37,7 @@ def revenue_restatement(fare_rows: DataFrame) -> DataFrame:
                .agg(F.count(F.when(is_new, 1)).alias("new_rides"),
                     F.count(F.when(F.col("amount") != F.col("earlier"), 1)).alias("changed_rides"),
                     F.sum(F.col("amount") - F.coalesce("earlier", F.lit(0.0))).alias("added")))
-    last = fare_rows.agg(F.max(_next_month("received_at"))).first()[0]
+    last = landed.agg(F.max(_next_month("received_at"))).first()[0]
     reports = (changes.groupBy("pickup_month").agg(F.min("known").alias("first"))
                .select("pickup_month", F.explode(F.sequence("first", F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH")))
                        .alias("known")))
@@ -47,4 +49,4 @@ def revenue_restatement(fare_rows: DataFrame) -> DataFrame:
 
 
 def revenue_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue_restatement(feed_rows(spark, tables_dir, "fare"))
+    return revenue_restatement(feed_rows(spark, tables_dir, "fare"), table(spark, tables_dir, "fare_feed"))
