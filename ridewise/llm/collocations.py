@@ -76,6 +76,7 @@ class Words:
 
 
 def read_words(texts: pa.ChunkedArray, languages: pa.ChunkedArray) -> Words:
+    pa.default_memory_pool().release_unused()  # what the block before has left
     # A line end after each text ends its last piece.
     parts = [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
     raw = np.frombuffer(b"\n".join([*parts, b""]), "u1")

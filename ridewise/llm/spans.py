@@ -95,10 +95,11 @@ def first_equals(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, group:
     hashes = span_hashes(data, starts, ends) if hashes is None else hashes
     keys = (hashes ^ (group.astype("u8") + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F)) * FACTOR
     bits = max(4, int(2 * len(starts)).bit_length())
-    slots = (keys >> np.uint64(64 - bits)).astype("i8")
-    table = np.full(1 << bits, -1, "i8")
-    found = np.full(len(starts), -1, "i8")
-    left = np.arange(len(starts))
+    number = np.dtype("i4" if bits < 32 else "i8")
+    slots = (keys >> np.uint64(64 - bits)).astype(number)
+    table = np.full(1 << bits, -1, number)
+    found = np.full(len(starts), -1, number)
+    left = np.arange(len(starts), dtype=number)
     while len(left):
         free = left[table[slots[left]] < 0]
         table[slots[free]] = free  # of spans that meet in a free slot, one stays
