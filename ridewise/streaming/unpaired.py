@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridewise.functions.rules import fare_rule, trip_rule
 from ridewise.schemas import FARE, RIDE_KEY, TRIP
-from ridewise.sources.landing import LINE_NO, stream_landed_rows
+from ridewise.sources.landing import LANDED_UNTIL, LINE_NO, stream_landed_rows
 from ridewise.streaming.jobs import STATE_ON_DISK, replayed_feeds, run_stream, settings
 
 # A fare may come up to so many days after its trip line, and before it.
@@ -33,7 +33,7 @@ DAYS_AFTER, DAYS_BEFORE = 7, 120
 
 def _arrivals(spark: SparkSession, landing: str, noted: str) -> DataFrame:
     """Note the latest arrival in the landing folder, and stream all notes."""
-    landed = [int(us) for file in spark.read.text(landing).inputFiles() for us in re.findall(r"/received_us=(\d+)/", file)]
+    landed = [int(us) for file in spark.read.text(landing).inputFiles() for us in re.findall(rf"/{LANDED_UNTIL}=(\d+)/", file)]
     latest = spark.createDataFrame([(max(landed),)] if landed else [], "received_us long")
     latest.write.mode("append").parquet(noted)
     return (spark.readStream.schema("received_us long").parquet(noted)
