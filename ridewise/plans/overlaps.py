@@ -6,6 +6,8 @@ common, so the number of pairs compared follows the number of close trips.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,15 +54,30 @@ def driver_double_bookings(trips: DataFrame) -> DataFrame:
                         "second_pickup", "second_dropoff", F.floor(shared / 1_000_000).alias("overlap_secs"))
 
 
-def _position(lon: str, lat: str) -> list[Column]:
-    """The point in space, in miles from the earth's centre. Points are never farther apart in it than on the ground."""
+def _blocks(lon: str, lat: str, miles: float, reach: float = 0.0) -> Column:
+    """The blocks of space, `miles` wide, that points within `reach` miles of the point can be in.
+
+    Points are never farther apart in space than on the ground. The ground is a
+    surface, so two of the three coordinates tell its points apart: all but the
+    largest, along which the ground is flattest. Near the edge of the area where one
+    is the largest, points within reach can be listed by another.
+    """
     lo, la = F.radians(F.col(lon).cast("double")), F.radians(F.col(lat).cast("double"))
-    return [F.cos(la) * F.cos(lo) * EARTH_RADIUS_MILES, F.cos(la) * F.sin(lo) * EARTH_RADIUS_MILES,
-            F.sin(la) * EARTH_RADIUS_MILES]
+    place = [F.cos(la) * F.cos(lo) * EARTH_RADIUS_MILES, F.cos(la) * F.sin(lo) * EARTH_RADIUS_MILES,
+             F.sin(la) * EARTH_RADIUS_MILES]
+    blocks = []
+    for axis in range(3):
+        one, other = [place[i] for i in range(3) if i != axis]
+        largest = F.abs(place[axis]) + 2 * reach >= F.greatest(F.abs(one), F.abs(other))
+        blocks += [F.when(largest, F.struct(F.lit(axis).alias("axis"), F.floor((one + a) / miles).alias("one"),
+                                            F.floor((other + b) / miles).alias("other")))
+                   for a in {-reach, reach} for b in {-reach, reach}]
+    found = F.array_distinct(F.array_compact(F.array(*blocks)))
+    return found if reach else F.slice(found, 1, 1)  # also where two coordinates are equally large
 
 
 def shareable_trips(trips: DataFrame, minutes: int = 10, miles: float = 0.5, seats: int = 6,
-                    block_miles: float = 2.0) -> DataFrame:
+                    block_miles: float = 3.0) -> DataFrame:
     """Trips that match a trip of another cab in time, pickup and dropoff place, and seats, with their matches.
 
     Equal rows count once. A trip is kept under the block of space of its
@@ -74,31 +91,39 @@ def shareable_trips(trips: DataFrame, minutes: int = 10, miles: float = 0.5, sea
                  & point_counts("dropoff_longitude", "dropoff_latitude"))
      .distinct().withColumn("trip", F.monotonically_increasing_id()).write.parquet(folder))
     numbered = spark.read.parquet(folder)
-    places = _position("pickup_longitude", "pickup_latitude") + _position("dropoff_longitude", "dropoff_latitude")
-    used = ["trip", "medallion", "pickup_datetime", "passenger_count", "pickup_longitude", "pickup_latitude",
+    # The cab is told by 128 bits of a hash, as its name is the longest part of a row that is listed many times.
+    used = ["trip", "cab", "pickup_datetime", "passenger_count", "pickup_longitude", "pickup_latitude",
             "dropoff_longitude", "dropoff_latitude"]
+    known = numbered.withColumn("cab", F.unhex(F.md5(F.col("medallion").cast("binary"))))
     at, slot = F.unix_micros("pickup_datetime"), 2 * minutes * 60_000_000
-    keys = [f"block{i}" for i in range(len(places))] + ["slot"]
-    later = numbered.select(*[F.col(c).alias(f"later_{c}") for c in used],
-                            *[F.floor(p / block_miles).alias(k) for p, k in zip(places, keys)],
-                            F.floor(at / slot).alias("slot"))
+
+    def listed(reach: float, slots: Column) -> DataFrame:
+        """The trips under each of their blocks and slots. Only a hash of these is kept, as every pair is checked."""
+        found = known.select(*used, _blocks("pickup_longitude", "pickup_latitude", block_miles, reach).alias("from"),
+                                _blocks("dropoff_longitude", "dropoff_latitude", block_miles, reach).alias("to"),
+                                slots.alias("slots"))
+        keys = F.flatten(F.transform("from", lambda a: F.flatten(F.transform("to", lambda b: F.transform(
+            "slots", lambda s: F.xxhash64(a, b, s))))))
+        return found.select(*used, F.explode(F.array_distinct(keys)).alias("place_and_time"))
+
+    later = listed(0.0, F.array(F.floor(at / slot))).select(
+        "place_and_time", *[F.col(c).alias(f"later_{c}") for c in used])
     reach = miles * 1.0001  # leaves room for rounding
-    looking = numbered.select(*used, *[F.array_distinct(F.array(F.floor((p - reach) / block_miles),
-                                                                F.floor((p + reach) / block_miles))).alias(k)
-                                       for p, k in zip(places, keys)],
-                              F.array_distinct(F.array(F.floor(at / slot), F.floor((at + slot / 2) / slot)))
-                              .alias("slot"))
-    for key in keys:
-        looking = looking.withColumn(key, F.explode(key))
+    looking = listed(reach, F.array_distinct(F.array(F.floor(at / slot), F.floor((at + slot / 2) / slot))))
+    # Latitudes alone rule out most candidates, at little cost.
+    band = math.degrees(reach / EARTH_RADIUS_MILES)
+    close = F.lit(True)
+    for c in ["pickup_latitude", "dropoff_latitude"]:
+        close &= F.abs(F.col(c).cast("double") - F.col(f"later_{c}").cast("double")) <= band
     near = (great_circle_miles("pickup_longitude", "pickup_latitude", "later_pickup_longitude", "later_pickup_latitude")
             <= miles)
     near &= great_circle_miles("dropoff_longitude", "dropoff_latitude", "later_dropoff_longitude",
                                "later_dropoff_latitude") <= miles
     apart = F.unix_micros("later_pickup_datetime") - at
-    pairs = looking.join(later, keys).where(
+    pairs = looking.join(later, "place_and_time").where(
         apart.between(0, slot / 2) & ((apart > 0) | (F.col("trip") < F.col("later_trip")))
-        & (F.col("medallion") != F.col("later_medallion"))
-        & (F.col("passenger_count") + F.col("later_passenger_count") <= seats) & near)
+        & (F.col("cab") != F.col("later_cab"))
+        & (F.col("passenger_count") + F.col("later_passenger_count") <= seats) & close & near)
     matches = (pairs.select(F.explode(F.array("trip", "later_trip")).alias("trip"))
                .groupBy("trip").agg(F.count(F.lit(1)).alias("matches")))
     return numbered.join(matches, "trip").select(*CLEAN_TRIP_COLUMNS, "matches")

@@ -56,3 +56,15 @@ def test_a_file_without_data_calls_for_a_report(spark, scratch):
                   f"{scratch}/fare_feed.parquet")
     got = restatement.revenue_restatement_job(spark, scratch).orderBy("known_at").collect()
     assert [(r.known_at.month, r.rides, r.revenue, r.new_rides) for r in got] == [(2, 1, 9.5, 1), (3, 1, 9.5, 0), (4, 1, 9.5, 0)]
+
+
+def test_shared_trips_are_looked_for_in_few_blocks(spark):
+    """Points all over the world are listed about once per edge of a block near them, and no match is lost."""
+    places = [(lon + 0.5 * k, lat + 0.3 * k) for lon in (-179.9, -135.0, -73.9, 0.01, 45.0, 90.0) for lat in (-89.9, -35.26, 0.01, 40.7)
+              for k in range(8)]
+    points = spark.createDataFrame([(n, lon, lat, lon, min(lat + 0.006, 90.0)) for n, (lon, lat) in enumerate(places)],
+                                   "n int, lon float, lat float, near_lon float, near_lat float")
+    rows = points.select(overlaps._blocks("lon", "lat", 3.0, 0.5).alias("looks"),
+                         overlaps._blocks("near_lon", "near_lat", 3.0).alias("listed")).collect()
+    assert all(len(r.listed) == 1 and r.listed[0] in r.looks for r in rows)
+    assert sum(len(r.looks) for r in rows) < 2.2 * len(rows)
