@@ -7,6 +7,7 @@ from pathlib import Path
 
 from ridewise.schemas import TRIP
 from ridewise.sources.landing import land_lines, read_landed, read_landed_lines
+from ridewise.streaming import jobs, unpaired
 
 START = dt.datetime(2013, 3, 1, tzinfo=dt.timezone.utc)
 LINES = "file_name string, received_at timestamp, line_no int, line string"
@@ -16,14 +17,23 @@ def trip_line(cab: str) -> str:
     return f"{cab},D,CMT,1,N,2013-01-05 10:00:00,2013-01-05 10:10:00,1,600,2.5,-73.9,40.7,-73.8,40.8"
 
 
-def land(spark, folder: str, names: list[str], lines: list[str]) -> int:
+def fare_line(cab: str) -> str:
+    return f"{cab},D,CMT,2013-01-05 10:00:00,CSH,9,0,0.5,0,0,9.5"
+
+
+def land(spark, folder: str, names: list[str], lines: list[str], day: int = 0) -> int:
     """Land a file of a header and one line per name, a minute apart; returns how many files that makes."""
-    rows = [(name, START + dt.timedelta(minutes=n), k, text) for n, (name, line) in enumerate(zip(names, lines))
+    rows = [(name, START + dt.timedelta(day, minutes=n), k, text) for n, (name, line) in enumerate(zip(names, lines))
             for k, text in [(1, "header"), (2, line), (3, "")]]
     land_lines(spark.createDataFrame(rows, LINES).coalesce(2), folder)
     return len(list(Path(folder).rglob("part-*")))
 
 
+def taken(checkpoint: str) -> list[int]:
+    """How many landed files each feed's stream took in its first micro-batch."""
+    return [len(log.read_text().splitlines()) - 1 for log in Path(checkpoint).glob("sources/*/0")]
+
+
 def test_small_files_share_landed_files(spark, scratch):
     names = ["null", "a,b.csv", 'c"d.csv', " e f+%41.csv ", "ü/ö=1.csv", *[f"trip_data/{n}.csv" for n in range(40)]]
     assert land(spark, f"{scratch}/landing", names, [trip_line(f"cab {n}") for n in range(len(names))]) <= 2
@@ -33,3 +43,15 @@ def test_small_files_share_landed_files(spark, scratch):
     text = read_landed_lines(spark, f"{scratch}/landing").collect()
     assert len(text) == 2 * len(names)
     assert sorted((r.file_name, r.line) for r in text if r.line_no == 2) == sorted((f, trip_line(c)) for f, _, c in want)
+
+
+def test_unpaired_trips_among_many_small_files(spark, scratch):
+    cabs = [f"cab {n}" for n in range(40)]
+    for feed, lines in [("trip", [trip_line(c) for c in cabs]), ("fare", [fare_line(c) for c in cabs[::2]])]:
+        land(spark, f"{scratch}/{feed}", [f"{feed}/{n}.csv" for n in range(len(lines))], lines)
+        land(spark, f"{scratch}/{feed}", [f"{feed}/later.csv"], [""], day=8)
+    unpaired.report_unpaired_trips(spark, f"{scratch}/trip", f"{scratch}/fare", f"{scratch}/out", f"{scratch}/ckpt")
+    got = spark.read.parquet(f"{scratch}/out").select("medallion", "file_name").collect()
+    assert sorted(map(tuple, got)) == sorted((f"cab {n}", f"trip/{n}.csv") for n in range(1, 40, 2))
+    files = taken(f"{scratch}/ckpt")
+    assert files and max(files) <= 4
