@@ -55,3 +55,14 @@ def test_unpaired_trips_among_many_small_files(spark, scratch):
     assert sorted(map(tuple, got)) == sorted((f"cab {n}", f"trip/{n}.csv") for n in range(1, 40, 2))
     files = taken(f"{scratch}/ckpt")
     assert files and max(files) <= 4
+
+
+def test_rides_pair_across_many_small_files(spark, scratch):
+    cabs = [f"cab {n}" for n in range(40)]
+    for feed, make in [("trip", trip_line), ("fare", fare_line)]:
+        land(spark, f"{scratch}/{feed}", [f"{feed}/{c}.csv" for c in cabs], [make(c) for c in cabs])
+    jobs.append_paired_rides(spark, f"{scratch}/trip", f"{scratch}/fare", f"{scratch}/out", f"{scratch}/ckpt")
+    got = spark.read.parquet(f"{scratch}/out").select("medallion", "trip_file", "fare_file").collect()
+    assert sorted(map(tuple, got)) == sorted((c, f"trip/{c}.csv", f"fare/{c}.csv") for c in cabs)
+    files = taken(f"{scratch}/ckpt")
+    assert len(files) == 2 and max(files) <= 2
