@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridewise.functions.rules import fare_rule, trip_rule
 from ridewise.schemas import FARE, RIDE_KEY, TRIP
 from ridewise.sources.landing import LANDED_UNTIL, LINE_NO, stream_landed_rows
-from ridewise.streaming.jobs import STATE_ON_DISK, replayed_feeds, run_stream, settings
+from ridewise.streaming.jobs import join_state, replayed_feeds, run_stream, settings
 
 # A fare may come up to so many days after its trip line, and before it.
 DAYS_AFTER, DAYS_BEFORE = 7, 120
@@ -60,7 +60,7 @@ def report_unpaired_trips(spark: SparkSession, trip_landing: str, fare_landing:
     in_time = ((F.col("fare_received_at") <= F.col("received_at") + F.expr(f"INTERVAL {DAYS_AFTER} DAYS"))
                & (F.col("fare_received_at") >= F.col("received_at") - F.expr(f"INTERVAL {DAYS_BEFORE} DAYS")))
     # A day has 24 hours in UTC, also when clocks change.
-    with settings(spark, STATE_ON_DISK | {"spark.sql.session.timeZone": "UTC"}):
+    with settings(spark, join_state(spark) | {"spark.sql.session.timeZone": "UTC"}):
         unpaired = (trips.join(fares, (F.col("ride") == F.col("paid_ride")) & in_time, "left_outer")
                     .where(F.col("fare_received_at").isNull())
                     .select("file_name", "line_no", "received_at", "ride.*"))
