@@ -87,13 +87,14 @@ def test_copies_of_files_without_a_folder_are_delivered_once(spark, scratch):
     assert sorted(map(tuple, got)) == [("a.csv", 2), ("a.csv", 3), ("b.csv", 2), ("b.csv", 3)]
 
 
-def test_state_has_as_many_parts_as_tasks_run_at_once(spark, scratch):
+@pytest.mark.parametrize("start", [unpaired.report_unpaired_trips, jobs.append_paired_rides])
+def test_state_has_as_many_parts_as_tasks_run_at_once(spark, scratch, start):
     """Whatever number of partitions the session's shuffles use; the lines are made up."""
     for feed, line in [("trip", trip_line("cab")), ("fare", fare_line("cab"))]:
         land_lines(spark.createDataFrame([(f"{feed}.csv", START, 2, line)],
                                          "file_name string, received_at timestamp, line_no int, line string"), f"{scratch}/{feed}")
     tasks = spark.sparkContext.defaultParallelism
     with jobs.settings(spark, {"spark.sql.shuffle.partitions": str(3 * tasks)}):
-        unpaired.report_unpaired_trips(spark, f"{scratch}/trip", f"{scratch}/fare", f"{scratch}/out", f"{scratch}/ckpt")
+        start(spark, f"{scratch}/trip", f"{scratch}/fare", f"{scratch}/out", f"{scratch}/ckpt")
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * tasks)
     assert len(list(Path(f"{scratch}/ckpt/state/0").glob("[0-9]*"))) == tasks
