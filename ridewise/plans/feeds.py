Parse each trip line once in repair_quarantined_trips

Symptom: repair_quarantined_trips took 10745 CPU seconds a GB of input, 16819 task seconds a GB.
Evidence: Spark moves the filters on parsed columns below the parsing, so that from_csv stood 39 times in the plan of the cleaning step and 30 times in that of the quarantine; the lines were also read and parsed in four passes.
Fix: The job stores the parsed lines first, and cleaning, repair and quarantine read that copy; repair looks only at lines that lack one of the three times.
Effect: at 1 GB of input CPU 1403 -> 299 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.43 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6001 -> 517 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 2.52 GB, longest task 125 -> 14 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 1 GB of input CPU 1269 -> 272 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.43 GB, longest task 33 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -39,7 +39,12 @@ def clean_landed_fares(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Lines with their parsed fields as top-level columns beside the raw text."""
+    """Lines with their parsed fields as top-level columns beside the raw text.
+
+    Lines that have these columns already, as when read from a stored copy, come back as they are.
+    """
+    if set(schema.fieldNames()) <= set(lines.columns):
+        return lines
     return (lines.withColumn("__row", parse_lines(schema))
             .select(*lines.columns, *typed_columns(schema, "__row")))
 

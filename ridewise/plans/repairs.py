@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,10 @@ def _missing_times() -> dict[str, Column]:
 
 def repaired_trips(lines: DataFrame) -> DataFrame:
     """The clean trips of lines that lack exactly one of the three times, with the name of the column filled."""
-    bad = bad_columns(TRIP)
-    damaged = (parsed_lines(lines.where(F.col("line_no") > 1), TRIP)
+    times, bad = _missing_times(), bad_columns(TRIP)
+    lacks_time = reduce(Column.__or__, [F.col(name).isNull() for name in times])
+    damaged = (parsed_lines(lines.where(F.col("line_no") > 1), TRIP).where(lacks_time)
                .withColumn("repaired_column", F.when(F.size(bad) == 1, bad[0])))
-    times = _missing_times()
     filled = damaged.where(F.col("repaired_column").isin(*times)).withColumns(
         {name: F.coalesce(name, value) for name, value in times.items()})
     return clean_trips(filled, keep=[*PROVENANCE, "repaired_column"])
@@ -41,6 +43,7 @@ def repair_quarantine(spark: SparkSession, lines: DataFrame, clean_path: str, qu
 
     The clean table has `file_name`, `line_no` and `repaired_column` beside the trip columns.
     Lines that it already holds are not added again, so the job can be repeated.
+    `lines` are read several times; a stored copy of `parsed_lines` saves parsing them each time.
     """
     repaired = repaired_trips(lines).dropDuplicates(PROVENANCE)
     held = read_table(spark, clean_path).select(*PROVENANCE)
@@ -49,11 +52,16 @@ def repair_quarantine(spark: SparkSession, lines: DataFrame, clean_path: str, qu
 
 
 def repair_quarantined_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the recorded trip lines, repair what can be repaired, and return what that added to the clean table."""
+    """Clean the recorded trip lines, repair what can be repaired, and return what that added to the clean table.
+
+    The parsed lines are stored first: Spark moves filters below the parsing and would parse a line for each condition.
+    """
     folder = new_work_dir(spark, "repaired-trips")
     lines = recorded_lines(spark, tables_dir, "trip")
-    clean = clean_trips(parsed_lines(lines.where(F.col("line_no") > 1), TRIP), keep=PROVENANCE)
+    write_parquet(parsed_lines(lines.where(F.col("line_no") > 1), TRIP), f"{folder}/parsed")
+    parsed = read_table(spark, f"{folder}/parsed")
+    clean = clean_trips(parsed, keep=PROVENANCE)
     write_parquet(clean.withColumn("repaired_column", F.lit(None).cast("string")), f"{folder}/clean")
-    repair_quarantine(spark, lines, f"{folder}/clean", f"{folder}/quarantine")
+    repair_quarantine(spark, parsed, f"{folder}/clean", f"{folder}/quarantine")
     added = read_table(spark, f"{folder}/clean").where(F.col("repaired_column").isNotNull())
     return added.select(*PROVENANCE, *[c for c in clean.columns if c not in PROVENANCE], "repaired_column")

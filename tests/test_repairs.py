@@ -37,6 +37,28 @@ def test_one_missing_time_is_filled(spark, scratch):
         assert sorted(r[0] for r in left) == [6, 7, 8, 9, 10]
 
 
+def test_each_recorded_line_is_parsed_once(spark, scratch, monkeypatch):
+    """Made-up lines: a file sent twice, an empty line, a blank one, one without text and one with too few fields."""
+    texts = ["header", line(), line(secs=""), "", "  ", None, "A,D", line(dropoff="", cab="")]
+    rows = [("a.csv", at, n, text) for at in (AT, AT + dt.timedelta(days=1)) for n, text in enumerate(texts, 1)]
+    (spark.createDataFrame(rows, "file_name string, received_at timestamp, line_no int, line string")
+     .write.parquet(f"{scratch}/trip_feed.parquet"))
+    plans = []
+
+    def noted(f):
+        def call(*args, **named):
+            plans.append((made := f(*args, **named))._jdf.queryExecution().optimizedPlan().toString())
+            return made
+        return call
+
+    for name in ("clean_trips", "quarantine", "repaired_trips"):
+        monkeypatch.setattr(repairs, name, noted(getattr(repairs, name)))
+    got = repairs.repair_quarantined_trips_job(spark, scratch).collect()
+    assert [(r.file_name, r.line_no, r.repaired_column, r.trip_time_in_secs) for r in got] == [
+        ("a.csv", 3, "trip_time_in_secs", 600)]
+    assert len(plans) == 4 and not any("from_csv" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_repairs_of_the_recorded_feed(spark, scale):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
