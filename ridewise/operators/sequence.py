Join the bucket summary once in driver_shifts

Symptom: driver_shifts wrote 184 MB to shuffles and read 370 MB from them over 0.06 GB of input, at 340 CPU seconds a GB.
Evidence: The previous dropoff and the running shift start were each settled on a table of drivers and hours of their own and joined back, so that the 85 MB of shuffled trips were read three times and four tables of 559655 rows were shuffled.
Fix: Breaks inside an hour are found there; the previous dropoff and shift start of all hours are settled on one table with a row per driver and hour, and joined back once.
Effect: at 1 GB of input CPU 559 -> 391 s, shuffle 2.12 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 528 -> 470 MB; at 6 GB of input CPU 2210 -> 1191 s, shuffle 13.74 -> 11.29 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.73 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 725 -> 363 s, shuffle 2.22 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 528 -> 512 MB.

@@ -41,13 +41,17 @@ def _order_struct(order: Sequence[str]) -> Column:
 
 def with_previous(df: DataFrame, key: Sequence[str], order: Sequence[str],
                   carry: Sequence[str], ts: str, bucket_seconds: int = 3600,
-                  prefix: str = "prev_") -> DataFrame:
+                  prefix: str = "prev_", whole_key: bool = False) -> DataFrame:
     """Add `prev_<c>` for each carried column: its value on the key's previous row.
 
     Rows are ordered by `order`, whose first column is the timestamp `ts`.
-    The key's first row gets NULLs.
+    The key's first row gets NULLs. `whole_key` takes each key in one window,
+    for tables that have few rows per key, such as one per bucket.
     """
     key = list(key)
+    if whole_key:
+        w_key = Window.partitionBy(*key).orderBy(*order)
+        return df.select("*", *[F.lag(c).over(w_key).alias(prefix + c) for c in carry])
     if BUCKET not in df.columns:
         df = with_time_bucket(df, ts, bucket_seconds)
     w_in = Window.partitionBy(*key, BUCKET).orderBy(*order)
@@ -65,12 +69,17 @@ def with_previous(df: DataFrame, key: Sequence[str], order: Sequence[str],
 
 
 def with_running_max(df: DataFrame, key: Sequence[str], order: Sequence[str],
-                     value: Column, name: str) -> DataFrame:
+                     value: Column, name: str, whole_key: bool = False) -> DataFrame:
     """Add `name`: the running maximum of `value` over the key's rows up to this one.
 
-    Expects the bucket column of `with_previous` or `with_time_bucket`.
+    Expects the bucket column of `with_previous` or `with_time_bucket`, unless
+    `whole_key` takes each key in one window, as in `with_previous`.
     """
     key = list(key)
+    if whole_key:
+        w_key = (Window.partitionBy(*key).orderBy(*order)
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return df.withColumn(name, F.max(value).over(w_key))
     w_in = (Window.partitionBy(*key, BUCKET).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = df.withColumn("__v", value).withColumn(name, F.max("__v").over(w_in))

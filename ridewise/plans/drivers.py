@@ -10,13 +10,13 @@ raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridewise.functions.columns import cell, day_of, month_of, point_counts
 from ridewise.operators.analytics import money_sum, top_values_with_ties, top_with_ties
 from ridewise.operators.joins import join_trips_fares
-from ridewise.operators.sequence import distinct_by_bucket, with_previous, with_running_max
+from ridewise.operators.sequence import BUCKET, distinct_by_bucket, with_previous, with_running_max
 from ridewise.plans.cleaning import with_clean_tables
 from ridewise.sources.tables import clean_fare_table, clean_trip_table
 
@@ -114,15 +114,36 @@ def driver_idle_gaps(trips: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
 
 def trips_with_shift(trips: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS,
                      bucket_seconds: int = 3600) -> DataFrame:
-    """Each driver's distinct trips with `shift_start`, the first pickup since a break longer than `break_seconds`."""
-    distinct = distinct_by_bucket(trips, ["hack_license"], "pickup_datetime", bucket_seconds)
-    order = ["pickup_datetime", "dropoff_datetime"]
-    seq = with_previous(distinct, ["hack_license"], order, ["dropoff_datetime"],
-                        "pickup_datetime", bucket_seconds)
-    gap = F.unix_micros("pickup_datetime") - F.unix_micros("prev_dropoff_datetime")
-    starts = F.when(F.col("prev_dropoff_datetime").isNull() | (gap > break_seconds * 1_000_000),
-                    F.col("pickup_datetime"))
-    return with_running_max(seq, ["hack_license"], order, starts, "shift_start")
+    """Each driver's distinct trips with `shift_start`, the first pickup since a break longer than `break_seconds`.
+
+    Breaks inside a time bucket are found there. What came before a bucket is settled on a table
+    with one row per driver and bucket, which is joined back once.
+    """
+    key, order = ["hack_license"], ["pickup_datetime", "dropoff_datetime"]
+
+    def start_after(previous_dropoff: Column) -> Column:
+        gap = F.unix_micros("pickup_datetime") - F.unix_micros(previous_dropoff)
+        return F.when(previous_dropoff.isNull() | (gap > break_seconds * 1_000_000), F.col("pickup_datetime"))
+
+    in_bucket = Window.partitionBy(*key, BUCKET).orderBy(*order)
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.when(F.row_number().over(in_bucket) > 1, start_after(F.lag("dropoff_datetime").over(in_bucket)))
+    marked = (distinct_by_bucket(trips, key, "pickup_datetime", bucket_seconds)
+              .withColumn("last_start", start)
+              .withColumn("last_start", F.max("last_start").over(so_far))
+              .withColumn("first_pickup", F.first("pickup_datetime").over(so_far)))
+    buckets = marked.groupBy(*key, BUCKET).agg(
+        F.min("pickup_datetime").alias("pickup_datetime"),
+        F.max_by("dropoff_datetime", F.struct(*order)).alias("dropoff_datetime"),
+        F.max("last_start").alias("last_start"))
+    before = with_previous(buckets, key, [BUCKET], ["dropoff_datetime", "last_start"], "pickup_datetime",
+                           whole_key=True)
+    starts = F.coalesce(start_after(F.col("prev_dropoff_datetime")), "prev_last_start")
+    opened = with_running_max(before, key, [BUCKET], starts, "opening_start", whole_key=True)
+    # A missing licence matches no bucket; its trips count from the first pickup of theirs.
+    shift_start = F.coalesce(F.greatest("last_start", "opening_start"), "first_pickup")
+    return (marked.join(opened.select(*key, BUCKET, "opening_start"), [*key, BUCKET], "left")
+            .select(*trips.columns, shift_start.alias("shift_start")))
 
 
 def driver_shifts(trips: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS,

@@ -56,6 +56,8 @@ def test_shift_windows_shuffle_the_trips_once(spark, sf0001, static_plans, capsy
     # references to that shuffle are reuses of the same exchange.
     assert len(set(re.findall(r"Exchange hashpartitioning\(hack_license#\d+, __bucket#\d+L, \d+\), "
                               r"REPARTITION_BY_COL", plan))) == 1
+    # What came before each bucket is joined back once.
+    assert plan.count("SortMergeJoin") == 1
 
 
 def test_match_rate_joins_the_key_aggregates_without_reshuffling(spark, sf0001, static_plans,
