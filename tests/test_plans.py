@@ -6,8 +6,8 @@ import re
 
 import pytest
 
-from ridewise.plans import drivers, quality, reports, rides
-from ridewise.sources.tables import table
+from ridewise.plans import drivers, quality, reports, rides, routes
+from ridewise.sources.tables import clean_trip_table, table
 
 
 @pytest.fixture
@@ -60,6 +60,13 @@ def test_shift_windows_shuffle_the_trips_once(spark, sf0001, static_plans, capsy
     assert plan.count("SortMergeJoin") == 1
 
 
+def test_shift_cells_shuffle_the_trips_once(spark, sf0001, static_plans, capsys):
+    plan = _plan(routes.shift_cells(clean_trip_table(spark, sf0001)), capsys)
+    assert len(set(re.findall(r"REPARTITION_BY_COL, \[plan_id=\d+\]", plan))) == 1
+    # Besides the trips, only what came before each bucket goes to the drivers and back, and the cells to the shifts.
+    assert plan.count("ENSURE_REQUIREMENTS") == 3 and plan.count("SortMergeJoin") == 1
+
+
 def test_match_rate_joins_the_key_aggregates_without_reshuffling(spark, sf0001, static_plans,
                                                                  capsys):
     plan = _plan(quality.match_rate_by_month_job(spark, sf0001), capsys)
